@@ -1,0 +1,26 @@
+"""Exact, order-independent money sums.
+
+A double sum depends on the order in which partial sums meet, so the same data
+can give different last digits on different partitionings. Money is therefore
+summed as whole micro-units (a 64-bit integer per value, rounded half up) and
+converted back to a double at the end: the result is the same however Spark
+splits and combines the work, and it is exact to a millionth.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+MICRO = 1_000_000
+
+
+def micro_units(col: Column | str) -> Column:
+    """A money value as a count of millionths (NULL stays NULL)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.floor(c * F.lit(float(MICRO)) + F.lit(0.5)).cast("bigint")
+
+
+def money_sum(col: Column | str) -> Column:
+    """Sum of a money column, NULLs ignored, NULL when every value is NULL."""
+    return (F.sum(micro_units(col)) / F.lit(float(MICRO))).cast("double")

@@ -1,0 +1,30 @@
+"""Bronze: landed rows of a feed, stamped with lineage and split by the feed's rules."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cobbler.operators.quality import flag, rule_metrics
+from cobbler.sources.feeds import FEEDS, Feed
+
+
+def bronze_rows(landed: DataFrame, feed: Feed) -> DataFrame:
+    """Flag landed rows of a feed; all input columns are kept unchanged, repeats included."""
+    return flag(landed, feed.rules)
+
+
+def stamp_ingest(df: DataFrame) -> DataFrame:
+    """Record when this job processed the row and the UTC day it landed on."""
+    return df.withColumn("_ingested_at", F.current_timestamp()).withColumn(
+        "landed_date", F.to_date("landed_at")
+    )
+
+
+def bronze_metrics(landed_by_feed: dict[str, DataFrame]) -> DataFrame:
+    """Pass and fail counts for all 21 bronze rules, feed by feed in report order."""
+    parts = [rule_metrics(landed_by_feed[f.bronze], f.rules, f.bronze) for f in FEEDS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
