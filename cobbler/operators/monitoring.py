@@ -61,7 +61,9 @@ def expectation_objects(events: DataFrame) -> DataFrame:
 def expectations_history(events: DataFrame) -> DataFrame:
     """Rule counts with failure percentage rounded half up to two places (NULL for a 0 total)."""
     total = F.col("passed_records") + F.col("failed_records")
-    pct = F.when(total != 0, F.round(F.col("failed_records") / total * 100, 2))
+    # Half up on the exact ratio, in integers: floor(failed * 10000 / total + 1/2) hundredths.
+    hundredths = (F.col("failed_records") * 20000 + total).cast("bigint") / (2 * total).cast("bigint")
+    pct = F.when(total != 0, F.floor(hundredths) / F.lit(100.0))
     return expectation_objects(events).select(
         "pipeline_name", "table_name", "timestamp", "rule_name", "dataset",
         "passed_records", "failed_records", pct.alias("failure_rate_pct"),
