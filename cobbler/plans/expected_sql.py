@@ -326,6 +326,13 @@ ROW_CONSERVATION = _q("\nUNION ALL ".join(
     for feed, table in _FEED_TABLES
 ))
 
+INGESTION_RUN = _q("\nUNION ALL ".join(
+    f"SELECT '{feed}' AS feed, CAST(count(*) AS BIGINT) AS landed_rows, "
+    f"CAST(count(*) FILTER (WHERE NOT is_quarantined) AS BIGINT) AS valid_rows, "
+    f"CAST(count(*) FILTER (WHERE is_quarantined) AS BIGINT) AS quarantined_rows FROM {table}"
+    for feed, table in _FEED_TABLES
+))
+
 ORDERS_CHANGE_FEED = _q("SELECT * FROM orders_feed")
 CUSTOMERS_CHANGE_FEED = _q("SELECT * FROM customers_feed")
 ORDER_ITEMS_CHANGE_FEED = _q("SELECT * FROM items_feed")
@@ -558,5 +565,9 @@ def expected_sql() -> dict[str, str]:
         "quality_gate": QUALITY_GATE,
         "run_summary": RUN_SUMMARY,
         "quarantine_rates": QUARANTINE_RATES,
+        "ingestion_run": INGESTION_RUN,
+        "clickstream_stream_append": SILVER_CLICKSTREAM,
+        "inventory_stream_append": SILVER_INVENTORY,
+        "expectation_alert_stream": EXPECTATION_ALERTS,
     }
     return out

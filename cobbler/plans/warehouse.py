@@ -14,6 +14,7 @@ tables; these definitions are the single source of their contents.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,10 +44,18 @@ DEFAULT_RUN_DATE = dt.date(2026, 7, 1)
 class Warehouse:
     """Every dataset of the platform over the landed tables under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        as_of: dt.datetime = DEFAULT_AS_OF,
+        bronze_source: Callable[[Feed], DataFrame] | None = None,
+    ):
+        """``bronze_source`` replaces flagging the landed rows, e.g. by stored bronze tables."""
         self.spark = spark
         self.landed = Landed(spark, root)
         self.as_of = as_of
+        self.bronze_source = bronze_source
 
     # ---- bronze -------------------------------------------------------------
 
@@ -55,6 +64,8 @@ class Warehouse:
 
     def bronze(self, feed: Feed) -> DataFrame:
         """Landed rows of a feed, all columns unchanged, plus ``is_quarantined``."""
+        if self.bronze_source is not None:
+            return self.bronze_source(feed)
         return flag(self.landed_rows(feed), feed.rules)
 
     def bronze_valid(self, feed: Feed) -> DataFrame:
@@ -170,7 +181,7 @@ class Warehouse:
         return marts.fulfillment_health(self.current_orders())
 
     @cached_property
-    def tables(self) -> dict[str, callable]:
+    def tables(self) -> dict[str, Callable[[], DataFrame]]:
         """Published table name -> builder, in report order."""
         out = {f.bronze: (lambda f=f: self.bronze(f)) for f in FEEDS}
         out.update(

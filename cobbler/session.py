@@ -24,20 +24,16 @@ def shared_root(spark: SparkSession) -> str:
 
     The folder is the cluster's ``spark.checkpoint.dir``, which every executor can
     reach. Only a local session without that setting gets a private folder, so
-    tests and single-machine runs work without configuration.
+    tests and single-machine runs work without configuration; a cluster session
+    without it is refused rather than writing to a machine-local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="cobbler-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cobbler-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_workspace(spark: SparkSession, label: str) -> str:
@@ -45,10 +41,16 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
-    """A local session configured like the cluster jobs (AQE on, UTC, no UI)."""
+def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: str | None = None) -> SparkSession:
+    """A local session configured like the cluster jobs (AQE on, UTC, no UI).
+
+    Without ``checkpoint_dir`` the session gets a fresh private folder for its
+    tables and checkpoints.
+    """
+    checkpoint_dir = checkpoint_dir or tempfile.mkdtemp(prefix="cobbler-")
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
+        .config("spark.checkpoint.dir", checkpoint_dir)
         .appName("cobbler")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

@@ -33,6 +33,24 @@ class Landed:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def stream_path(self, table: str) -> str:
+        """Path a file stream watches: the table's folder, or a glob matching its one file.
+
+        A file stream lists a folder; a table kept as a single Parquet file is
+        watched through a glob that matches only that file.
+        """
+        path = self.path(table)
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+            return path[:-1] + f"[{path[-1]}]"
+        return path
+
+    def stream(self, table: str, schema) -> DataFrame:
+        """New files of a landed table as a stream, read with its fixed schema."""
+        return self.spark.readStream.schema(schema).parquet(self.stream_path(table))
+
     def feed(self, feed: Feed) -> DataFrame:
         """All landed rows of a feed, in the feed's declared column order."""
         df = self.table(feed.landed)
