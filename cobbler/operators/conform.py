@@ -56,13 +56,16 @@ def typed(fields: Sequence[str], casts: Mapping[str, str], prefix: str = "") ->
     return out
 
 
-def change_feed(valid_envelopes: DataFrame, fields: Sequence[str], casts: Mapping[str, str]) -> DataFrame:
+def change_feed(
+    valid_envelopes: DataFrame, fields: Sequence[str], casts: Mapping[str, str], keep: Sequence[str] = ()
+) -> DataFrame:
     """Flatten bronze-valid envelopes to typed after-images plus ``op`` and ``ts_ms``.
 
     Envelopes without an after image (deletes) are dropped; repeats are kept.
+    ``keep`` names envelope columns to carry along (such as a batch id).
     """
     return valid_envelopes.filter(F.col("after").isNotNull()).select(
-        *typed(fields, casts, "after."), F.col("op"), F.col("ts_ms")
+        *typed(fields, casts, "after."), F.col("op"), F.col("ts_ms"), *[F.col(k) for k in keep]
     )
 
 

@@ -61,3 +61,25 @@ def rule_metrics(df: DataFrame, rules: Sequence[Rule], dataset: str | None = Non
 def flag_and_count(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
     """Flagged rows and rule metrics over the same input."""
     return flag(df, rules), rule_metrics(df, rules)
+
+
+def rule_metrics_by(df: DataFrame, rules: Sequence[Rule], group: str, dataset: str | None = None) -> DataFrame:
+    """``rule_metrics`` per value of ``group``: (group, dataset?, rule_name, passed, failed)."""
+    counts = df.groupBy(group).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(passes(r)).alias(f"_p{i}") for i, r in enumerate(rules)],
+    )
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(r.name).alias("rule_name"),
+                F.col(f"_p{i}").alias("passed_records"),
+                (F.col("_rows") - F.col(f"_p{i}")).alias("failed_records"),
+            )
+            for i, r in enumerate(rules)
+        ]
+    )
+    out = counts.select(group, F.inline(entries))
+    if dataset is not None:
+        out = out.select(group, F.lit(dataset).alias("dataset"), "rule_name", "passed_records", "failed_records")
+    return out

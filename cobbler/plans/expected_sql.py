@@ -569,5 +569,7 @@ def expected_sql() -> dict[str, str]:
         "clickstream_stream_append": SILVER_CLICKSTREAM,
         "inventory_stream_append": SILVER_INVENTORY,
         "expectation_alert_stream": EXPECTATION_ALERTS,
+        "cdc_incremental_merge": SCD2_ORDERS,
+        "snapshot_incremental_upsert": SNAPSHOT_UPSERT_PRODUCTS,
     }
     return out

@@ -104,11 +104,13 @@ class Workspace:
         """Replace a whole published table."""
         df.write.mode("overwrite").parquet(self.table_path(name))
 
-    def log_rules(self, metrics: DataFrame, flow: str, batch_id: int, run_id: str) -> None:
-        """Record one batch's rule counts; a retried batch replaces its own rows."""
+    def log_rules(self, metrics: DataFrame, flow: str, batch_id: int | None, run_id: str) -> None:
+        """Record rule counts of one batch, or of several when ``metrics`` has a
+        ``batch_id`` column; a retried batch replaces its own rows."""
+        batch = F.col(BATCH) if batch_id is None else F.lit(batch_id).cast("bigint").alias(BATCH)
         rows = metrics.select(
             F.lit(run_id).alias("run_id"), "dataset", "rule_name", "passed_records", "failed_records",
-            F.lit(flow).alias("flow"), F.lit(batch_id).cast("bigint").alias(BATCH),
+            F.lit(flow).alias("flow"), batch,
         )
         self.write_batch(rows, self.quality_log_path, ["flow", BATCH])
 
