@@ -36,15 +36,3 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
-
-
-@pytest.fixture(scope="session")
-def sf001(data_dir) -> str:
-    return f"{data_dir}/sf0.01"
-
-
-@pytest.fixture(scope="session")
-def odd_dir(data_dir) -> str:
-    return os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd") if not os.path.isdir(
-        f"{data_dir}/odd"
-    ) else f"{data_dir}/odd"
