@@ -89,31 +89,27 @@ def snapshot_feeds() -> list[MergedFeed]:
     ]
 
 
-def maintain(
-    spark: SparkSession, root: str, ws: Workspace, flow: str, merged: list[MergedFeed],
-    window: dt.timedelta = DAY, buckets: int = DEFAULT_BUCKETS, until: dt.datetime | None = None,
-    reprocess: tuple[int, ...] = (),
+def apply_batches(
+    ws: Workspace, merged: list[MergedFeed], rows_of: Callable[[MergedFeed], DataFrame],
+    pending: list[int], buckets: int = DEFAULT_BUCKETS, run_id: str = "merge",
 ) -> dict[str, KeyedMerge]:
-    """Apply every uncommitted arrival window (and any in ``reprocess``) to the keyed tables.
-
-    All pending windows go through one pass per table: rows are tagged with their
-    window id, so each window is still its own log partition, commit and rule
-    count. Rule counts are logged per window and table: for histories over the
-    versions the window's changes opened (after filling), for exports over the
-    rows entering silver.
+    """Merge the pending batches of every feed into its keyed table.
+
+    ``rows_of`` gives a feed's bronze rows (all columns, ``is_quarantined`` not
+    required) tagged with ``batch_id``; only the pending batches are read. All
+    pending batches go through one pass per table: each batch is still its own
+    change-log partition and rule count. Rule counts are logged per batch and
+    table: for histories over the versions the batch's changes opened (after
+    filling), for exports over the rows entering silver.
     """
-    wh = Warehouse(spark, root)
-    sources = [wh.landed_rows(m.feed) for m in merged]
-    commits, pending = pending_windows(spark, ws, flow, sources, window, until)
-    pending = sorted(set(pending) | set(reprocess))
     merges = {}
     for m in merged:
-        schema = m.to_changes(_valid(m.feed, wh.landed_rows(m.feed))).schema
+        schema = m.to_changes(_valid(m.feed, rows_of(m.feed))).schema
         merges[m.table.name] = KeyedMerge(ws, m.table, schema, buckets)
     if not pending:
         return merges
     for m in merged:
-        rows = wh.landed_rows(m.feed).withColumn(BATCH, window_of(window)).filter(F.col(BATCH).isin(pending))
+        rows = rows_of(m.feed).filter(F.col(BATCH).isin(pending))
         changes = m.to_changes(_valid(m.feed, rows), (BATCH,)).persist()
         try:
             rebuilt = merges[m.table.name].apply(changes)
@@ -124,9 +120,27 @@ def maintain(
             else:
                 counted = changes
             metrics = rule_metrics_by(counted, m.rules, BATCH, m.table.name)
-            ws.log_rules(metrics, m.table.name, None, flow)
+            ws.log_rules(metrics, m.table.name, None, run_id)
         finally:
             changes.unpersist()
+    return merges
+
+
+def maintain(
+    spark: SparkSession, root: str, ws: Workspace, flow: str, merged: list[MergedFeed],
+    window: dt.timedelta = DAY, buckets: int = DEFAULT_BUCKETS, until: dt.datetime | None = None,
+    reprocess: tuple[int, ...] = (),
+) -> dict[str, KeyedMerge]:
+    """Apply every uncommitted arrival window (and any in ``reprocess``) to the keyed tables,
+    then commit them."""
+    wh = Warehouse(spark, root)
+    sources = [wh.landed_rows(m.feed) for m in merged]
+    commits, pending = pending_windows(spark, ws, flow, sources, window, until)
+    pending = sorted(set(pending) | set(reprocess))
+    merges = apply_batches(
+        ws, merged, lambda feed: wh.landed_rows(feed).withColumn(BATCH, window_of(window)), pending,
+        buckets, flow,
+    )
     for w in pending:
         commits.commit(w)
     return merges
