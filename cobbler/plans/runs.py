@@ -3,9 +3,10 @@ transformation, and the gated daily run.
 
 All three keep their tables in one ``Workspace`` and move forward by batch ids:
 
-* ingestion reads the landed rows of every arrival day (UTC date of
-  ``landed_at``) not yet committed, flags them with the bronze rules and writes
-  each day as its own bronze partition (``batch_id`` = days since the epoch);
+* ingestion reads the landed rows that arrived (UTC day of ``landed_at``)
+  after the last ingestion and by the run's cut-off, flags them with the bronze
+  rules and writes them as one bronze batch (``batch_id`` = the last day it
+  covers, in days since the epoch);
 * each silver table keeps its own commit log of the bronze batches it has
   absorbed, so a transformation applies exactly the bronze batches that arrived
   since it last ran, whatever ran in between;
@@ -38,7 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from cobbler.operators import conform, history, monitoring as mon
-from cobbler.operators.quality import FLAG, flag, rule_metrics_by
+from cobbler.operators.quality import FLAG, flag, rule_metrics, rule_metrics_by
 from cobbler.operators.silver_rules import CLICKSTREAM_RULES, INVENTORY_RULES, LINE_TOTAL_MATCHES
 from cobbler.plans import monitor_queries
 from cobbler.plans.incremental_queries import MergedFeed, apply_batches, cdc_feeds, snapshot_feeds
@@ -46,7 +47,7 @@ from cobbler.plans.warehouse import DEFAULT_AS_OF, DEFAULT_RUN_DATE, Warehouse
 from cobbler.session import new_workspace
 from cobbler.sources.feeds import CLICKSTREAM, FEEDS, INVENTORY, Feed
 from cobbler.sources.landed import Landed
-from cobbler.streaming.merge import DEFAULT_BUCKETS, BUCKET, CommitLog, KeyedTable, window_ids, window_of
+from cobbler.streaming.merge import DEFAULT_BUCKETS, BUCKET, CommitLog, KeyedTable, window_of
 from cobbler.streaming.storage import BATCH, Workspace
 
 DAY = dt.timedelta(days=1)
@@ -94,38 +95,44 @@ def _pending(ws: Workspace, feed: Feed, flow: str) -> tuple[CommitLog, list[int]
 def ingest_days(
     ws: Workspace, landed: Landed, until: dt.datetime | None = None, feeds: Sequence[Feed] = FEEDS,
     run_id: str | None = None, window: dt.timedelta = DAY,
-) -> dict[str, list[int]]:
-    """Landing → bronze for every arrival window that ends by ``until`` and is not ingested.
-
-    One pass over a feed's landed rows writes all its pending windows (each its
-    own ``batch_id`` partition, valid and quarantined rows split by the flag);
-    the rule counts are then taken from the written partitions, reading only the
-    columns the rules use. Returns the windows ingested per feed.
+) -> dict[str, int]:
+    """Landing → bronze for everything that arrived after the last ingestion and by ``until``.
+
+    Arrival windows (UTC days of ``landed_at`` by default) are ingested in order:
+    a feed's commit log holds one marker per ingestion, named by the last window
+    it covered, so the windows after the highest marker are the new ones. One
+    ingestion is one bronze batch: its id is that last window, it covers every
+    window after the previous marker, and valid and quarantined rows go to its
+    two partitions. A retry of an interrupted ingestion covers the same windows,
+    gets the same id and replaces its own partitions. Without ``until`` the batch
+    ends with the newest arrival. Rule counts are taken from the written batch,
+    reading only the columns the rules use. Returns the batch id per feed (none
+    when nothing new can have arrived).
     """
     run_id = run_id or uuid.uuid4().hex
+    seconds = int(window.total_seconds())
     out = {}
     for feed in feeds:
-        rows = landed.feed(feed)
+        rows = landed.feed(feed).withColumn(BATCH, window_of(window))
         commits = _commits(ws, _ingest_flow(feed))
-        ids = window_ids([rows], window)
+        done = commits.ids()
+        after = done[-1] if done else None
         if until is not None:
-            last = int((until - dt.datetime(1970, 1, 1)).total_seconds() // window.total_seconds())
-            ids = [w for w in ids if w < last]
-        pending = [w for w in ids if not commits.done(w)]
-        out[feed.bronze] = pending
-        if not pending:
+            last = int((until - dt.datetime(1970, 1, 1)).total_seconds() // seconds) - 1
+        else:
+            last = rows.agg(F.max(BATCH)).first()[0]
+        if last is None or (after is not None and last <= after):
             continue
-        batch = (
-            rows.withColumn(BATCH, window_of(window))
-            .filter(F.col(BATCH).isin(pending))
-            .withColumn("_ingested_at", F.current_timestamp())
-        )
+        new = rows.filter(F.col(BATCH) <= last)
+        if after is not None:
+            new = new.filter(F.col(BATCH) > after)
+        batch = new.withColumn(BATCH, F.lit(last).cast("bigint")).withColumn("_ingested_at", F.current_timestamp())
         flagged = flag(batch, feed.rules).select(*ws.bronze(feed).columns)
         ws.write_batch(flagged, ws.bronze_path(feed), [BATCH, FLAG])
-        stored = ws.bronze(feed).filter(F.col(BATCH).isin(pending))
-        ws.log_rules(rule_metrics_by(stored, feed.rules, BATCH, feed.bronze), feed.bronze, None, run_id)
-        for w in pending:
-            commits.commit(w)
+        stored = ws.bronze(feed).filter(F.col(BATCH) == last)
+        ws.log_rules(rule_metrics(stored, feed.rules, feed.bronze), feed.bronze, last, run_id)
+        commits.commit(last)
+        out[feed.bronze] = last
     return out
 
 

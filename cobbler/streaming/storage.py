@@ -92,9 +92,15 @@ class Workspace:
     # ---- writing ---------------------------------------------------------
 
     def write_batch(self, df: DataFrame, path: str, partition_by: list[str]) -> None:
-        """Replace exactly the partitions present in ``df`` (dynamic partition overwrite)."""
+        """Replace exactly the partitions present in ``df`` (dynamic partition overwrite).
+
+        Rows are first rebalanced on the partition columns: adaptive execution
+        coalesces small partitions and splits a large (skewed) one over several
+        tasks, so each partition gets a few files of the advisory size instead
+        of one file per task and partition.
+        """
         (
-            df.write.mode("overwrite")
+            df.hint("rebalance", *partition_by).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(path)
