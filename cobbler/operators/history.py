@@ -3,7 +3,8 @@
 * ``scd2_history``: every version of every key (type 2). Per key one change per
   sequence value survives (the greatest row), versions are ordered by sequence,
   NULL fields inherit the previous value, and ``__END_AT`` is the next version's
-  sequence. One shuffle on the key serves the de-duplication and the window.
+  sequence. One shuffle on the key serves the de-duplication and the window;
+  keys with very many changes are cut into sequence ranges first (``seq_ranges``).
 * ``current_state``: the open version of each key, computed as an aggregate
   (last non-NULL value per column by sequence) instead of materialising the
   history; it equals ``scd2_history`` filtered to ``__END_AT IS NULL``.
@@ -22,36 +23,144 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cobbler.functions.ordering import latest_by
+from cobbler.operators.joins import join_counted
 
 START, END = "__START_AT", "__END_AT"
+RANGE, HOT = "_range", "_hot"
+# A key with more changes than this is split over several tasks.
+HOT_KEY_ROWS = 1_000_000
+# Most sequence ranges one key is cut into.
+MAX_RANGES = 16384
+# Bound on the bytes of one key with its count, for broadcast decisions.
+KEY_BYTES = 64
 
 
-def dedupe_changes(changes: DataFrame, key: str, seq: str = "ts_ms") -> DataFrame:
+def dedupe_changes(changes: DataFrame, key: str, seq: str = "ts_ms", by: Sequence[str] = ()) -> DataFrame:
     """One change per (key, sequence): the greatest change row; exact repeats collapse.
 
-    The input is first hash-partitioned on the key alone, so this reduction and
-    any later per-key window share one shuffle.
+    It is an aggregate on (key, ``by``, sequence), so repeats are combined map-side
+    and the rows of one key spread over tasks by sequence. ``by`` names columns
+    that are functions of (key, sequence), such as the range tag of
+    ``seq_ranges``; the input is then hash-partitioned on (key, ``by``) first, so
+    a later window over (key, ``by``) reuses the same shuffle.
     """
     cols = changes.columns
-    payload = [c for c in cols if c not in (key, seq)]
-    best = latest_by(changes.repartition(key), [key, seq], [], payload)
+    groups = [key, *by, seq]
+    payload = [c for c in cols if c not in groups]
+    if by:
+        changes = changes.repartition(key, *by)
+    best = latest_by(changes, groups, [], payload)
     return best.select(*cols)
 
 
-def scd2_history(changes: DataFrame, key: str, fields: Sequence[str], seq: str = "ts_ms") -> DataFrame:
-    """Type-2 history with NULL-ignoring updates: fields, seq, __START_AT, __END_AT."""
-    d = dedupe_changes(changes, key, seq)
-    order = Window.partitionBy(key).orderBy(seq)
+def seq_ranges(
+    changes: DataFrame, key: str, seq: str = "ts_ms", hot_rows: int = HOT_KEY_ROWS
+) -> tuple[DataFrame, int] | None:
+    """Tag each change with ``_range``; None when no key has more than ``hot_rows`` changes.
+
+    A key with n > ``hot_rows`` changes is cut into ceil(n / ``hot_rows``) (at
+    most ``MAX_RANGES``) contiguous sequence ranges at approximate quantiles of
+    its sequence; every other key is one range (0), and ``_hot`` marks the rows
+    of cut keys. Rows with one sequence value share a range and ranges follow
+    sequence order, so the tag only balances work: results built on it are exact
+    whatever the cut points.
+
+    Returns the tagged rows and the number of ranges of hot keys, counted with
+    the hot keys in one aggregate (three numbers reach the driver). Hot keys
+    number at most rows / ``hot_rows``; a lookup table is broadcast only when
+    its counted rows fit.
+    """
+    counts = changes.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_rows)
+    top, keys, ranges = counts.agg(
+        F.max("_n"), F.count(F.lit(1)), F.sum(F.least(F.lit(MAX_RANGES), F.ceil(F.col("_n") / F.lit(hot_rows))))
+    ).first()
+    if top is None:
+        return None
+    m = int(min(MAX_RANGES, max(2, -(-top // hot_rows))))
+    hot_keys = join_counted(changes.select(key, seq), counts, key, "inner", keys, KEY_BYTES)
+    quantiles = hot_keys.groupBy(key).agg(
+        F.max("_n").alias("_n"),
+        F.percentile_approx(seq, [i / m for i in range(1, m)], max(10000, 4 * m)).alias("_q"),
+    )
+    pieces = F.least(F.lit(m), F.ceil(F.col("_n") / F.lit(hot_rows))).cast("int")
+    cuts = quantiles.select(
+        key,
+        F.array_distinct(
+            F.transform(
+                F.sequence(F.lit(1), pieces - 1),
+                lambda i: F.element_at(F.col("_q"), (i * F.lit(m) / pieces).cast("int")),
+            )
+        ).alias("_cuts"),
+    )
+    tagged = join_counted(changes, cuts, key, "left", keys, KEY_BYTES + 8 * (int(ranges) // max(keys, 1) + 1))
+    in_range = F.size(F.filter(F.col("_cuts"), lambda c: c <= F.col(seq)))
+    tagged = tagged.select(
+        *changes.columns,
+        F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(in_range).alias(RANGE),
+        F.col("_cuts").isNotNull().alias(HOT),
+    )
+    return tagged, int(ranges)
+
+
+def scd2_history(
+    changes: DataFrame, key: str, fields: Sequence[str], seq: str = "ts_ms", hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Type-2 history with NULL-ignoring updates: fields, seq, __START_AT, __END_AT.
+
+    Versions are filled forward by a window over the key. A key with more than
+    ``hot_rows`` changes is first cut into sequence ranges (``seq_ranges``) so
+    that no task holds all of its changes: each range is filled on its own, then
+    the last non-NULL value of every field before the range and the first
+    sequence after it, from a per-range summary whose size is bounded by the
+    number of ranges, complete its first versions and its last end.
+    """
+    split = seq_ranges(changes, key, seq, hot_rows)
+    if split is None:
+        tagged = None
+        d = dedupe_changes(changes.repartition(key), key, seq)
+        parts = [key]
+    else:
+        tagged, ranges = split
+        d = dedupe_changes(tagged, key, seq, [RANGE])
+        parts = [key, RANGE]
+    order = Window.partitionBy(*parts).orderBy(seq)
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = [
         (F.col(f) if f == key else F.last(f, ignorenulls=True).over(running)).alias(f) for f in fields
     ]
-    return d.select(
+    local = d.select(
         *filled,
+        *([] if tagged is None else [F.col(RANGE), F.col(HOT)]),
         F.col(seq),
         F.col(seq).alias(START),
         F.lead(seq).over(order).alias(END),
     )
+    if tagged is None:
+        return local
+    payload = [f for f in fields if f != key]
+    # Only the rows of hot keys take part: filtered before their own shuffle.
+    summary = (
+        dedupe_changes(tagged.filter(F.col(HOT)), key, seq, [RANGE])
+        .groupBy(key, RANGE)
+        .agg(
+            *[F.max_by(F.col(f), F.when(F.col(f).isNotNull(), F.col(seq))).alias(f) for f in payload],
+            F.min(seq).alias("_first"),
+        )
+    )
+    by_range = Window.partitionBy(key).orderBy(RANGE)
+    before = by_range.rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(
+        key, RANGE,
+        *[F.last(f, ignorenulls=True).over(before).alias(f"_carry_{f}") for f in payload],
+        F.lead("_first").over(by_range).alias("_next"),
+    )
+    joined = join_counted(local, carry, [key, RANGE], "left", ranges, KEY_BYTES + 32 * len(fields))
+    return joined.select(
+        *[(F.col(f) if f == key else F.coalesce(F.col(f), F.col(f"_carry_{f}")).alias(f)) for f in fields],
+        F.col(seq),
+        F.col(START),
+        F.coalesce(F.col(END), F.col("_next")).alias(END),
+    )
 
 
 def open_versions(history: DataFrame) -> DataFrame:

@@ -29,3 +29,13 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     if size is not None and size <= limit:
         small = F.broadcast(small)
     return big.join(small, on, how)
+
+
+def join_counted(big: DataFrame, small: DataFrame, on, how: str, rows: int, row_bytes: int,
+                 limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Join, broadcasting ``small`` when its counted ``rows`` times a bound on its
+    row width fit under ``limit``; otherwise a shuffle join, whose skewed
+    partitions adaptive execution splits."""
+    if rows * row_bytes <= limit:
+        small = F.broadcast(small)
+    return big.join(small, on, how)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobbler.functions.money import MICRO, micro_units, money_sum
@@ -33,15 +33,28 @@ def items_with_current_order(items: DataFrame, current_orders: DataFrame) -> Dat
     )
 
 
+def subtotals_by_order(items: DataFrame) -> DataFrame:
+    """One row per non-NULL order id: the sum of its clean lines' totals (order_subtotal).
+
+    Summed in exact micro-units as an aggregate, so it is combined map-side and an
+    order with a huge number of lines reaches its reducer as one row per map task.
+    """
+    return (
+        items.filter(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg((F.sum(micro_units("line_total")) / F.lit(float(MICRO))).cast("double").alias("order_subtotal"))
+    )
+
+
 def with_order_subtotal(items: DataFrame) -> DataFrame:
     """Clean lines with a non-NULL order id, each with the sum of its order's line totals.
 
-    A window over ``order_id`` needs one shuffle and no join back; orders have a
-    handful of lines, so no window partition is ever large.
+    The per-order sums are joined back rather than computed by a window over
+    ``order_id``: a window puts every line of an order into one task, while the
+    join lets adaptive execution split the partition of a hot order.
     """
-    per_order = Window.partitionBy("order_id")
-    subtotal = (F.sum(micro_units("line_total")).over(per_order) / F.lit(float(MICRO))).cast("double")
-    return items.filter(F.col("order_id").isNotNull()).withColumn("order_subtotal", subtotal)
+    lines = items.filter(F.col("order_id").isNotNull())
+    return join_small(lines, subtotals_by_order(items), "order_id", "inner")
 
 
 def order_subtotals(items: DataFrame) -> DataFrame:
@@ -67,16 +80,19 @@ def allocated_lines(items: DataFrame, current_orders: DataFrame) -> DataFrame:
     """Lines with a current order, their order subtotal and allocated discount.
 
     The subtotal is taken over all clean lines of the order before the join, so
-    lines of unknown products still carry their share.
+    lines of unknown products still carry their share. Subtotals and current
+    orders (one row per order each) are joined first, so the lines take part in
+    a single join, whose hot-order partitions adaptive execution can split.
     """
-    lines = with_order_subtotal(
-        items.select("order_item_id", "order_id", "product_id", "quantity", "line_total")
+    lines = items.select("order_item_id", "order_id", "product_id", "quantity", "line_total").filter(
+        F.col("order_id").isNotNull()
     )
     orders = current_orders.select(
         "order_id", "customer_id", "order_status", "order_date", "shipping_state",
         "discount_amount", "total_amount",
     )
-    return allocate_discount(lines.join(orders, "order_id", "inner"))
+    per_order = subtotals_by_order(items).join(orders, "order_id", "inner")
+    return allocate_discount(join_small(lines, per_order, "order_id", "inner"))
 
 
 def discount_allocation(items: DataFrame, current_orders: DataFrame) -> DataFrame:
