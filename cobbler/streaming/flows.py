@@ -16,10 +16,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
-from cobbler.operators import conform, monitoring
+from cobbler.operators import conform, monitoring, silver_rules
 from cobbler.operators.quality import FLAG, flag, rule_metrics
-from cobbler.sources.feeds import CLICKSTREAM, INVENTORY, Feed
+from cobbler.sources.feeds import CLICKSTREAM, CLICKSTREAM_ROW, INVENTORY, INVENTORY_ROW, Feed
 from cobbler.streaming.storage import BATCH, Workspace
 
 # How each appended silver log is conformed from bronze-valid rows.
@@ -82,8 +83,6 @@ def append_silver_log(ws: Workspace, name: str, run_id: str | None = None) -> No
     appended; every row is kept, repeats included. The silver rule counts of each
     batch are logged once under the silver flow and the batch id.
     """
-    from cobbler.operators import silver_rules
-
     feed, fields, casts = SILVER_LOGS[name]
     rules = {"silver_clickstream": silver_rules.CLICKSTREAM_RULES,
              "silver_inventory": silver_rules.INVENTORY_RULES}[name]
@@ -109,13 +108,9 @@ def append_silver_log(ws: Workspace, name: str, run_id: str | None = None) -> No
 def silver_log(ws: Workspace, name: str) -> DataFrame:
     """The appended silver log without its batch column."""
     _, fields, _ = SILVER_LOGS[name]
-    from pyspark.sql.utils import AnalysisException
-
     try:
         return ws.table(name).select(*fields)
     except AnalysisException:
-        from cobbler.sources.feeds import CLICKSTREAM_ROW, INVENTORY_ROW
-
         row = {"silver_clickstream": CLICKSTREAM_ROW, "silver_inventory": INVENTORY_ROW}[name]
         return ws.spark.createDataFrame([], row).select(*fields)
 
@@ -142,8 +137,6 @@ def alert_stream(ws: Workspace, events: DataFrame, deliver: Callable[[DataFrame]
 
 def alerts_table(ws: Workspace) -> DataFrame:
     """Every alert published so far (empty before the first alert)."""
-    from pyspark.sql.utils import AnalysisException
-
     try:
         return ws.spark.read.parquet(f"{ws.path}/alerts").drop(BATCH)
     except AnalysisException:
