@@ -98,8 +98,8 @@ def apply_batches(
     ``rows_of`` gives a feed's bronze rows (all columns, ``is_quarantined`` not
     required) tagged with ``batch_id``; only the pending batches are read. All
     pending batches go through one pass per table: each batch is still its own
-    change-log partition and rule count. Rule counts are logged per batch and
-    table: for histories over the versions the batch's changes opened (after
+    change-log partition and rule count. Rule counts of all tables go to the
+    quality log in one write, per batch and table: for histories over the versions the batch's changes opened (after
     filling), for exports over the rows entering silver.
     """
     merges = {}
@@ -108,10 +108,12 @@ def apply_batches(
         merges[m.table.name] = KeyedMerge(ws, m.table, schema, buckets)
     if not pending:
         return merges
-    for m in merged:
-        rows = rows_of(m.feed).filter(F.col(BATCH).isin(pending))
-        changes = m.to_changes(_valid(m.feed, rows), (BATCH,)).persist()
-        try:
+    logged, held = [], []
+    try:
+        for m in merged:
+            rows = rows_of(m.feed).filter(F.col(BATCH).isin(pending))
+            changes = m.to_changes(_valid(m.feed, rows), (BATCH,)).persist()
+            held.append(changes)
             rebuilt = merges[m.table.name].apply(changes)
             if rebuilt is None or not m.rules:
                 continue
@@ -119,9 +121,11 @@ def apply_batches(
                 counted = rebuilt.join(changes.select(*m.seq, BATCH).distinct(), list(m.seq), "inner")
             else:
                 counted = changes
-            metrics = rule_metrics_by(counted, m.rules, BATCH, m.table.name)
-            ws.log_rules(metrics, m.table.name, None, run_id)
-        finally:
+            logged.append((rule_metrics_by(counted, m.rules, BATCH, m.table.name), m.table.name))
+        if logged:
+            ws.log_rules_of(logged, None, run_id)
+    finally:
+        for changes in held:
             changes.unpersist()
     return merges
 

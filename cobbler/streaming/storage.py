@@ -113,10 +113,19 @@ class Workspace:
     def log_rules(self, metrics: DataFrame, flow: str, batch_id: int | None, run_id: str) -> None:
         """Record rule counts of one batch, or of several when ``metrics`` has a
         ``batch_id`` column; a retried batch replaces its own rows."""
+        self.log_rules_of([(metrics, flow)], batch_id, run_id)
+
+    def log_rules_of(self, logged: list[tuple[DataFrame, str]], batch_id: int | None, run_id: str) -> None:
+        """Record the rule counts of several flows in one write (one job, one commit)."""
         batch = F.col(BATCH) if batch_id is None else F.lit(batch_id).cast("bigint").alias(BATCH)
-        rows = metrics.select(
-            F.lit(run_id).alias("run_id"), "dataset", "rule_name", "passed_records", "failed_records",
-            F.lit(flow).alias("flow"), batch,
-        )
+        parts = [
+            metrics.select(
+                F.lit(run_id).alias("run_id"), "dataset", "rule_name", "passed_records", "failed_records",
+                F.lit(flow).alias("flow"), batch,
+            )
+            for metrics, flow in logged
+        ]
+        rows = parts[0]
+        for part in parts[1:]:
+            rows = rows.unionByName(part)
         self.write_batch(rows, self.quality_log_path, ["flow", BATCH])
-
