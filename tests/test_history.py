@@ -9,8 +9,10 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from cobbler.operators import history, marts
-from frames import bag
+from cobbler.operators import conform, history, marts
+from cobbler.plans.expected_sql import expected_sql
+from cobbler.plans.warehouse import Warehouse
+from frames import bag, compare
 
 FIELDS = ["order_id", "status", "amount", "note"]
 SCHEMA = "order_id string, status string, amount double, note string, ts_ms bigint"
@@ -104,3 +106,19 @@ def test_order_subtotals_with_a_hot_order(spark):
     got = marts.order_subtotals(df)
     assert got.columns == ["order_item_id", "order_id", "line_total", "order_subtotal"]
     assert bag(got.collect()) == bag(expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize(
+    "name, feed, key, fields",
+    [
+        ("scd2_orders", "orders_change_feed", "order_id", conform.ORDER_FIELDS),
+        ("scd2_customers", "customers_change_feed", "customer_id", conform.CUSTOMER_FIELDS),
+    ],
+)
+def test_split_histories_match_statements(spark, data_dir, folder, name, feed, key, fields):
+    root = f"{data_dir}/{folder}"
+    changes = getattr(Warehouse(spark, root), feed)()
+    got = history.scd2_history(changes, key, fields, hot_rows=2)
+    diff = compare(got, root, expected_sql()[name])
+    assert diff is None, diff
