@@ -489,15 +489,16 @@ _SUMMARY_TABLES = [
     ("gold", "gold_funnel_analysis", "g_funnel_analysis"), ("gold", "gold_fulfillment_health", "g_fulfillment_health"),
 ]
 
-RUN_SUMMARY = _q(
+_RUN_SUMMARY_BODY = (
     "SELECT 'bronze' AS layer, feed AS table_name, total_rows, run_date_rows FROM day_counts\nUNION ALL "
     + "\nUNION ALL ".join(
         f"SELECT '{layer}', '{name}', CAST(count(*) AS BIGINT), CAST(NULL AS BIGINT) FROM {cte}"
         for layer, name, cte in _SUMMARY_TABLES
     )
 )
+RUN_SUMMARY = _q(_RUN_SUMMARY_BODY)
 
-QUARANTINE_RATES = _q("""
+_QUARANTINE_RATES_BODY = """
 SELECT feed || '_quarantined' AS table_name, 'run_date' AS scope, run_date_quarantined AS quarantined_rows,
   run_date_rows AS total_rows,
   CASE WHEN run_date_rows > 0 THEN CAST(run_date_quarantined AS DOUBLE) / run_date_rows ELSE 0.0 END AS rate
@@ -507,8 +508,37 @@ SELECT 'silver_order_items_quarantined', 'all', CAST(count(*) FILTER (WHERE is_q
   CAST(count(*) AS BIGINT),
   CASE WHEN count(*) > 0 THEN CAST(count(*) FILTER (WHERE is_quarantined) AS DOUBLE) / count(*) ELSE 0.0 END
 FROM items_split
+"""
+QUARANTINE_RATES = _q(_QUARANTINE_RATES_BODY)
+
+# The report: summary rows, then rate rows (bronze on the run date, silver over all time).
+RUN_REPORT = _q(f"""
+SELECT layer AS section, table_name, total_rows, run_date_rows,
+  CAST(NULL AS BIGINT) AS quarantined_rows, CAST(NULL AS DOUBLE) AS rate
+FROM ({_RUN_SUMMARY_BODY})
+UNION ALL
+SELECT CASE WHEN scope = 'all' THEN 'quarantine_silver' ELSE 'quarantine_bronze' END, table_name,
+  total_rows, CAST(NULL AS BIGINT), quarantined_rows, rate
+FROM ({_QUARANTINE_RATES_BODY})
 """)
 
+_PUBLISHED = [
+    ("silver_orders", "silver_orders"), ("silver_customers", "silver_customers"),
+    ("silver_order_items", "clean_items"),
+    ("silver_order_items_quarantined", "(SELECT * FROM items_split WHERE is_quarantined)"),
+    ("silver_products", "silver_products"), ("silver_categories", "silver_categories"),
+    ("silver_clickstream", "silver_clickstream"), ("silver_inventory", "silver_inventory"),
+    ("gold_daily_revenue", "g_daily_revenue"), ("gold_customer_360", "g_customer_360"),
+    ("gold_product_performance", "g_product_performance"), ("gold_funnel_analysis", "g_funnel_analysis"),
+    ("gold_fulfillment_health", "g_fulfillment_health"),
+]
+
+# A transformation publishes exactly the rows of the one-shot queries.
+TRANSFORMATION_RUN = _q("\nUNION ALL ".join(
+    f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {source} AS t"
+    for name, source in _PUBLISHED
+))
+
 
 def expected_sql() -> dict[str, str]:
     """Query name -> SQL text, for the queries whose result SQL can state exactly."""
@@ -565,6 +595,8 @@ def expected_sql() -> dict[str, str]:
         "quality_gate": QUALITY_GATE,
         "run_summary": RUN_SUMMARY,
         "quarantine_rates": QUARANTINE_RATES,
+        "run_report": RUN_REPORT,
+        "transformation_run": TRANSFORMATION_RUN,
         "ingestion_run": INGESTION_RUN,
         "clickstream_stream_append": SILVER_CLICKSTREAM,
         "inventory_stream_append": SILVER_INVENTORY,

@@ -11,13 +11,14 @@ from cobbler.plans import (
     gold_queries,
     incremental_queries,
     monitor_queries,
+    runs,
     silver_queries,
     stream_queries,
 )
 from cobbler.plans.expected_sql import expected_sql
 from frames import compare
 
-MODULES = (bronze_queries, silver_queries, gold_queries, monitor_queries, stream_queries, incremental_queries)
+MODULES = (bronze_queries, silver_queries, gold_queries, monitor_queries, stream_queries, incremental_queries, runs)
 STATEMENTS = expected_sql()
 
 
