@@ -472,14 +472,26 @@ SELECT feed, run_date_quarantined AS quarantined_rows, run_date_rows AS total_ro
   run_date_rows > 0 AND CAST(run_date_quarantined AS DOUBLE) / run_date_rows > 0.5 AS failed
 FROM day_counts ORDER BY ord
 """)
-QUALITY_GATE = _q("""
+_QUALITY_GATE_BODY = """
 SELECT 'freshness' AS "check", feed, CAST(0 AS BIGINT) AS quarantined_rows, CAST(0 AS BIGINT) AS total_rows
 FROM day_counts WHERE run_date_rows = 0
 UNION ALL
 SELECT 'quarantine_rate', feed, run_date_quarantined, run_date_rows FROM day_counts
 WHERE run_date_rows > 0 AND CAST(run_date_quarantined AS DOUBLE) / run_date_rows > 0.5
+"""
+QUALITY_GATE = _q(_QUALITY_GATE_BODY)
+
+# A gated day: ingestion succeeds; transform and report run only when the gate finds no failure.
+DAILY_GATED_RUN = _q(f"""
+SELECT stage, CASE
+  WHEN stage = 'ingest' THEN 'succeeded'
+  WHEN stage = 'gate' THEN CASE WHEN failures > 0 THEN 'failed' ELSE 'succeeded' END
+  ELSE CASE WHEN failures > 0 THEN 'skipped' ELSE 'succeeded' END END AS status
+FROM (VALUES ('ingest'), ('gate'), ('transform'), ('report')) AS s(stage),
+  (SELECT count(*) AS failures FROM ({_QUALITY_GATE_BODY}))
 """)
 
+
 _SUMMARY_TABLES = [
     ("silver", "silver_orders", "silver_orders"), ("silver", "silver_customers", "silver_customers"),
     ("silver", "silver_order_items", "clean_items"), ("silver", "silver_products", "silver_products"),
@@ -597,6 +609,7 @@ def expected_sql() -> dict[str, str]:
         "quarantine_rates": QUARANTINE_RATES,
         "run_report": RUN_REPORT,
         "transformation_run": TRANSFORMATION_RUN,
+        "daily_gated_run": DAILY_GATED_RUN,
         "ingestion_run": INGESTION_RUN,
         "clickstream_stream_append": SILVER_CLICKSTREAM,
         "inventory_stream_append": SILVER_INVENTORY,
