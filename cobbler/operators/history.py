@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cobbler.functions.ordering import latest_by
 from cobbler.operators.joins import join_counted
+from cobbler.session import shared_root
 
 START, END = "__START_AT", "__END_AT"
 RANGE, HOT = "_range", "_hot"
@@ -70,7 +71,12 @@ def seq_ranges(
     number at most rows / ``hot_rows``; a lookup table is broadcast only when
     its counted rows fit.
     """
-    counts = changes.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_rows)
+    shared_root(changes.sparkSession)
+    # Checkpointed to shared storage, so the counts are aggregated once for both
+    # the driver's numbers and the lookups below; only hot keys are stored.
+    counts = (
+        changes.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_rows).checkpoint()
+    )
     top, keys, ranges = counts.agg(
         F.max("_n"), F.count(F.lit(1)), F.sum(F.least(F.lit(MAX_RANGES), F.ceil(F.col("_n") / F.lit(hot_rows))))
     ).first()
