@@ -32,8 +32,10 @@ RANGE, HOT = "_range", "_hot"
 HOT_KEY_ROWS = 1_000_000
 # Most sequence ranges one key is cut into.
 MAX_RANGES = 16384
-# Bound on the bytes of one key with its count, for broadcast decisions.
-KEY_BYTES = 64
+# Bytes of a broadcast row beyond its key's own bytes (row header, count, range id).
+ROW_OVERHEAD = 32
+# Assumed bytes of one carried field of a hot range, for the carry's broadcast decision.
+CARRY_FIELD_BYTES = 64
 
 
 def dedupe_changes(changes: DataFrame, key: str, seq: str = "ts_ms", by: Sequence[str] = ()) -> DataFrame:
@@ -56,7 +58,7 @@ def dedupe_changes(changes: DataFrame, key: str, seq: str = "ts_ms", by: Sequenc
 
 def seq_ranges(
     changes: DataFrame, key: str, seq: str = "ts_ms", hot_rows: int = HOT_KEY_ROWS
-) -> tuple[DataFrame, int] | None:
+) -> tuple[DataFrame, int, int] | None:
     """Tag each change with ``_range``; None when no key has more than ``hot_rows`` changes.
 
     A key with n > ``hot_rows`` changes is cut into ceil(n / ``hot_rows``) (at
@@ -66,10 +68,11 @@ def seq_ranges(
     sequence order, so the tag only balances work: results built on it are exact
     whatever the cut points.
 
-    Returns the tagged rows and the number of ranges of hot keys, counted with
-    the hot keys in one aggregate (three numbers reach the driver). Hot keys
-    number at most rows / ``hot_rows``; a lookup table is broadcast only when
-    its counted rows fit.
+    Returns the tagged rows, the number of ranges of hot keys and a bound on the
+    bytes of one hot key, measured with the hot keys in one aggregate (four
+    numbers reach the driver). Hot keys number at most rows / ``hot_rows``; a
+    lookup table is broadcast only when its counted rows times its measured
+    width fit.
     """
     shared_root(changes.sparkSession)
     # Checkpointed to shared storage, so the counts are aggregated once for both
@@ -77,13 +80,15 @@ def seq_ranges(
     counts = (
         changes.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_rows).checkpoint()
     )
-    top, keys, ranges = counts.agg(
-        F.max("_n"), F.count(F.lit(1)), F.sum(F.least(F.lit(MAX_RANGES), F.ceil(F.col("_n") / F.lit(hot_rows))))
+    top, keys, ranges, longest = counts.agg(
+        F.max("_n"), F.count(F.lit(1)), F.sum(F.least(F.lit(MAX_RANGES), F.ceil(F.col("_n") / F.lit(hot_rows)))),
+        F.max(F.octet_length(F.col(key).cast("string"))),
     ).first()
     if top is None:
         return None
+    key_bytes = ROW_OVERHEAD + int(longest or 0)
     m = int(min(MAX_RANGES, max(2, -(-top // hot_rows))))
-    hot_keys = join_counted(changes.select(key, seq), counts, key, "inner", keys, KEY_BYTES)
+    hot_keys = join_counted(changes.select(key, seq), counts, key, "inner", keys, key_bytes + 8)
     quantiles = hot_keys.groupBy(key).agg(
         F.max("_n").alias("_n"),
         F.percentile_approx(seq, [i / m for i in range(1, m)], max(10000, 4 * m)).alias("_q"),
@@ -98,14 +103,14 @@ def seq_ranges(
             )
         ).alias("_cuts"),
     )
-    tagged = join_counted(changes, cuts, key, "left", keys, KEY_BYTES + 8 * (int(ranges) // max(keys, 1) + 1))
+    tagged = join_counted(changes, cuts, key, "left", keys, key_bytes + 8 * (int(ranges) // max(keys, 1) + 1))
     in_range = F.size(F.filter(F.col("_cuts"), lambda c: c <= F.col(seq)))
     tagged = tagged.select(
         *changes.columns,
         F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(in_range).alias(RANGE),
         F.col("_cuts").isNotNull().alias(HOT),
     )
-    return tagged, int(ranges)
+    return tagged, int(ranges), key_bytes
 
 
 def scd2_history(
@@ -126,7 +131,7 @@ def scd2_history(
         d = dedupe_changes(changes.repartition(key), key, seq)
         parts = [key]
     else:
-        tagged, ranges = split
+        tagged, ranges, key_bytes = split
         d = dedupe_changes(tagged, key, seq, [RANGE])
         parts = [key, RANGE]
     order = Window.partitionBy(*parts).orderBy(seq)
@@ -160,7 +165,7 @@ def scd2_history(
         *[F.last(f, ignorenulls=True).over(before).alias(f"_carry_{f}") for f in payload],
         F.lead("_first").over(by_range).alias("_next"),
     )
-    joined = join_counted(local, carry, [key, RANGE], "left", ranges, KEY_BYTES + 32 * len(fields))
+    joined = join_counted(local, carry, [key, RANGE], "left", ranges, key_bytes + CARRY_FIELD_BYTES * len(fields))
     return joined.select(
         *[(F.col(f) if f == key else F.coalesce(F.col(f), F.col(f"_carry_{f}")).alias(f)) for f in fields],
         F.col(seq),

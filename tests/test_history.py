@@ -72,7 +72,7 @@ def test_scd2_history_matches_brute_force(spark, hot_rows):
 def test_ranges_follow_sequence_order(spark):
     rows = _changes()
     df = spark.createDataFrame(rows, SCHEMA)
-    tagged, ranges = history.seq_ranges(df, "order_id", hot_rows=50)
+    tagged, ranges, _ = history.seq_ranges(df, "order_id", hot_rows=50)
     hot = tagged.filter(F.col("order_id") == "hot").groupBy("_range").agg(
         F.min("ts_ms").alias("lo"), F.max("ts_ms").alias("hi")
     ).orderBy("_range").collect()
