@@ -36,6 +36,8 @@ COMMON = 1 << 16
 RUN = 1 << 22
 #: Ids that may be broadcast to pick documents; beyond it they are joined.
 FEW = 1 << 20
+#: Least bits of the sketch that bounds how much two sets differ.
+SKETCH = 1024
 #: Members of an index list for each block and position band, on average.
 BLOCK = 256
 
@@ -45,6 +47,18 @@ def _key(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0]) if len(shingles) else 0
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each bucket, whether an odd number of shingles falls in it.
+
+    Where the sketches of two sets differ, at least one shingle is in only one set.
+    There are as many buckets as shingles or up to twice that, a power of two, so
+    a longer sketch can be folded to the length of a shorter one.
+    """
+    size = max(SKETCH, 1 << (len(shingles) - 1).bit_length()) if len(shingles) else SKETCH
+    counts = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size)
+    return np.packbits(counts.astype(np.uint8) & 1).view(np.int64)
+
+
 def _common_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingles that at least four different sets of the task have, with the number of sets."""
     seen: set[int] = set()
@@ -79,11 +93,12 @@ def _described(percent: int, common):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, seen = common.value, set()
         for batch in batches:
-            sizes, keys, rare, prefixes = [], [], [], []
+            sizes, keys, rare, prefixes, sketches = [], [], [], [], []
             for shingles in shingle_sets(batch.column("text")):
                 n, key = len(shingles), _key(shingles)
                 sizes.append(n)
                 keys.append(key)
+                sketches.append(_sketch(shingles))
                 length = 0 if key in seen or not n else n - (percent * n + 99) // 100 + 1
                 seen.add(key)
                 if length and len(last):
@@ -94,9 +109,11 @@ def _described(percent: int, common):
                     rare.append(n)
                 prefixes.append(shingles[:length].view(np.int64))
             ends = np.cumsum([0, *map(len, prefixes)])
+            places = np.cumsum([0, *map(len, sketches)])
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"), "n": pa.array(sizes, pa.int32()), "key": pa.array(keys, pa.int64()),
                 "rare": pa.array(rare, pa.int32()),
+                "sketch": pa.ListArray.from_arrays(pa.array(places, pa.int32()), np.concatenate([np.zeros(0, np.int64), *sketches])),
                 "prefix": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate([np.zeros(0, np.int64), *prefixes])),
             })
 
@@ -119,24 +136,42 @@ def _shared(a: pa.Array, b: pa.Array) -> pa.Array:
     ], pa.int32())
 
 
+def _differing(a: str, b: str) -> Column:
+    """In how many buckets two sketches differ; null if one is over twice as long."""
+    xor = lambda x, y: x.bitwiseXOR(y)
+    short = F.least(F.size(a), F.size(b))
+    folded = lambda k: F.when(F.size(k) == short, F.col(k)).when(F.size(k) == 2 * short, F.zip_with(F.slice(k, 1, short), F.slice(k, short + 1, short), xor))
+    return F.aggregate(F.zip_with(folded(a), folded(b), xor), F.lit(0), lambda x, y: x + F.bit_count(y))
+
+
 class _Comparer:
-    """Exact similarities of pairs of sets, whose shingles are made anew from the texts."""
+    """Similarities of pairs of sets.
+
+    The sketches settle most pairs that don't link; for the others the shingles are
+    made anew from the texts.
+    """
 
-    def __init__(self, docs: DataFrame, first: DataFrame, scratch: Scratch):
-        self.docs, self.first, self.scratch = docs, first, scratch
+    def __init__(self, docs: DataFrame, first: DataFrame, percent: int, scratch: Scratch):
+        self.docs, self.first, self.percent, self.scratch = docs, first, percent, scratch
 
     def __call__(self, pairs: DataFrame) -> DataFrame:
-        """Add ``shared`` and ``distance`` to the distinct pairs of keys ``a`` and ``b``."""
-        pairs = self.scratch.keep(pairs)
-        keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-        ids = self.scratch.keep(keys.join(self.first, "key").select(F.col("first_id").alias("doc_id")))
+        """The distinct pairs of keys ``a`` and ``b`` with ``linked`` and ``distance`` (at least this much if not linked)."""
+        side = lambda k: self.first.select(F.col("key").alias(k), F.col("n").alias(f"n_{k}"), F.col("sketch").alias(f"sketch_{k}"), F.col("first_id").alias(f"id_{k}"))
+        differ = F.greatest(F.abs(F.col("n_a") - F.col("n_b")), F.coalesce(_differing("sketch_a", "sketch_b"), F.lit(0)))
+        pairs = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("both", F.col("n_a") + F.col("n_b")).withColumn("differ", differ)
+        pairs = self.scratch.keep(pairs.select("a", "b", "id_a", "id_b", "both", "differ"))
+        may_link = F.col("differ") * (100 + self.percent) <= F.col("both") * (100 - self.percent)
+        far = pairs.where(~may_link).select("a", "b", F.lit(False).alias("linked"), (1 - (F.col("both") - F.col("differ")) / (F.col("both") + F.col("differ"))).alias("distance"))
+        near = pairs.where(may_link)
+        ids = self.scratch.keep(near.select(F.explode(F.array("id_a", "id_b")).alias("doc_id")).distinct())
         if ids.count() <= FEW:
             ids = F.broadcast(ids)
         sets = self.scratch.keep(self.docs.join(ids, "doc_id", "left_semi").select("text").mapInArrow(_sets, "key long, shingles binary"))
         side = lambda k: sets.select(F.col("key").alias(k), F.col("shingles").alias(f"shingles_{k}"))
-        both = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("shared", _shared("shingles_a", "shingles_b"))
-        size = (F.length("shingles_a") + F.length("shingles_b")) / 8 - F.col("shared")
-        return self.scratch.keep(both.withColumn("union", size.cast("long")).withColumn("distance", 1 - F.col("shared") / F.col("union")).drop("shingles_a", "shingles_b"))
+        near = near.select("a", "b", "both").join(side("a"), "a").join(side("b"), "b").withColumn("shared", _shared("shingles_a", "shingles_b"))
+        union = F.col("both") - F.col("shared")
+        near = near.select("a", "b", (F.col("shared") * 100 >= union * self.percent).alias("linked"), (1 - F.col("shared") / union).alias("distance"))
+        return self.scratch.keep(near.unionByName(far))
 
 
 def _index(described: DataFrame, scratch: Scratch) -> DataFrame:
@@ -206,31 +241,30 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     scratch = Scratch(spark, "near-duplicates")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     common = spark.sparkContext.broadcast(common_shingles(docs))
-    described = scratch.keep(docs.mapInArrow(_described(percent, common), "doc_id long, n int, key long, rare int, prefix array<long>"))
+    described = scratch.keep(docs.mapInArrow(_described(percent, common), "doc_id long, n int, key long, rare int, sketch array<long>, prefix array<long>"))
     known = described.where("n > 0 and doc_id is not null")
-    first = scratch.keep(known.groupBy("key").agg(F.min("doc_id").alias("first_id")))
+    first = scratch.keep(known.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")))
     index = _index(described, scratch)
-    compare = _Comparer(docs.where("doc_id is not null"), first, scratch)
-    linked = F.col("shared") * 100 >= F.col("union") * percent
+    compare = _Comparer(docs.where("doc_id is not null"), first, percent, scratch)
 
-    led = compare(_leaders(index, percent)).where(linked)
+    led = compare(_leaders(index, percent)).where("linked")
     groups = components(led, "a", "b", scratch).withColumnsRenamed({"node": "key", "component_id": "label"})
     followers = scratch.keep(groups.join(led.selectExpr("a key", "b leader", "distance"), "key", "left"))
     pairs = scratch.keep(_candidates(index, followers, percent, scratch))
     between = compare(pairs.selectExpr("p a", "q b").distinct())
-    open_pairs = pairs.join(between.select(F.col("a").alias("p"), F.col("b").alias("q"), "distance", linked.alias("joined")), ["p", "q"])
+    open_pairs = pairs.join(between.select(F.col("a").alias("p"), F.col("b").alias("q"), "distance", F.col("linked").alias("joined")), ["p", "q"])
     open_pairs = open_pairs.where(~F.col("joined") & (F.col("distance") - F.col("slack") <= 1 - percent / 100 + 1e-9) & ((F.col("a") != F.col("p")) | (F.col("b") != F.col("q"))))
     direct = compare(open_pairs.select("a", "b").distinct())
 
-    links = led.select("a", "b").unionByName(between.where(linked).select("a", "b")).unionByName(direct.where(linked).select("a", "b"))
+    links = led.select("a", "b").unionByName(between.where("linked").select("a", "b")).unionByName(direct.where("linked").select("a", "b"))
     named = lambda k: first.select(F.col("key").alias(k), F.col("first_id").alias(f"{k}_id"))
     links = links.join(named("a"), "a").join(named("b"), "b").select("a_id", "b_id")
-    same = known.join(first, "key").where("doc_id != first_id")
+    same = known.join(first.select("key", "first_id"), "key").where("doc_id != first_id")
     repeated = same.select(F.col("doc_id").alias("a_id"), F.col("first_id").alias("b_id"))
     again = known.groupBy("doc_id").agg(F.count_distinct("key").alias("sets")).where("sets > 1").select("doc_id")
     links = links.unionByName(repeated.join(again, repeated.a_id == again.doc_id, "left_semi"))
     groups = scratch.keep(components(links, "a_id", "b_id", scratch).withColumnRenamed("node", "first_id"))
-    out = described.select("doc_id", "n", "key").join(first, "key", "left")
+    out = described.select("doc_id", "n", "key").join(first.select("key", "first_id"), "key", "left")
     out = out.withColumn("first_id", F.when(F.col("n") > 0, F.col("first_id")).otherwise(F.col("doc_id")))
     out = out.join(groups, "first_id", "left")
     return out.select("doc_id", F.col("n").cast("long").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "first_id")).alias("component_id"))

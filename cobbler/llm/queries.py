@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobbler.llm import bundles, language, nearest, overlap, packing
+from cobbler.llm import bundles, language, lines, nearest, overlap, packing, personal
 from cobbler.llm.scratch import Scratch
 
 
@@ -47,3 +47,20 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents by a Jaccard similarity of 0.75 or more of their five-word shingles."""
     return overlap.near_duplicates(_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Find personal data in all documents: counts by kind of the strictly valid spans, and all spans."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    docs = docs.withColumn("found", personal.personal_spans(F.col("text"), personal.train(docs)))
+    names = F.array(*map(F.lit, personal.KINDS))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])), ",")
+    base = F.filter("found", lambda s: s["base"])
+    count = lambda k: F.size(F.filter("found", lambda s: s["base"] & (s["kind"] == k))).cast("long")
+    return docs.select("doc_id", *(count(k).alias(f"n_{name}") for k, name in enumerate(personal.KINDS)),
+                       F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def line_deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the blocks of lines that an earlier document already has."""
+    return lines.remove_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
