@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobbler.llm import bundles, language, lines, nearest, overlap, packing, personal
+from cobbler.llm import bundles, language, likelihood, lines, nearest, overlap, packing, personal, vectors
 from cobbler.llm.scratch import Scratch
 
 
@@ -34,9 +34,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth vector, in steps of 1/256."""
-    vectors = _table(spark, folder, "embeddings").where(nearest.usable("embedding"))
-    vectors = vectors.select("vec_id", F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("vector"))
-    return nearest.top_inner_products(vectors, vectors.where("vec_id % 50 = 0"))
+    rows = _table(spark, folder, "embeddings").where(nearest.usable("embedding"))
+    rows = rows.select("vec_id", F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("vector"))
+    return nearest.top_inner_products(rows, rows.where("vec_id % 50 = 0"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,3 +64,15 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def line_deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the blocks of lines that an earlier document already has."""
     return lines.remove_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Link all embeddings of one label with a cosine similarity of 0.93 or more."""
+    return vectors.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by how well a network trained on all of them predicts its words."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = docs.select("doc_id", likelihood.score(docs, likelihood.train(docs)).alias("s")).select("doc_id", "s.*")
+    return scored.withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
