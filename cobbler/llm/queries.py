@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobbler.llm import bundles, language, likelihood, lines, nearest, overlap, packing, personal, vectors
+from cobbler.llm import bundles, language, likelihood, lines, nearest, overlap, packing, personal, segments, vectors
 from cobbler.llm.scratch import Scratch
 
 
@@ -76,3 +76,14 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     scored = docs.select("doc_id", likelihood.score(docs, likelihood.train(docs)).alias("s")).select("doc_id", "s.*")
     return scored.withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
+
+
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Two different segmentations of every document, checked by decoding them again.
+
+    Returns a row for each sample: its rank, number of pieces, a hash of its piece
+    ids, log-probability, inclusion probability and whether it restores the text.
+    """
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    ways = docs.select("doc_id", F.posexplode(segments.segment(docs, with_ids=False)).alias("rank", "way"))
+    return ways.select("doc_id", (F.col("rank") + 1).alias("rank"), "way.*")
