@@ -175,14 +175,19 @@ class _Comparer:
 
 
 def _index(described: DataFrame, scratch: Scratch) -> DataFrame:
-    """Index entries of shingles that several sets have, with the list's smallest key as ``pivot``."""
+    """Index entries of shingles that several sets have, with the key of the list's ``pivot``.
+
+    The pivot is the set with the smallest share of rare shingles. The text that
+    others were copied from has none of the copies' own changes, so it leads them.
+    """
     entries = described.select("key", "n", "rare", F.posexplode("prefix").alias("pos", "shingle"))
+    entries = entries.withColumn("own", F.struct((1000 * F.col("rare") / F.col("n")).cast("int").alias("share"), "key"))
     rare = entries.where("pos < rare").selectExpr(
-        "shingle", "key", "n", "pos", "min(key) over (partition by shingle) pivot", "max(key) over (partition by shingle) other")
+        "shingle", "key", "n", "pos", "min(own) over (partition by shingle) first", "max(own) over (partition by shingle) last")
     common = entries.where("pos >= rare")
-    pivots = common.groupBy("shingle").agg(F.min("key").alias("pivot"), F.max("key").alias("other"))  # COMMON rows at most
-    lists = rare.unionByName(common.drop("rare").join(F.broadcast(pivots), "shingle"))
-    return scratch.keep(lists.where("pivot != other").drop("other"))
+    pivots = common.groupBy("shingle").agg(F.min("own").alias("first"), F.max("own").alias("last"))  # COMMON rows at most
+    lists = rare.unionByName(common.drop("rare", "own").join(F.broadcast(pivots), "shingle"))
+    return scratch.keep(lists.where("first != last").select("shingle", "key", "n", "pos", F.col("first.key").alias("pivot")))
 
 
 def _leaders(index: DataFrame, percent: int) -> DataFrame:
@@ -204,9 +209,13 @@ def _may_link(percent: int, a: str, b: str, most: str = "", least: str = "") ->
 
 
 def _candidates(index: DataFrame, followers: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """Pairs of sets from different groups that share a list and may link."""
+    """Pairs of sets from different groups that share a list and may link.
+
+    From here on an entry's position counts only the earlier shingles that some
+    other set has too, as no others can be shared.
+    """
     members = scratch.keep(index.drop("pivot").join(followers, "key", "left").selectExpr(
-        "shingle", "key", "n", "pos", "n - pos - 1 rest", "coalesce(label, key) label", "coalesce(leader, key) leader", "coalesce(distance, 0D) distance"))
+        "shingle", "key", "n", "dense_rank() over (partition by key order by pos) - 1 pos", "n - pos - 1 rest", "coalesce(label, key) label", "coalesce(leader, key) leader", "coalesce(distance, 0D) distance"))
     mixed = scratch.keep(members.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("size")).where("low != high").drop("low", "high"))
     blocks = members.join(mixed, "shingle").groupBy(
         "shingle", F.floor(F.log("n") / np.log(100 / percent)).alias("band"), F.floor(64 * F.col("pos") / F.col("n")).alias("place"),
