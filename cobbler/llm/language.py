@@ -112,13 +112,14 @@ def _profiles(buckets: int):
     return run
 
 
-def train(labelled: DataFrame, sample: int = 2400, buckets: int = 1 << 15, width: int = 16, epochs: int = 12, least: float = 0.5, false_rejections: float = 0.002) -> Model:
+def train(labelled: DataFrame, sample: int = 2400, buckets: int = 1 << 15, width: int = 16, epochs: int = 12, least: float = 1 / 3, false_rejections: float = 0.002) -> Model:
     """Fit the model on about ``sample`` rows of ``text`` and ``lang``, evenly from all languages.
 
     Rows are picked by a hash of their text, so the same rows give the same model.
     Every fifth row is held back for calibration. It sets the temperature, and the
-    rejection score: ``least``, or lower if that would reject more than the share
-    ``false_rejections`` of the known languages. Null
+    rejection score. That lies the share ``least`` of the way from even odds to
+    certainty, or lower if it would reject more than the share ``false_rejections``
+    of the known languages. Null
     texts or labels are left out; without any labelled row the model knows no
     language and rejects all texts.
     """
@@ -166,7 +167,7 @@ def train(labelled: DataFrame, sample: int = 2400, buckets: int = 1 << 15, width
         loss = lambda t: -(wished * np.log(_softmax((raw + bias) / t) + 1e-12)).sum()
         model.temperature = float(min(np.geomspace(0.2, 20, 60), key=loss))
         known = np.quantile(model.probabilities(raw).max(axis=1), false_rejections, method="lower")
-        model.least = float(min(least, known))
+        model.least = float(min(least + (1 - least) / len(labels), known))
     return model
 
 
