@@ -74,11 +74,6 @@ def conform_rows(valid_rows: DataFrame, fields: Sequence[str], casts: Mapping[st
     return valid_rows.select(*typed(fields, casts))
 
 
-def without_lineage(df: DataFrame) -> DataFrame:
-    drop = [c for c in ("source_file", "landed_at", FLAG, "_ingested_at", "landed_date") if c in df.columns]
-    return df.drop(*drop)
-
-
 def cast_failure_counts(
     raw: DataFrame, table_name: str, casts: Mapping[str, str], prefix: str = ""
 ) -> DataFrame:

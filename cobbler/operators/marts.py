@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cobbler.functions.money import MICRO, micro_units, money_sum
 from cobbler.operators.joins import join_small
 
 SLA_DAYS = 5
@@ -42,7 +41,7 @@ def subtotals_by_order(items: DataFrame) -> DataFrame:
     return (
         items.filter(F.col("order_id").isNotNull())
         .groupBy("order_id")
-        .agg((F.sum(micro_units("line_total")) / F.lit(float(MICRO))).cast("double").alias("order_subtotal"))
+        .agg(F.sum("line_total").alias("order_subtotal"))
     )
 
 
@@ -132,15 +131,14 @@ def daily_revenue(
         F.col("shipping_state").alias("region"),
         "product_id",
     ).agg(
-        F.sum(micro_units("line_total")).alias("gross"),
-        F.sum(micro_units("allocated_discount")).alias("discount"),
+        F.sum("line_total").alias("gross"),
+        F.sum("allocated_discount").alias("discount"),
     )
     resolved = join_small(per_product, product_categories(products, categories), "product_id", "inner")
     out = resolved.groupBy("revenue_date", "category_name", "region").agg(
         F.sum("gross").alias("gross"), F.sum("discount").alias("discount")
     )
-    unit = F.lit(float(MICRO))
-    gross, discount = (F.col("gross") / unit).cast("double"), (F.col("discount") / unit).cast("double")
+    gross, discount = F.col("gross"), F.col("discount")
     return out.select(
         "revenue_date", "category_name", "region", gross.alias("gross_revenue"),
         discount.alias("total_discount"), (gross - discount).alias("net_revenue"),
@@ -153,7 +151,7 @@ def customer_360(current_customers: DataFrame, current_orders: DataFrame, as_of:
     Customers without current orders get NULL in all four measures.
     """
     per_customer = current_orders.groupBy("customer_id").agg(
-        money_sum("total_amount").alias("lifetime_value"),
+        F.sum("total_amount").alias("lifetime_value"),
         F.count(F.lit(1)).alias("order_count"),
         F.max("order_date").alias("last_order_date"),
     )
@@ -184,7 +182,7 @@ def fulfillment_health(current_orders: DataFrame, sla_days: int = SLA_DAYS) -> D
 def product_sales(items: DataFrame) -> DataFrame:
     """Units and gross revenue per product over all clean lines, whether or not the order exists."""
     return items.groupBy("product_id").agg(
-        F.sum("quantity").alias("units_sold"), money_sum("line_total").alias("revenue")
+        F.sum("quantity").alias("units_sold"), F.sum("line_total").alias("revenue")
     )
 
 

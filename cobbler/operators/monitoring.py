@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from cobbler.functions.timeparse import utc_literal
+
 ALERT_THRESHOLD_PCT = 25.0
 GATE_MAX_QUARANTINE_RATE = 0.5
 
@@ -148,7 +150,7 @@ def day_bounds(run_date: dt.date) -> tuple[dt.datetime, dt.datetime]:
 def lands_on(run_date: dt.date, col: str = "landed_at") -> Column:
     """TRUE for rows whose landed_at falls on run_date (UTC); a range, so it prunes."""
     start, end = day_bounds(run_date)
-    return (F.col(col) >= F.lit(start)) & (F.col(col) < F.lit(end))
+    return (F.col(col) >= utc_literal(start)) & (F.col(col) < utc_literal(end))
 
 
 def bronze_day_counts(name: str, flagged: DataFrame, run_date: dt.date) -> DataFrame:

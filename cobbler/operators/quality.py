@@ -24,14 +24,6 @@ def flag(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return df.withColumn(FLAG, ~all_pass(rules))
 
 
-def valid_rows(flagged: DataFrame) -> DataFrame:
-    return flagged.filter(~F.col(FLAG))
-
-
-def quarantined_rows(flagged: DataFrame) -> DataFrame:
-    return flagged.filter(F.col(FLAG))
-
-
 def rule_metrics(df: DataFrame, rules: Sequence[Rule], dataset: str | None = None) -> DataFrame:
     """One row per rule: (dataset?, rule_name, passed_records, failed_records).
 
@@ -58,11 +50,6 @@ def rule_metrics(df: DataFrame, rules: Sequence[Rule], dataset: str | None = Non
     return out
 
 
-def flag_and_count(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
-    """Flagged rows and rule metrics over the same input."""
-    return flag(df, rules), rule_metrics(df, rules)
-
-
 def rule_metrics_by(df: DataFrame, rules: Sequence[Rule], group: str, dataset: str | None = None) -> DataFrame:
     """``rule_metrics`` per value of ``group``: (group, dataset?, rule_name, passed, failed)."""
     counts = df.groupBy(group).agg(

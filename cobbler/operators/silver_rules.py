@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from cobbler.functions.rules import Rule
+from cobbler.functions.timeparse import utc_literal
 from cobbler.sources.feeds import LOYALTY_TIERS
 
 ORDER_STATUSES = ["pending", "confirmed", "shipped", "delivered", "cancelled", "returned"]
@@ -29,10 +30,10 @@ def customer_rules(as_of: dt.datetime) -> tuple[Rule, ...]:
     """Tier, registration and age rules evaluated against an explicit clock (UTC)."""
     return (
         Rule("valid_loyalty_tier", lambda: F.col("loyalty_tier").isin(LOYALTY_TIERS)),
-        Rule("registration_not_future", lambda: F.col("registration_date") <= F.lit(as_of)),
+        Rule("registration_not_future", lambda: F.col("registration_date") <= utc_literal(as_of)),
         Rule(
             "customer_min_age",
-            lambda: F.months_between(F.lit(as_of), F.col("date_of_birth")) >= ADULT_MONTHS,
+            lambda: F.months_between(utc_literal(as_of), F.col("date_of_birth")) >= ADULT_MONTHS,
         ),
     )
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import PySparkException
 
 from cobbler.operators.monitoring import union_all
 from cobbler.operators.quality import FLAG, rule_metrics
@@ -70,8 +70,8 @@ def bronze_rule_metrics(spark: SparkSession, root: str) -> DataFrame:
 def _row_count(spark: SparkSession, path: str) -> DataFrame:
     """One-row count of a Parquet table; a missing or unreadable table counts 0."""
     try:
-        return spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
-    except AnalysisException:
+        return spark.read.option("ignoreCorruptFiles", True).parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
+    except PySparkException:
         return spark.range(1).select(F.lit(0).cast("bigint").alias("row_count"))
 
 

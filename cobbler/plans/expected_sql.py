@@ -3,9 +3,7 @@
 Every statement reads the landed tables registered as views under their own
 names (order_changes, products, flow_events, ...) and spells the rules out
 independently of the Spark code: flags as plain predicates, histories with
-``row_number``/``last_value`` windows, orphans with ``NOT EXISTS``. Money sums
-use whole micro-units, as the library does, so both engines give the same
-double whatever the summation order.
+``row_number``/``last_value`` windows, orphans with ``NOT EXISTS``.
 
 All statements share one ``WITH`` prelude of layer definitions; DuckDB only
 evaluates the CTEs a statement uses.
@@ -56,10 +54,6 @@ def ok(pred: str) -> str:
     return f"coalesce(({pred}), false)"
 
 
-def micro_sum(expr: str) -> str:
-    return f"(sum(CAST(floor(({expr}) * 1000000.0 + 0.5) AS BIGINT)) / 1000000.0)"
-
-
 ORDER_CASTS = {"order_date": ts, "updated_at": ts}
 CUSTOMER_CASTS = {"date_of_birth": dt, "registration_date": ts, "updated_at": ts}
 
@@ -170,7 +164,7 @@ items_with_order AS (
     o.order_date, o.shipping_state, o.discount_amount, o.total_amount
   FROM clean_items i JOIN current_orders o ON i.order_id = o.order_id),
 subtotals AS (
-  SELECT order_id, {micro_sum('line_total')} AS order_subtotal FROM clean_items
+  SELECT order_id, sum(line_total) AS order_subtotal FROM clean_items
   WHERE order_id IS NOT NULL GROUP BY order_id),
 allocation AS (
   SELECT w.*, s.order_subtotal,
@@ -189,15 +183,15 @@ current_stock AS (
   SELECT product_id, CAST(sum(quantity_available) AS BIGINT) AS current_stock
   FROM latest_snapshot GROUP BY product_id),
 product_sales AS (
-  SELECT product_id, CAST(sum(quantity) AS BIGINT) AS units_sold, {micro_sum('line_total')} AS revenue
+  SELECT product_id, CAST(sum(quantity) AS BIGINT) AS units_sold, sum(line_total) AS revenue
   FROM clean_items GROUP BY product_id),
 session_outcomes AS (
   SELECT session_id, referrer, CAST(max(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS INTEGER) AS converted
   FROM silver_clickstream GROUP BY session_id, referrer),
 g_daily_revenue AS (
   SELECT CAST(a.order_date AS DATE) AS revenue_date, l.category_name, a.shipping_state AS region,
-    {micro_sum('a.line_total')} AS gross_revenue, {micro_sum('a.allocated_discount')} AS total_discount,
-    {micro_sum('a.line_total')} - {micro_sum('a.allocated_discount')} AS net_revenue
+    sum(a.line_total) AS gross_revenue, sum(a.allocated_discount) AS total_discount,
+    sum(a.line_total) - sum(a.allocated_discount) AS net_revenue
   FROM allocation a JOIN category_lookup l ON a.order_item_id = l.order_item_id
   GROUP BY 1, 2, 3),
 g_customer_360 AS (
@@ -205,7 +199,7 @@ g_customer_360 AS (
     o.last_order_date, CAST(date_diff('day', CAST(o.last_order_date AS DATE), DATE '2027-01-01') AS INTEGER)
       AS days_since_last_order
   FROM current_customers c LEFT JOIN (
-    SELECT customer_id, {micro_sum('total_amount')} AS lifetime_value, CAST(count(*) AS BIGINT) AS order_count,
+    SELECT customer_id, sum(total_amount) AS lifetime_value, CAST(count(*) AS BIGINT) AS order_count,
       max(order_date) AS last_order_date
     FROM current_orders GROUP BY customer_id) o ON c.customer_id = o.customer_id),
 g_product_performance AS (

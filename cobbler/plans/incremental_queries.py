@@ -135,18 +135,18 @@ def maintain(
     window: dt.timedelta = DAY, buckets: int = DEFAULT_BUCKETS, until: dt.datetime | None = None,
     reprocess: tuple[int, ...] = (),
 ) -> dict[str, KeyedMerge]:
-    """Apply every uncommitted arrival window (and any in ``reprocess``) to the keyed tables,
-    then commit them."""
+    """Apply every arrival window with unfinished files (and any in ``reprocess``) to the
+    keyed tables, then commit the files."""
     wh = Warehouse(spark, root)
     sources = [wh.landed_rows(m.feed) for m in merged]
-    commits, pending = pending_windows(spark, ws, flow, sources, window, until)
+    ledger, pending = pending_windows(ws, flow, sources, window, until)
     pending = sorted(set(pending) | set(reprocess))
     merges = apply_batches(
         ws, merged, lambda feed: wh.landed_rows(feed).withColumn(BATCH, window_of(window)), pending,
         buckets, flow,
     )
-    for w in pending:
-        commits.commit(w)
+    if pending:
+        ledger.commit()
     return merges
 
 

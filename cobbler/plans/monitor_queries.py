@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import PySparkException
 
 from cobbler.operators import monitoring as mon
 from cobbler.operators.quality import FLAG
@@ -85,8 +85,8 @@ def quarantine_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def day_counts(wh: Warehouse, run_date: dt.date) -> DataFrame:
-    """Total, run-date and quarantined counts of every bronze feed, one scan per feed."""
-    return mon.union_all([mon.bronze_day_counts(f.bronze, wh.bronze(f), run_date) for f in FEEDS])
+    """Run-date counts of every bronze feed; the day's range reaches the scans."""
+    return mon.union_all([mon.bronze_day_counts(f.bronze, wh.bronze(f).filter(mon.lands_on(run_date)), run_date) for f in FEEDS])
 
 
 ALL_FEEDS = tuple(f.bronze for f in FEEDS)
@@ -124,7 +124,7 @@ def _count_rows(
     """(layer, table_name, total_rows, run_date_rows) of one table, or None when unreadable."""
     try:
         df = build()
-    except AnalysisException:
+    except PySparkException:
         return None
     if run_date is not None:
         today = mon.lands_on(run_date)
@@ -165,7 +165,7 @@ def rate_rows(
     for name, scope, build in pairs:
         try:
             df = build()
-        except AnalysisException:
+        except PySparkException:
             df = None
         if df is None:
             parts.append(

@@ -1,12 +1,11 @@
-"""Scheduled batch jobs: ingestion by arrival day, the silver and gold
+"""Scheduled batch jobs: ingestion of newly landed files, the silver and gold
 transformation, and the gated daily run.
 
 All three keep their tables in one ``Workspace`` and move forward by batch ids:
 
-* ingestion reads the landed rows that arrived (UTC day of ``landed_at``)
-  after the last ingestion and by the run's cut-off, flags them with the bronze
-  rules and writes them as one bronze batch (``batch_id`` = the last day it
-  covers, in days since the epoch);
+* ingestion reads the landed files that no earlier ingestion took and that arrived
+  by the run's cut-off, flags their rows with the bronze rules and writes them as
+  one numbered bronze batch;
 * each silver table keeps its own commit log of the bronze batches it has
   absorbed, so a transformation applies exactly the bronze batches that arrived
   since it last ran, whatever ran in between;
@@ -38,6 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from cobbler.functions.timeparse import utc_literal
 from cobbler.operators import conform, history, monitoring as mon
 from cobbler.operators.quality import FLAG, flag, rule_metrics, rule_metrics_by
 from cobbler.operators.silver_rules import CLICKSTREAM_RULES, INVENTORY_RULES, LINE_TOTAL_MATCHES
@@ -47,7 +47,7 @@ from cobbler.plans.warehouse import DEFAULT_AS_OF, DEFAULT_RUN_DATE, Warehouse
 from cobbler.session import new_workspace
 from cobbler.sources.feeds import CLICKSTREAM, FEEDS, INVENTORY, Feed
 from cobbler.sources.landed import Landed
-from cobbler.streaming.merge import DEFAULT_BUCKETS, BUCKET, CommitLog, KeyedTable, window_of
+from cobbler.streaming.merge import DEFAULT_BUCKETS, BUCKET, CommitLog, FileLedger, KeyedTable
 from cobbler.streaming.storage import BATCH, Workspace
 
 DAY = dt.timedelta(days=1)
@@ -94,45 +94,35 @@ def _pending(ws: Workspace, feed: Feed, flow: str) -> tuple[CommitLog, list[int]
 
 def ingest_days(
     ws: Workspace, landed: Landed, until: dt.datetime | None = None, feeds: Sequence[Feed] = FEEDS,
-    run_id: str | None = None, window: dt.timedelta = DAY,
+    run_id: str | None = None,
 ) -> dict[str, int]:
-    """Landing → bronze for everything that arrived after the last ingestion and by ``until``.
-
-    Arrival windows (UTC days of ``landed_at`` by default) are ingested in order:
-    a feed's commit log holds one marker per ingestion, named by the last window
-    it covered, so the windows after the highest marker are the new ones. One
-    ingestion is one bronze batch: its id is that last window, it covers every
-    window after the previous marker, and valid and quarantined rows go to its
-    two partitions. A retry of an interrupted ingestion covers the same windows,
-    gets the same id and replaces its own partitions. Without ``until`` the batch
-    ends with the newest arrival. Rule counts are taken from the written batch,
-    reading only the columns the rules use. Returns the batch id per feed (none
-    when nothing new can have arrived).
+    """Landing → bronze for every file that landed before ``until`` and is not ingested yet.
+
+    A feed's ledger names the files of every finished ingestion, so a file that
+    lands late, even on a day already ingested, is taken by the next run. One
+    ingestion is one bronze batch with the next number; a retry of an interrupted
+    one gets the same number and replaces its partitions. Rule counts are taken from
+    the written batch, reading only the columns the rules use. Returns the batch id
+    per feed (none when nothing new has landed).
     """
     run_id = run_id or uuid.uuid4().hex
-    seconds = int(window.total_seconds())
     out = {}
     for feed in feeds:
-        rows = landed.feed(feed).withColumn(BATCH, window_of(window))
-        commits = _commits(ws, _ingest_flow(feed))
-        done = commits.ids()
-        after = done[-1] if done else None
+        rows = landed.feed(feed)
         if until is not None:
-            last = int((until - dt.datetime(1970, 1, 1)).total_seconds() // seconds) - 1
-        else:
-            last = rows.agg(F.max(BATCH)).first()[0]
-        if last is None or (after is not None and last <= after):
+            rows = rows.filter(F.col("landed_at") < utc_literal(until))
+        ledger = FileLedger(ws, _ingest_flow(feed))
+        files = ledger.take(rows.select("source_file"))
+        if files.isEmpty():
             continue
-        new = rows.filter(F.col(BATCH) <= last)
-        if after is not None:
-            new = new.filter(F.col(BATCH) > after)
-        batch = new.withColumn(BATCH, F.lit(last).cast("bigint")).withColumn("_ingested_at", F.current_timestamp())
+        new = rows.join(files.withColumnRenamed("source_file", "_file"), F.col("source_file").eqNullSafe(F.col("_file")), "left_semi")
+        batch = new.withColumn(BATCH, F.lit(ledger.run).cast("bigint")).withColumn("_ingested_at", F.current_timestamp())
         flagged = flag(batch, feed.rules).select(*ws.bronze(feed).columns)
         ws.write_batch(flagged, ws.bronze_path(feed), [BATCH, FLAG])
-        stored = ws.bronze(feed).filter(F.col(BATCH) == last)
-        ws.log_rules(rule_metrics(stored, feed.rules, feed.bronze), feed.bronze, last, run_id)
-        commits.commit(last)
-        out[feed.bronze] = last
+        stored = ws.bronze(feed).filter(F.col(BATCH) == ledger.run)
+        ws.log_rules(rule_metrics(stored, feed.rules, feed.bronze), feed.bronze, ledger.run, run_id)
+        ledger.commit()
+        out[feed.bronze] = ledger.run
     return out
 
 
@@ -307,7 +297,7 @@ def report(ws: Workspace, run_date: dt.date = DEFAULT_RUN_DATE, as_of: dt.dateti
 
 def gate(ws: Workspace, run_date: dt.date, required: Sequence[str] = monitor_queries.ALL_FEEDS) -> DataFrame:
     """Failed gate checks of the run date over the stored bronze tables (none: the gate passes)."""
-    counts = mon.union_all([mon.bronze_day_counts(f.bronze, ws.bronze(f), run_date) for f in FEEDS])
+    counts = mon.union_all([mon.bronze_day_counts(f.bronze, ws.bronze(f).filter(mon.lands_on(run_date)), run_date) for f in FEEDS])
     return mon.gate_failures(mon.gate_freshness(counts, required), mon.gate_quarantine_rate(counts))
 
 
@@ -398,10 +388,12 @@ def run_day(
     def write_report() -> bool:
         rows = report(ws, run_date, as_of).withColumn("run_date", F.lit(run_date))
         ws.write_batch(rows, ws.table_path("monitoring_run_report"), ["run_date"])
+        written = ws.table("monitoring_run_report").filter(F.col("run_date") == F.lit(run_date))
+        log.info("run report of %s\n%s", run_date, mon.format_report(written.collect()))  # a row for each table
         return True
 
     stage("ingest", lambda: ingest_days(ws, Landed(spark, root), end_of(run_date), run_id=run_id) is not None)
-    stage("gate", lambda: not gate(ws, run_date, required).take(1))
+    stage("gate", lambda: mon.enforce_gate(gate(ws, run_date, required)) is None)
     stage("transform", lambda: transform(ws, as_of, buckets, run_id) is None)
     stage("report", write_report)
     if full_refresh and status["report"] == "succeeded":

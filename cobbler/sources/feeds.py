@@ -179,8 +179,3 @@ FEEDS_BY_BRONZE = {f.bronze: f for f in FEEDS}
 
 # Landing audit order: the JSON sources first, then the CSV exports.
 AUDIT_ORDER: tuple[Feed, ...] = (ORDERS, ORDER_ITEMS, CUSTOMERS, CLICKSTREAM, PRODUCTS, CATEGORIES, INVENTORY)
-
-
-def landed_date(col: str = "landed_at"):
-    """UTC calendar day a row landed on."""
-    return F.to_date(F.col(col))

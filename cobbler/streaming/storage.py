@@ -68,7 +68,7 @@ class Workspace:
             + [StructField("_ingested_at", TimestampType(), True)]
             + [StructField(BATCH, LongType(), True), StructField("is_quarantined", BooleanType(), True)]
         )
-        return self._read(self.bronze_path(feed), schema)
+        return self.stored(self.bronze_path(feed), schema)
 
     def bronze_valid(self, feed: Feed) -> DataFrame:
         return self.bronze(feed).filter(~F.col("is_quarantined"))
@@ -81,9 +81,10 @@ class Workspace:
         return self.spark.read.parquet(self.table_path(name))
 
     def quality_log(self) -> DataFrame:
-        return self._read(self.quality_log_path, QUALITY_LOG_SCHEMA)
+        return self.stored(self.quality_log_path, QUALITY_LOG_SCHEMA)
 
-    def _read(self, path: str, schema: StructType) -> DataFrame:
+    def stored(self, path: str, schema: StructType) -> DataFrame:
+        """A stored table; empty before its first batch."""
         try:
             return self.spark.read.schema(schema).parquet(path)
         except AnalysisException:
