@@ -35,7 +35,7 @@ def items_with_current_order(items: DataFrame, current_orders: DataFrame) -> Dat
 def subtotals_by_order(items: DataFrame) -> DataFrame:
     """One row per non-NULL order id: the sum of its clean lines' totals (order_subtotal).
 
-    Summed in exact micro-units as an aggregate, so it is combined map-side and an
+    Summed as an aggregate, so it is combined map-side and an
     order with a huge number of lines reaches its reducer as one row per map task.
     """
     return (
