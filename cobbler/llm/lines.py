@@ -153,7 +153,8 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 30) -> DataFrame:
     blocks = scratch.keep(blocks.where(F.size("removed_lines") > 0))
 
     named = blocks.select(F.col("id").alias("__id"), F.col("key").alias("__key"), F.col("removed_lines").alias("__blocks"))
-    found = docs.drop("removed_lines").join(named, (F.col("doc_id") == F.col("__id")) & (key == F.col("__key")), "left")
+    # Blocks grow with the documents, so they are never broadcast, at any size.
+    found = docs.drop("removed_lines").join(named.hint("merge"), (F.col("doc_id") == F.col("__id")) & (key == F.col("__key")), "left")
     starts = F.expr("filter(__blocks, (x, i) -> i % 2 = 0)")
     inside = lambda at: F.exists(F.zip_with(starts, F.expr("filter(__blocks, (x, i) -> i % 2 = 1)"), lambda a, b: (a <= at) & (at < b)), lambda x: x)
     left = F.array_join(F.filter(_lines(F.col("text")), lambda _, at: ~inside(at)), "\n")
