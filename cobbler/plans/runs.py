@@ -39,27 +39,22 @@ from pyspark.sql.utils import AnalysisException
 
 from cobbler.functions.timeparse import utc_literal
 from cobbler.operators import conform, history, monitoring as mon
-from cobbler.operators.quality import FLAG, flag, rule_metrics, rule_metrics_by
-from cobbler.operators.silver_rules import CLICKSTREAM_RULES, INVENTORY_RULES, LINE_TOTAL_MATCHES
+from cobbler.operators.quality import FLAG, flag, rule_metrics
+from cobbler.operators.silver_rules import LINE_TOTAL_MATCHES
 from cobbler.plans import monitor_queries
 from cobbler.plans.incremental_queries import MergedFeed, apply_batches, cdc_feeds, snapshot_feeds
 from cobbler.plans.warehouse import DEFAULT_AS_OF, DEFAULT_RUN_DATE, Warehouse
 from cobbler.session import new_workspace
-from cobbler.sources.feeds import CLICKSTREAM, FEEDS, INVENTORY, Feed
+from cobbler.sources.feeds import FEEDS, Feed
 from cobbler.sources.landed import Landed
-from cobbler.streaming.merge import DEFAULT_BUCKETS, BUCKET, CommitLog, FileLedger, KeyedTable
+from cobbler.streaming.flows import SILVER_LOGS, append_silver_log, ingest_flow, pending_batches
+from cobbler.streaming.merge import DEFAULT_BUCKETS, BUCKET, FileLedger, KeyedTable
 from cobbler.streaming.storage import BATCH, Workspace
 
 DAY = dt.timedelta(days=1)
 log = logging.getLogger(__name__)
 ITEMS = "silver_order_items_current"
 
-# Append-only silver logs: feed, conformed columns, typed casts, silver rules.
-SILVER_LOGS: dict[str, tuple[Feed, list[str], dict[str, str], tuple]] = {
-    "silver_clickstream": (CLICKSTREAM, conform.CLICKSTREAM_FIELDS, conform.CLICKSTREAM_CASTS, CLICKSTREAM_RULES),
-    "silver_inventory": (INVENTORY, conform.INVENTORY_FIELDS, conform.INVENTORY_CASTS, INVENTORY_RULES),
-}
-
 GOLD = ("gold_daily_revenue", "gold_customer_360", "gold_product_performance",
         "gold_funnel_analysis", "gold_fulfillment_health")
 
@@ -70,25 +65,6 @@ PUBLISHED = (
 )
 
 
-def _commits(ws: Workspace, flow: str) -> CommitLog:
-    return CommitLog(ws.spark, ws.checkpoint(flow) + "/commits")
-
-
-def _ingest_flow(feed: Feed) -> str:
-    return f"ingest_{feed.bronze}"
-
-
-def ingested_batches(ws: Workspace, feed: Feed) -> list[int]:
-    """Bronze batch ids of a feed whose ingestion finished."""
-    return _commits(ws, _ingest_flow(feed)).ids()
-
-
-def _pending(ws: Workspace, feed: Feed, flow: str) -> tuple[CommitLog, list[int]]:
-    """Finished bronze batches of ``feed`` that ``flow`` has not absorbed yet."""
-    done = _commits(ws, flow)
-    return done, [b for b in ingested_batches(ws, feed) if not done.done(b)]
-
-
 # ---- ingestion --------------------------------------------------------------------
 
 
@@ -111,7 +87,7 @@ def ingest_days(
         rows = landed.feed(feed)
         if until is not None:
             rows = rows.filter(F.col("landed_at") < utc_literal(until))
-        ledger = FileLedger(ws, _ingest_flow(feed))
+        ledger = FileLedger(ws, ingest_flow(feed))
         files = ledger.take(rows.select("source_file"))
         if files.isEmpty():
             continue
@@ -147,30 +123,17 @@ def merge_keyed(ws: Workspace, as_of: dt.datetime = DEFAULT_AS_OF, buckets: int
     """Absorb every new bronze batch into the keyed silver tables, then commit it per table."""
     run_id = run_id or uuid.uuid4().hex
     for m in keyed_feeds(as_of):
-        done, pending = _pending(ws, m.feed, m.table.name)
+        done, pending = pending_batches(ws, m.feed, m.table.name)
         apply_batches(ws, [m], ws.bronze, pending, buckets, run_id)
         for b in pending:
             done.commit(b)
 
 
 def append_logs(ws: Workspace, run_id: str | None = None) -> None:
-    """Append the new bronze-valid batches of clickstream and inventory to their silver logs.
-
-    Each bronze batch becomes the silver partition of the same id, so a retried
-    batch replaces itself; rule counts are logged per batch without dropping rows.
-    """
+    """Append the new bronze-valid batches of clickstream and inventory to their silver logs."""
     run_id = run_id or uuid.uuid4().hex
-    for name, (feed, fields, casts, rules) in SILVER_LOGS.items():
-        done, pending = _pending(ws, feed, name)
-        if not pending:
-            continue
-        valid = ws.bronze_valid(feed).filter(F.col(BATCH).isin(pending))
-        rows = valid.select(*conform.typed(fields, casts), F.col(BATCH))
-        ws.write_batch(rows, ws.table_path(name), [BATCH])
-        stored = ws.table(name).filter(F.col(BATCH).isin(pending))
-        ws.log_rules(rule_metrics_by(stored, rules, BATCH, name), name, None, run_id)
-        for b in pending:
-            done.commit(b)
+    for name in SILVER_LOGS:
+        append_silver_log(ws, name, run_id)
 
 
 class StoredWarehouse(Warehouse):

@@ -48,9 +48,15 @@ class Landed:
             return path[:-1] + f"[{path[-1]}]"
         return path
 
-    def stream(self, table: str, schema) -> DataFrame:
-        """New files of a landed table as a stream, read with its fixed schema."""
-        return self.spark.readStream.schema(schema).parquet(self.stream_path(table))
+    def stream(self, table: str, schema, max_files: int | None = None) -> DataFrame:
+        """New files of a landed table as a stream, read with its fixed schema.
+
+        ``max_files`` cuts a backlog into batches of at most that many files.
+        """
+        reader = self.spark.readStream.schema(schema)
+        if max_files is not None:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        return reader.parquet(self.stream_path(table))
 
     def feed(self, feed: Feed) -> DataFrame:
         """All landed rows of a feed, in the feed's declared column order."""

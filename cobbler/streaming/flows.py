@@ -19,17 +19,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from cobbler.operators import conform, monitoring, silver_rules
-from cobbler.operators.quality import FLAG, flag, rule_metrics
+from cobbler.operators.quality import FLAG, flag, rule_metrics, rule_metrics_by
 from cobbler.sources.feeds import CLICKSTREAM, CLICKSTREAM_ROW, INVENTORY, INVENTORY_ROW, Feed
+from cobbler.streaming.merge import CommitLog
 from cobbler.streaming.storage import BATCH, Workspace
 
-# How each appended silver log is conformed from bronze-valid rows.
-SILVER_LOGS: dict[str, tuple[Feed, list[str], dict[str, str]]] = {
-    "silver_clickstream": (CLICKSTREAM, conform.CLICKSTREAM_FIELDS, conform.CLICKSTREAM_CASTS),
-    "silver_inventory": (INVENTORY, conform.INVENTORY_FIELDS, conform.INVENTORY_CASTS),
+# Append-only silver logs: feed, conformed columns, typed casts, silver rules.
+SILVER_LOGS: dict[str, tuple[Feed, list[str], dict[str, str], tuple]] = {
+    "silver_clickstream": (
+        CLICKSTREAM, conform.CLICKSTREAM_FIELDS, conform.CLICKSTREAM_CASTS, silver_rules.CLICKSTREAM_RULES),
+    "silver_inventory": (INVENTORY, conform.INVENTORY_FIELDS, conform.INVENTORY_CASTS, silver_rules.INVENTORY_RULES),
 }
 
 
+def commits(ws: Workspace, flow: str) -> CommitLog:
+    """The finished batches of a flow."""
+    return CommitLog(ws.spark, ws.checkpoint(flow) + "/commits")
+
+
+def ingest_flow(feed: Feed) -> str:
+    return f"ingest_{feed.bronze}"
+
+
+def pending_batches(ws: Workspace, feed: Feed, flow: str) -> tuple[CommitLog, list[int]]:
+    """Bronze batches of ``feed`` whose ingestion finished and that ``flow`` has not absorbed yet."""
+    done = commits(ws, flow)
+    absorbed = set(done.ids())
+    return done, [b for b in commits(ws, ingest_flow(feed)).ids() if b not in absorbed]
+
+
 def _run_available(stream_writer) -> None:
     """Start a flow on everything available now and wait for it to finish."""
     query = stream_writer.trigger(availableNow=True).start()
@@ -38,76 +56,55 @@ def _run_available(stream_writer) -> None:
         raise query.exception()
 
 
-def ingest_stream(
-    ws: Workspace, feed: Feed, source: DataFrame, run_id: str | None = None,
-    max_files_per_trigger: int | None = None,
-) -> None:
+def ingest_stream(ws: Workspace, feed: Feed, source: DataFrame, run_id: str | None = None) -> None:
     """Landing → bronze for one feed.
 
     Each micro-batch is stamped with its processing time, flagged by the feed's
     structural rules and written once to the bronze table (valid and quarantined
     rows in their own partitions). The batch's rule counts go to the quality log
-    under the bronze flow and batch id. The batch is cached while it feeds both
-    writes, so the landed files are read once per batch.
+    under the bronze flow and batch id, taken from the written rows. Only then is the
+    batch marked as finished, so the silver logs never read a half-written one.
     """
     run_id = run_id or uuid.uuid4().hex
 
     def process(batch: DataFrame, batch_id: int) -> None:
         stamped = batch.withColumn("_ingested_at", F.current_timestamp())
         flagged = flag(stamped, feed.rules).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-        flagged.persist()
-        try:
-            ws.write_batch(flagged, ws.bronze_path(feed), [BATCH, FLAG])
-            ws.log_rules(rule_metrics(flagged, feed.rules, feed.bronze), feed.bronze, batch_id, run_id)
-        finally:
-            flagged.unpersist()
+        ws.write_batch(flagged, ws.bronze_path(feed), [BATCH, FLAG])
+        stored = ws.bronze(feed).filter(F.col(BATCH) == batch_id)
+        ws.log_rules(rule_metrics(stored, feed.rules, feed.bronze), feed.bronze, batch_id, run_id)
+        commits(ws, ingest_flow(feed)).commit(batch_id)
 
     writer = source.writeStream.foreachBatch(process).option(
         "checkpointLocation", ws.checkpoint(feed.bronze)
     )
-    if max_files_per_trigger:
-        writer = writer.option("maxFilesPerTrigger", max_files_per_trigger)
     _run_available(writer)
 
 
-def bronze_stream(ws: Workspace, feed: Feed) -> DataFrame:
-    """New bronze files of a feed as a stream (the table's own schema, partitions included)."""
-    schema = ws.bronze(feed).schema
-    return ws.spark.readStream.schema(schema).parquet(ws.bronze_path(feed))
-
-
 def append_silver_log(ws: Workspace, name: str, run_id: str | None = None) -> None:
     """Bronze → silver for an append-only log (clickstream or inventory).
 
-    New bronze-valid rows are conformed (typed times, lineage and flag dropped) and
-    appended; every row is kept, repeats included. The silver rule counts of each
-    batch are logged once under the silver flow and the batch id.
+    The valid rows of each finished bronze batch are conformed (typed times, lineage
+    and flag dropped) and become the silver partition of the same id, so a retried
+    batch replaces itself. Every row is kept, repeats included, and silver rules are
+    counted per batch.
     """
-    feed, fields, casts = SILVER_LOGS[name]
-    rules = {"silver_clickstream": silver_rules.CLICKSTREAM_RULES,
-             "silver_inventory": silver_rules.INVENTORY_RULES}[name]
-    run_id = run_id or uuid.uuid4().hex
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        rows = conform.conform_rows(batch.filter(~F.col(FLAG)), fields, casts).withColumn(
-            BATCH, F.lit(batch_id).cast("bigint")
-        )
-        rows.persist()
-        try:
-            ws.write_batch(rows, ws.table_path(name), [BATCH])
-            ws.log_rules(rule_metrics(rows, rules, name), name, batch_id, run_id)
-        finally:
-            rows.unpersist()
-
-    writer = bronze_stream(ws, feed).writeStream.foreachBatch(process).option(
-        "checkpointLocation", ws.checkpoint(name)
-    )
-    _run_available(writer)
+    feed, fields, casts, rules = SILVER_LOGS[name]
+    done, pending = pending_batches(ws, feed, name)
+    if not pending:
+        return
+    valid = ws.bronze_valid(feed).filter(F.col(BATCH).isin(pending))
+    rows = valid.select(*conform.typed(fields, casts), F.col(BATCH))
+    ws.write_batch(rows, ws.table_path(name), [BATCH])
+    stored = ws.stored(ws.table_path(name), rows.schema).filter(F.col(BATCH).isin(pending))
+    ws.log_rules(rule_metrics_by(stored, rules, BATCH, name), name, None, run_id or uuid.uuid4().hex)
+    for b in pending:
+        done.commit(b)
 
 
 def silver_log(ws: Workspace, name: str) -> DataFrame:
     """The appended silver log without its batch column."""
-    _, fields, _ = SILVER_LOGS[name]
+    fields = SILVER_LOGS[name][1]
     try:
         return ws.table(name).select(*fields)
     except AnalysisException:
@@ -118,18 +115,20 @@ def silver_log(ws: Workspace, name: str) -> DataFrame:
 def alert_stream(ws: Workspace, events: DataFrame, deliver: Callable[[DataFrame], None] | None = None) -> None:
     """Pipeline event log → rule alerts, each alert emitted once.
 
-    The alert rule is stateless per event; a keyed de-duplication on (event, rule,
-    dataset) keeps a replayed event file from raising its alerts again. Its state
-    holds one key per alert raised, not per event. Alerts are written per batch id,
-    and ``deliver`` (for example a notifier) receives each batch's new alerts.
+    The alert rule needs one event at a time, so the stream keeps no state. Its
+    checkpoint reads each event file once, and a retried batch replaces its own
+    alerts. ``deliver`` (for example a notifier) receives each batch's alerts, and not
+    again once it has returned.
     """
-    alerts = monitoring.expectation_alerts(events).dropDuplicates(["event_id", "rule_name", "dataset"])
+    alerts = monitoring.expectation_alerts(events)
+    delivered = commits(ws, "alerts_delivered")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         out = batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
         ws.write_batch(out, f"{ws.path}/alerts", [BATCH])
-        if deliver is not None:
+        if deliver is not None and not delivered.done(batch_id):
             deliver(batch)
+            delivered.commit(batch_id)
 
     writer = alerts.writeStream.foreachBatch(process).option("checkpointLocation", ws.checkpoint("alerts"))
     _run_available(writer)
