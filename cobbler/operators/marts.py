@@ -49,8 +49,7 @@ def with_order_subtotal(items: DataFrame) -> DataFrame:
     """Clean lines with a non-NULL order id, each with the sum of its order's line totals.
 
     The per-order sums are joined back rather than computed by a window over
-    ``order_id``: a window puts every line of an order into one task, while the
-    join lets adaptive execution split the partition of a hot order.
+    ``order_id``, so the lines of an order are never sorted or buffered together.
     """
     lines = items.filter(F.col("order_id").isNotNull())
     return join_small(lines, subtotals_by_order(items), "order_id", "inner")
@@ -81,7 +80,7 @@ def allocated_lines(items: DataFrame, current_orders: DataFrame) -> DataFrame:
     The subtotal is taken over all clean lines of the order before the join, so
     lines of unknown products still carry their share. Subtotals and current
     orders (one row per order each) are joined first, so the lines take part in
-    a single join, whose hot-order partitions adaptive execution can split.
+    a single join.
     """
     lines = items.select("order_item_id", "order_id", "product_id", "quantity", "line_total").filter(
         F.col("order_id").isNotNull()
