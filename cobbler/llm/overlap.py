@@ -8,7 +8,8 @@ avoids comparing all pairs by using how sets relate:
 * A set's shingles are ordered, the most common ones last, and only the first
   ones (the prefix that two linked sets must share) enter the index. An index
   list is cut into blocks by set size and position, and pairs of blocks whose
-  sizes and positions rule out a link are skipped as a whole.
+  sizes and positions rule out a link are skipped as a whole. Lists with the same
+  members, such as those of a passage's shingles, are one list.
 * Each set is first compared with one leader, the set that shares most of its
   lists. Answers for the followers are derived from the leader's: followers of
   one leader are already in its group, and where the distance between two leaders
@@ -212,11 +213,17 @@ def _candidates(index: DataFrame, followers: DataFrame, percent: int, scratch: S
     """Pairs of sets from different groups that share a list and may link.
 
     From here on an entry's position counts only the earlier shingles that some
-    other set has too, as no others can be shared.
+    other set has too, as no others can be shared. Of the lists with the same
+    members only the first is used: two sets that share any of them share that one.
     """
-    members = scratch.keep(index.drop("pivot").join(followers, "key", "left").selectExpr(
-        "shingle", "key", "n", "dense_rank() over (partition by key order by pos) - 1 pos", "n - pos - 1 rest", "coalesce(label, key) label", "coalesce(leader, key) leader", "coalesce(distance, 0D) distance"))
-    mixed = scratch.keep(members.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("size")).where("low != high").drop("low", "high"))
+    members = index.drop("pivot").join(followers, "key", "left").selectExpr(
+        "shingle", "key", "n", "dense_rank() over (partition by key order by pos) - 1 pos", "n - pos - 1 rest", "lag(pos) over (partition by key order by pos) <=> pos again",
+        "coalesce(label, key) label", "coalesce(leader, key) leader", "coalesce(distance, 0D) distance")
+    members = scratch.keep(members.where("not again").drop("again"))  # copies read by several tasks have an entry from each
+    lists = members.groupBy("shingle").agg(
+        F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("size"), F.bit_xor(F.xxhash64("key")).alias("keys"), F.min(F.struct("key", "pos")).alias("first"))
+    lists = lists.where("low != high").groupBy("size", "keys", "first.key").agg(F.min(F.struct("first.pos", "shingle")).alias("list"))
+    mixed = scratch.keep(lists.select("list.shingle", "size"))
     blocks = members.join(mixed, "shingle").groupBy(
         "shingle", F.floor(F.log("n") / np.log(100 / percent)).alias("band"), F.floor(64 * F.col("pos") / F.col("n")).alias("place"),
         F.expr(f"pmod(key, 1 + size div {BLOCK})").alias("part"),
