@@ -213,6 +213,32 @@ def enforce_gate(failures: DataFrame) -> None:
         raise GateFailed("quality gate failed:\n" + "\n".join(lines))
 
 
+def key_check(name: str, table: DataFrame, key: str) -> DataFrame:
+    """Rows, NULL keys and keys held by more than one row, from one keyed aggregate.
+
+    Keys are counted per value first (combined map-side), so the check costs one
+    shuffle of distinct keys however the rows are skewed.
+    """
+    per_key = table.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return per_key.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_keys"),
+        F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).alias("duplicate_keys"),
+    ).select(F.lit(name).alias("table_name"), "row_count", "null_keys", "duplicate_keys")
+
+
+class KeysBroken(RuntimeError):
+    """Raised when a table has missing or repeated primary keys."""
+
+
+def enforce_keys(checks: DataFrame) -> None:
+    """Raise ``KeysBroken`` naming every table whose key check fails; there is one row per table."""
+    broken = checks.filter("null_keys > 0 or duplicate_keys > 0").collect()
+    if broken:
+        lines = [f"{r['table_name']}: {r['null_keys']} rows without a key, {r['duplicate_keys']} repeated keys" for r in broken]
+        raise KeysBroken("primary keys are broken:\n" + "\n".join(lines))
+
+
 def format_report(rows) -> str:
     """Render run-report rows for the job log; unreadable tables show as ERROR."""
     out = []

@@ -172,6 +172,12 @@ class StoredWarehouse(Warehouse):
     def order_items_split(self) -> DataFrame:
         return self._stored(ITEMS)
 
+    def silver_order_items(self) -> DataFrame:
+        return self._stored("silver_order_items")
+
+    def silver_order_items_quarantined(self) -> DataFrame:
+        return self._stored("silver_order_items_quarantined")
+
     def silver_products(self) -> DataFrame:
         return self._stored("silver_products")
 
@@ -221,6 +227,24 @@ class StoredWarehouse(Warehouse):
         return self.tables[name]()
 
 
+def publish_items(ws: Workspace) -> None:
+    """Store the clean and the quarantined current items as tables of their own.
+
+    The keys of the clean items, the products and the categories are checked first;
+    if one is missing or repeated, ``KeysBroken`` is raised and nothing is published.
+    """
+    wh = StoredWarehouse(ws)
+    items = wh.order_items_split()
+    clean = items.filter(~F.col(FLAG)).drop(FLAG)
+    mon.enforce_keys(mon.union_all([
+        mon.key_check("silver_order_items", clean, "order_item_id"),
+        mon.key_check("silver_products", wh.silver_products(), "product_id"),
+        mon.key_check("silver_categories", wh.silver_categories(), "category_id"),
+    ]))
+    ws.publish(clean, "silver_order_items")
+    ws.publish(items.filter(FLAG).drop(FLAG), "silver_order_items_quarantined")
+
+
 def publish_gold(ws: Workspace, as_of: dt.datetime = DEFAULT_AS_OF) -> None:
     """Recompute the five gold marts from stored silver and overwrite them."""
     wh = StoredWarehouse(ws, as_of)
@@ -230,10 +254,11 @@ def publish_gold(ws: Workspace, as_of: dt.datetime = DEFAULT_AS_OF) -> None:
 
 def transform(ws: Workspace, as_of: dt.datetime = DEFAULT_AS_OF, buckets: int = DEFAULT_BUCKETS,
               run_id: str | None = None) -> None:
-    """Bronze → silver → gold: merge changes, append logs, then overwrite the marts."""
+    """Bronze → silver → gold: merge changes, append logs, check keys, then overwrite the item tables and the marts."""
     run_id = run_id or uuid.uuid4().hex
     merge_keyed(ws, as_of, buckets, run_id)
     append_logs(ws, run_id)
+    publish_items(ws)
     publish_gold(ws, as_of)
 
 

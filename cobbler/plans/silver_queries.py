@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobbler.operators import conform, silver_rules
-from cobbler.operators.monitoring import union_all
+from cobbler.operators.monitoring import key_check, union_all
 from cobbler.operators.quality import rule_metrics
 from cobbler.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from cobbler.sources.feeds import CLICKSTREAM, CUSTOMERS, INVENTORY, ORDERS, PRODUCTS
@@ -94,20 +94,6 @@ def conform_types_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def key_check(name: str, table: DataFrame, key: str) -> DataFrame:
-    """Rows, NULL keys and keys held by more than one row, from one keyed aggregate.
-
-    Keys are counted per value first (combined map-side), so the check costs one
-    shuffle of distinct keys however the rows are skewed.
-    """
-    per_key = table.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return per_key.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
-        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_keys"),
-        F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).alias("duplicate_keys"),
-    ).select(F.lit(name).alias("table_name"), "row_count", "null_keys", "duplicate_keys")
-
-
 def schema_contract_check(spark: SparkSession, root: str) -> DataFrame:
     """Key checks of the three silver tables that declare a primary key."""
     wh = Warehouse(spark, root)

@@ -9,7 +9,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql.utils import AnalysisException
 
+from cobbler.operators.monitoring import KeysBroken
 from cobbler.plans import runs
 from cobbler.plans.expected_sql import expected_sql
 from cobbler.sources.landed import Landed
@@ -52,6 +54,9 @@ def test_transformation_equals_queries_and_rerun_changes_nothing(spark, odd):
     ]:
         assert compare(wh.published(table), odd, sql[statement]) is None, table
     assert compare(wh.order_items_split(), odd, sql["line_total_quarantine"]) is None
+    split = wh.order_items_split()
+    assert bag(wh.silver_order_items().collect()) == bag(split.filter("not is_quarantined").drop("is_quarantined").collect())
+    assert bag(wh.silver_order_items_quarantined().collect()) == bag(split.filter("is_quarantined").drop("is_quarantined").collect())
     before = _tables(ws)
     log_before = bag(ws.quality_log().drop("run_id").collect())
     assert runs.ingest_days(ws, Landed(spark, odd)) == {}
@@ -60,6 +65,18 @@ def test_transformation_equals_queries_and_rerun_changes_nothing(spark, odd):
     assert bag(ws.quality_log().drop("run_id").collect()) == log_before
 
 
+def test_broken_keys_stop_publishing(spark):
+    ws = Workspace(spark, label="test-keys")
+    ws.publish(spark.createDataFrame([("i1", False), ("i2", True)], "order_item_id string, is_quarantined boolean"), runs.ITEMS)
+    ws.publish(spark.createDataFrame([("p1",), ("p1",), (None,)], "product_id string"), "silver_products")
+    ws.publish(spark.createDataFrame([("c1",), ("c2",)], "category_id string"), "silver_categories")
+    with pytest.raises(KeysBroken) as stopped:
+        runs.publish_items(ws)
+    assert str(stopped.value).splitlines()[1:] == ["silver_products: 1 rows without a key, 1 repeated keys"]
+    with pytest.raises(AnalysisException):
+        runs.StoredWarehouse(ws).silver_order_items().count()
+
+
 def test_counts_name_every_published_table(spark, odd):
     counts = {r["table_name"]: r["row_count"] for r in runs.transformation_run(spark, odd).collect()}
     assert list(counts) == list(runs.PUBLISHED)
