@@ -5,7 +5,8 @@ points to the first of them, so a line in a third of all documents costs a row f
 each and no pairs among them. A document's runs of such lines name the few earlier
 documents to align it with, mainly by their rare lines. Each pair is aligned with a
 patience diff, and blocks of aligned lines that are long enough are deleted from
-the later document.
+the later document. Blank lines count for nothing in this: a block goes on over them,
+however many there are in either document.
 """
 
 from __future__ import annotations
@@ -103,14 +104,14 @@ def _aligned(old: pa.Array, new: pa.Array) -> pa.Array:
 
 
 def _blocks(min_words: int):
-    """Runs of aligned lines with enough words, as alternating starts and ends."""
+    """Runs of aligned lines with enough words, as alternating starts and ends in the text."""
 
     @F.arrow_udf(ArrayType(IntegerType()))
-    def choose(places: pa.Array, words: pa.Array) -> pa.Array:
+    def choose(places: pa.Array, words: pa.Array, at: pa.Array) -> pa.Array:
         out = []
-        for own, counts in zip(places.to_pylist(), words.to_pylist()):
+        for own, counts, line in zip(places.to_pylist(), words.to_pylist(), at.to_pylist()):
             total = np.cumsum([0, *counts])
-            out.append([x for a, b in runs(sorted(own)) if total[b] - total[a] >= min_words for x in (a, b)])
+            out.append([x for a, b in runs(sorted(own)) if total[b] - total[a] >= min_words for x in (line[a], line[b - 1] + 1)])
         return pa.array(out, pa.list_(pa.int32()))
 
     return choose
@@ -127,16 +128,18 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 30) -> DataFrame:
     ``text``. All rows and columns are returned, ``text`` without the deleted
     lines, and ``removed_lines`` with the starts and ends of the deleted blocks in
     turn (empty if none). Lines match if they are equal without blanks at the ends.
+    Blank lines within a block are deleted with it, those around it stay.
     Rows with one ``doc_id`` don't delete from each other, and equal rows get equal
     results. Null texts and rows without an id are returned as they are.
     """
     scratch = Scratch(docs.sparkSession, "repeated-lines")
     key = F.xxhash64("text")
-    coded = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("id"), key.alias("key"), F.transform(_lines(F.col("text")), lambda x: F.trim(x)).alias("lines"))
+    filled = F.filter(F.transform(_lines(F.col("text")), lambda x, at: F.struct(F.trim(x).alias("line"), at.alias("at"))), lambda x: x["line"] != "")
+    coded = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("id"), key.alias("key"), filled.alias("lines"))
     coded = scratch.keep(coded.select(
-        "id", "key", F.transform("lines", lambda x: F.xxhash64(x)).alias("lines"),
-        F.transform("lines", lambda x: F.when(x == "", 0).otherwise(1 + F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))))).alias("words")))
-    each = coded.select("id", "key", F.posexplode(F.arrays_zip("lines", "words")).alias("pos", "x")).select("id", "key", "pos", F.col("x.lines").alias("line"), F.col("x.words").alias("words")).where("words > 0")
+        "id", "key", F.transform("lines.line", lambda x: F.xxhash64(x)).alias("lines"), F.col("lines.at").alias("at"),
+        F.transform("lines.line", lambda x: 1 + F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit("")))).alias("words")))
+    each = coded.select("id", "key", F.posexplode(F.arrays_zip("lines", "words")).alias("pos", "x")).select("id", "key", "pos", F.col("x.lines").alias("line"), F.col("x.words").alias("words"))
     firsts = each.groupBy("line").agg(F.min(F.struct("id", "key")).alias("first"), F.max("id").alias("last"), F.count("*").alias("docs"))
     firsts = scratch.keep(firsts.where("first.id < last").drop("last"))
     shared = each.join(firsts, "line").where("first.id < id")
@@ -149,7 +152,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 30) -> DataFrame:
     aligned = pairs.join(olds, ["old_id", "old_key"]).join(single.select("id", "key", "lines"), ["id", "key"])
     aligned = aligned.select("id", "key", _aligned("old_lines", "lines").alias("places"))
     places = aligned.groupBy("id", "key").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
-    blocks = places.join(single.select("id", "key", "words"), ["id", "key"]).select("id", "key", _blocks(min_words)("places", "words").alias("removed_lines"))
+    blocks = places.join(single.select("id", "key", "words", "at"), ["id", "key"]).select("id", "key", _blocks(min_words)("places", "words", "at").alias("removed_lines"))
     blocks = scratch.keep(blocks.where(F.size("removed_lines") > 0))
 
     named = blocks.select(F.col("id").alias("__id"), F.col("key").alias("__key"), F.col("removed_lines").alias("__blocks"))
