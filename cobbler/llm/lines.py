@@ -1,11 +1,17 @@
 """Removal of line blocks that an earlier document already has.
 
-Documents meet through the lines they share: every line that several documents have
+Documents meet through what they share, and everything that several documents have
 points to the first of them, so a line in a third of all documents costs a row for
-each and no pairs among them. A document's runs of such lines name the few earlier
-documents to align it with, mainly by their rare lines. Each pair is aligned with a
-patience diff, and blocks of aligned lines that are long enough are deleted from
-the later document. Blank lines count for nothing in this: a block goes on over them,
+each and no pairs among them. This is done for two things:
+
+* The shortest runs of lines with enough words for a block. Each run that an earlier
+  document has is deleted, and together they cover every such block without a gap.
+* Single lines. A document's runs of shared lines name a few earlier documents, mainly
+  by their rare lines.
+
+The first holders of both are aligned with the document by a patience diff, which also
+finds blocks that have further lines in between in the earlier document. A block needs
+enough words within one earlier document. Blank lines count for nothing in this: a block goes on over them,
 however many there are in either document.
 """
 
@@ -25,6 +31,11 @@ from cobbler.llm.scratch import Scratch
 #: Words of a run that one earlier document must be first with to be aligned.
 EVIDENCE = 8
 
+#: Base of the polynomial hash of a run of lines, and its inverse, modulo 2 ** 64.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
+
+_RUN = StructType().add("start", IntegerType()).add("end", IntegerType()).add("run", LongType())
 _EARLIER = StructType().add("id", LongType()).add("key", LongType())
 
 
@@ -98,25 +109,59 @@ def _partners(min_words: int):
     return choose
 
 
-@F.arrow_udf(ArrayType(IntegerType()))
-def _aligned(old: pa.Array, new: pa.Array) -> pa.Array:
-    return pa.array([patience(a, b) for a, b in zip(old.to_pylist(), new.to_pylist())], pa.list_(pa.int32()))
+def _shortest_runs(min_words: int):
+    """The shortest run of lines with enough words from each line on, and up to each line."""
+
+    @F.arrow_udf(ArrayType(_RUN))
+    def choose(lines: pa.Array, words: pa.Array) -> pa.Array:
+        bounds = lines.offsets.to_numpy().astype(np.int64)
+        bounds -= bounds[0]
+        hashes = lines.flatten().to_numpy().view(np.uint64)
+        total = np.concatenate([[0], np.cumsum(words.flatten().to_numpy(), dtype=np.int64)])
+        at, doc = np.arange(len(hashes)), np.repeat(np.arange(len(lines)), np.diff(bounds))
+        ends = np.searchsorted(total, total[:-1] + min_words)
+        starts = np.searchsorted(total, total[1:] - min_words, side="right") - 1
+        on, back = ends <= bounds[doc + 1], starts >= bounds[doc]
+        start, end = np.unique(np.stack([np.concatenate([at[on], starts[back]]), np.concatenate([ends[on], at[back] + 1])]), axis=1)
+        power = lambda base: np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(len(hashes), base, np.uint64)]), dtype=np.uint64)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * power(BASE)[:-1], dtype=np.uint64)])
+        run = ((sums[end] - sums[start]) * power(INVERSE)[start]).view(np.int64)
+        own = bounds[doc[start]] if len(start) else start
+        found = pa.StructArray.from_arrays([pa.array((start - own).astype(np.int32)), pa.array((end - own).astype(np.int32)), pa.array(run)], ["start", "end", "run"])
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(start, bounds).astype(np.int32)), found)
+
+    return choose
 
 
-def _blocks(min_words: int):
-    """Runs of aligned lines with enough words, as alternating starts and ends in the text."""
+def _aligned(min_words: int):
+    """Runs of lines with enough words that a patience diff aligns, as alternating starts and ends."""
 
     @F.arrow_udf(ArrayType(IntegerType()))
-    def choose(places: pa.Array, words: pa.Array, at: pa.Array) -> pa.Array:
+    def choose(old: pa.Array, new: pa.Array, words: pa.Array) -> pa.Array:
         out = []
-        for own, counts, line in zip(places.to_pylist(), words.to_pylist(), at.to_pylist()):
+        for a, b, counts in zip(old.to_pylist(), new.to_pylist(), words.to_pylist()):
             total = np.cumsum([0, *counts])
-            out.append([x for a, b in runs(sorted(own)) if total[b] - total[a] >= min_words for x in (line[a], line[b - 1] + 1)])
+            out.append([x for start, end in runs(patience(a, b)) if total[end] - total[start] >= min_words for x in (start, end)])
         return pa.array(out, pa.list_(pa.int32()))
 
     return choose
 
 
+@F.arrow_udf(ArrayType(IntegerType()))
+def _united(blocks: pa.Array, at: pa.Array) -> pa.Array:
+    """Unite blocks that overlap or touch; starts and ends in turn, as lines of the text."""
+    out = []
+    for ends, line in zip(blocks.to_pylist(), at.to_pylist()):
+        whole = []
+        for start, end in sorted(zip(ends[::2], ends[1::2])):
+            if whole and start <= whole[-1]:
+                whole[-1] = max(whole[-1], end)
+            else:
+                whole += [start, end]
+        out.append([line[x - 1] + 1 if k % 2 else line[x] for k, x in enumerate(whole)])
+    return pa.array(out, pa.list_(pa.int32()))
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
@@ -144,15 +189,21 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 30) -> DataFrame:
     firsts = scratch.keep(firsts.where("first.id < last").drop("last"))
     shared = each.join(firsts, "line").where("first.id < id")
     shared = shared.groupBy("id", "key").agg(F.collect_list(F.struct("pos", "words", "docs", F.col("first.id").alias("id"), F.col("first.key").alias("key"))).alias("shared"))
-    pairs = scratch.keep(shared.select("id", "key", F.explode(_partners(min_words)("shared")).alias("old")).select("id", "key", F.col("old.id").alias("old_id"), F.col("old.key").alias("old_key")))
+    named = shared.select("id", "key", F.explode(_partners(min_words)("shared")).alias("old"))
+
+    held = coded.select("id", "key", F.inline(_shortest_runs(min_words)("lines", "words")))
+    holders = held.groupBy("run").agg(F.min(F.struct("id", "key")).alias("old"), F.max("id").alias("last")).where("old.id < last").drop("last")
+    held = scratch.keep(held.join(holders, "run").where("old.id < id").select("id", "key", "start", "end", "old"))
+    pairs = scratch.keep(named.unionByName(held.select("id", "key", "old")).distinct().select("id", "key", F.col("old.id").alias("old_id"), F.col("old.key").alias("old_key")))
 
     single = coded.dropDuplicates(["id", "key"])
     single = scratch.keep(single)
     olds = single.select(F.col("id").alias("old_id"), F.col("key").alias("old_key"), F.col("lines").alias("old_lines"))
-    aligned = pairs.join(olds, ["old_id", "old_key"]).join(single.select("id", "key", "lines"), ["id", "key"])
-    aligned = aligned.select("id", "key", _aligned("old_lines", "lines").alias("places"))
-    places = aligned.groupBy("id", "key").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
-    blocks = places.join(single.select("id", "key", "words", "at"), ["id", "key"]).select("id", "key", _blocks(min_words)("places", "words", "at").alias("removed_lines"))
+    aligned = pairs.join(olds, ["old_id", "old_key"]).join(single.select("id", "key", "lines", "words"), ["id", "key"])
+    aligned = aligned.select("id", "key", _aligned(min_words)("old_lines", "lines", "words").alias("ends")).where(F.size("ends") > 0)
+    ends = aligned.unionByName(held.select("id", "key", F.array("start", "end").alias("ends")))
+    ends = ends.groupBy("id", "key").agg(F.flatten(F.collect_set("ends")).alias("ends"))
+    blocks = ends.join(single.select("id", "key", "at"), ["id", "key"]).select("id", "key", _united("ends", "at").alias("removed_lines"))
     blocks = scratch.keep(blocks.where(F.size("removed_lines") > 0))
 
     named = blocks.select(F.col("id").alias("__id"), F.col("key").alias("__key"), F.col("removed_lines").alias("__blocks"))
