@@ -74,8 +74,9 @@ def ingest_days(
 ) -> dict[str, int]:
     """Landing → bronze for every file that landed before ``until`` and is not ingested yet.
 
-    A feed's ledger names the files of every finished ingestion, so a file that
-    lands late, even on a day already ingested, is taken by the next run. One
+    A feed's ledger names the files of every finished ingestion with the times their
+    rows landed, so rows that land late, even on a day already ingested or under the
+    name of an ingested file, are taken by the next run. One
     ingestion is one bronze batch with the next number; a retry of an interrupted
     one gets the same number and replaces its partitions. Rule counts are taken from
     the written batch, reading only the columns the rules use. Returns the batch id
@@ -88,10 +89,11 @@ def ingest_days(
         if until is not None:
             rows = rows.filter(F.col("landed_at") < utc_literal(until))
         ledger = FileLedger(ws, ingest_flow(feed))
-        files = ledger.take(rows.select("source_file"))
+        files = ledger.take(rows.select("source_file", "landed_at"))
         if files.isEmpty():
             continue
-        new = rows.join(files.withColumnRenamed("source_file", "_file"), F.col("source_file").eqNullSafe(F.col("_file")), "left_semi")
+        taken = files.withColumnsRenamed({"source_file": "_file", "landed_at": "_landed"})
+        new = rows.join(taken, F.col("source_file").eqNullSafe(F.col("_file")) & F.col("landed_at").eqNullSafe(F.col("_landed")), "left_semi")
         batch = new.withColumn(BATCH, F.lit(ledger.run).cast("bigint")).withColumn("_ingested_at", F.current_timestamp())
         flagged = flag(batch, feed.rules).select(*ws.bronze(feed).columns)
         ws.write_batch(flagged, ws.bronze_path(feed), [BATCH, FLAG])

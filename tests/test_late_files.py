@@ -37,6 +37,16 @@ def test_ingestion_takes_late_files_of_a_finished_day(spark, landing):
     assert bag(ws.bronze(ORDERS).select("source_file", "ts_ms", "op").collect()) == bag(rows.select("source_file", "ts_ms", "op").collect())
 
 
+def test_ingestion_takes_rows_that_land_later_under_one_file_name(spark, landing, tmp_path):
+    rows = landing[2].withColumn("source_file", F.lit("orders.json"))
+    rows = rows.withColumn("landed_at", F.when(F.crc32(F.col("ts_ms").cast("string")) % 2 == 0, utc_literal(dt.datetime(2026, 7, 1, 12))).otherwise(utc_literal(dt.datetime(2026, 7, 2, 12))))
+    rows.write.parquet(f"{tmp_path}/again/order_changes.parquet")
+    ws, landed = Workspace(spark, label="test-one-name"), Landed(spark, f"{tmp_path}/again")
+    days = [dt.datetime(2026, 7, 2), dt.datetime(2026, 7, 3), dt.datetime(2026, 7, 4)]
+    assert [runs.ingest_days(ws, landed, until, [ORDERS]) for until in days] == [{"bronze_orders": 0}, {"bronze_orders": 1}, {}]
+    assert bag(ws.bronze(ORDERS).select("landed_at", "ts_ms", "op").collect()) == bag(rows.select("landed_at", "ts_ms", "op").collect())
+
+
 def test_merge_takes_late_files_of_a_finished_window(spark, landing):
     folder, land_rest, _ = landing
     orders = incremental_queries.cdc_feeds()[:1]
