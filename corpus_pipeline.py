@@ -33,9 +33,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates, once.
+
+    Rows that repeat a document's id and text are dropped, and so are rows without an
+    id whose text another row has.
+    """
     others = Scratch(spark, "near-duplicates-dropped").keep(overlap.near_duplicates(docs).where("component_id != doc_id").select("doc_id").distinct())
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    coded = docs.withColumn("__text", F.md5("text"))
+    named, nameless = coded.where("doc_id is not null"), coded.where("doc_id is null").dropDuplicates(["__text"])
+    nameless = nameless.join(named.select("__text").distinct(), "__text", "left_anti")
+    kept = named.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "__text"])
+    return kept.select(docs.columns).unionByName(nameless.select(docs.columns))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
