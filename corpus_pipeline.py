@@ -53,8 +53,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents' tokens into sequences of at most 2048."""
-    return packing.pack(docs)
+    """Pack the documents' tokens into sequences of at most 2048, with the token ids."""
+    return packing.pack(docs, with_ids=True)
 
 
 STAGES = [

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 import corpus_pipeline
 
 
@@ -12,3 +14,9 @@ def test_exact_copies_are_kept_once(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
     assert sorted(got, key=str) == sorted([(1, text), (None, other), (3, ""), (4, ""), (5, None)], key=str)
+
+
+def test_sequences_carry_their_token_ids(spark):
+    docs = spark.createDataFrame([(1, "some words to pack"), (2, "long " * 5000)], "doc_id long, text string")
+    got = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    assert len(got) == 4 and all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in got)
