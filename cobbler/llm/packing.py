@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from functools import cache
 
@@ -25,16 +26,30 @@ from cobbler.llm.scratch import Scratch
 #: The split pattern that belongs to the byte-level vocabularies.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_ID = 0
+#: A run of white space (as the split pattern sees it) that is too long to backtrack over.
+LONG = 1 << 16
+LONG_SPACE = re.compile(rf"[^\S\x1c-\x1f]{{{LONG},}}")
 
 _PIECE = StructType().add("piece", IntegerType()).add("start", LongType()).add("length", LongType()).add("ids_crc32", LongType())
 
 
 @cache
-def _encoding(ranks: bytes):
+def _encoder(ranks: bytes):
+    """A function from a text to its token ids; texts that look like special tokens are ordinary."""
     import tiktoken
 
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+    split, space = (tiktoken.Encoding("bytes", pat_str=p, mergeable_ranks=table, special_tokens={}).encode_ordinary for p in (SPLIT, r"\s+"))
+
+    def encode(text: str) -> list[int]:
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(text) if len(text) >= LONG else ():
+            end = run.end() - (run.end() < len(text))  # the pattern leaves the last blank to the next word
+            ids += split(text[at : run.start()]) + space(text[run.start() : end])
+            at = end
+        return ids + split(text[at:])
+
+    return encode
 
 
 def cut(ids: np.ndarray, capacity: int) -> list[tuple[int, int]]:
@@ -52,7 +67,7 @@ def tokenised(docs: DataFrame, ranks_path: str, capacity: int, with_ids: bool =
 
     @F.arrow_udf(ArrayType(kind))
     def pieces(texts: pa.Array) -> pa.Array:
-        encode = _encoding(ranks.value).encode_ordinary
+        encode = _encoder(ranks.value)
         rows = []
         for text in texts:
             ids = np.array([*encode(text.as_py() or ""), END_ID], "<u4")
