@@ -1,12 +1,14 @@
 """The operators applied to a folder of Parquet tables: ``documents``, ``pages``,
-``embeddings`` and ``labels``. Each function takes a session and the folder."""
+``embeddings`` and ``benchmark``. Each function takes a session and the folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobbler.llm import bundles, language, likelihood, lines, nearest, overlap, packing, personal, segments, vectors
+from cobbler.llm import (
+    bundles, language, likelihood, lines, nearest, neighbours, overlap, packing, personal, resampling, segments, spelling, vectors,
+)
 from cobbler.llm.scratch import Scratch
 
 
@@ -87,3 +89,21 @@ def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     ways = docs.select("doc_id", F.posexplode(segments.segment(docs, with_ids=False)).alias("rank", "way"))
     return ways.select("doc_id", (F.col("rank") + 1).alias("rank"), "way.*")
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the words of all documents by spelling, after making up an error in about every 199th."""
+    scratch = Scratch(spark, "words")
+    words = spelling.count_words(_table(spark, folder, "documents"), damage_every=199)
+    return spelling.group_variants(scratch.keep(words)).select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors found by cosine for every fiftieth vector."""
+    rows = _table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(rows, rows.where("vec_id % 50 = 0"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of the documents by their likeness to the benchmark texts."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
