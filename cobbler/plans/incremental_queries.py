@@ -17,11 +17,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cobbler.functions.timeparse import utc_literal
 from cobbler.operators import conform, history, silver_rules
-from cobbler.operators.quality import FLAG, flag, rule_metrics_by
+from cobbler.operators.quality import FLAG, flag, rule_metrics
 from cobbler.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from cobbler.sources.feeds import CATEGORIES, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Feed
-from cobbler.streaming.merge import DEFAULT_BUCKETS, KeyedMerge, KeyedTable, pending_windows, window_of
+from cobbler.streaming.merge import DEFAULT_BUCKETS, FileLedger, KeyedMerge, KeyedTable, window_of
 from cobbler.streaming.storage import BATCH, Workspace
 
 DAY = dt.timedelta(days=1)
@@ -35,7 +36,7 @@ class MergedFeed:
     to_changes: Callable[..., DataFrame]
     table: KeyedTable
     rules: tuple
-    seq: tuple[str, ...]
+    per_change: bool = False  # rules are counted over all changes instead of the table's rows
 
 
 def _valid(feed: Feed, rows: DataFrame) -> DataFrame:
@@ -49,21 +50,21 @@ def cdc_feeds(as_of: dt.datetime = DEFAULT_AS_OF) -> list[MergedFeed]:
             lambda v, keep=(): conform.change_feed(v, conform.ORDER_FIELDS, conform.ORDER_CASTS, keep),
             KeyedTable("silver_orders", "order_id",
                        lambda log: history.scd2_history(log, "order_id", conform.ORDER_FIELDS)),
-            silver_rules.ORDER_RULES, ("order_id", "ts_ms"),
+            silver_rules.ORDER_RULES,
         ),
         MergedFeed(
             CUSTOMERS,
             lambda v, keep=(): conform.change_feed(v, conform.CUSTOMER_FIELDS, conform.CUSTOMER_CASTS, keep),
             KeyedTable("silver_customers", "customer_id",
                        lambda log: history.scd2_history(log, "customer_id", conform.CUSTOMER_FIELDS)),
-            silver_rules.customer_rules(as_of), ("customer_id", "ts_ms"),
+            silver_rules.customer_rules(as_of),
         ),
         MergedFeed(
             ORDER_ITEMS,
             lambda v, keep=(): conform.change_feed(v, conform.ORDER_ITEM_FIELDS, conform.NO_CASTS, keep),
             KeyedTable("silver_order_items_all", "order_item_id",
                        lambda log: history.scd1_latest(log, "order_item_id", conform.ORDER_ITEM_FIELDS)),
-            silver_rules.ORDER_ITEM_RULES, ("order_item_id", "ts_ms"),
+            silver_rules.ORDER_ITEM_RULES,
         ),
     ]
 
@@ -77,57 +78,39 @@ def snapshot_feeds() -> list[MergedFeed]:
             ),
             KeyedTable("silver_products", "product_id",
                        lambda log: history.snapshot_upsert(log, "product_id", conform.PRODUCT_FIELDS)),
-            silver_rules.PRODUCT_RULES, (),
+            silver_rules.PRODUCT_RULES, True,
         ),
         MergedFeed(
             CATEGORIES,
             lambda v, keep=(): v.select(*conform.CATEGORY_FIELDS, "source_file", "landed_at", *keep),
             KeyedTable("silver_categories", "category_id",
                        lambda log: history.snapshot_upsert(log, "category_id", conform.CATEGORY_FIELDS)),
-            (), (),
+            (),
         ),
     ]
 
 
 def apply_batches(
-    ws: Workspace, merged: list[MergedFeed], rows_of: Callable[[MergedFeed], DataFrame],
-    pending: list[int], buckets: int = DEFAULT_BUCKETS, run_id: str = "merge",
-) -> dict[str, KeyedMerge]:
-    """Merge the pending batches of every feed into its keyed table.
-
-    ``rows_of`` gives a feed's bronze rows (all columns, ``is_quarantined`` not
-    required) tagged with ``batch_id``; only the pending batches are read. All
-    pending batches go through one pass per table: each batch is still its own
-    change-log partition and rule count. Rule counts of all tables go to the
-    quality log in one write, per batch and table: for histories over the versions the batch's changes opened (after
-    filling), for exports over the rows entering silver.
+    ws: Workspace, m: MergedFeed, rows: DataFrame, pending: list[int], buckets: int = DEFAULT_BUCKETS, run_id: str = "merge",
+) -> KeyedMerge:
+    """Merge the pending batches of a feed into its keyed table.
+
+    ``rows`` are the feed's bronze rows (all columns, ``is_quarantined`` not required)
+    tagged with ``batch_id``; only the pending batches are read, all in one pass, and each
+    is its own partition of the change log. What the run adds to the table's rule counts
+    goes to the quality log: for exports over all rows entering silver, else over the table.
     """
-    merges = {}
-    for m in merged:
-        schema = m.to_changes(_valid(m.feed, rows_of(m.feed))).schema
-        merges[m.table.name] = KeyedMerge(ws, m.table, schema, buckets)
+    changes = m.to_changes(_valid(m.feed, rows), (BATCH,))
+    merge = KeyedMerge(ws, m.table, changes.drop(BATCH).schema, buckets)
     if not pending:
-        return merges
-    logged, held = [], []
-    try:
-        for m in merged:
-            rows = rows_of(m.feed).filter(F.col(BATCH).isin(pending))
-            changes = m.to_changes(_valid(m.feed, rows), (BATCH,)).persist()
-            held.append(changes)
-            rebuilt = merges[m.table.name].apply(changes)
-            if rebuilt is None or not m.rules:
-                continue
-            if m.seq:
-                counted = rebuilt.join(changes.select(*m.seq, BATCH).distinct(), list(m.seq), "inner")
-            else:
-                counted = changes
-            logged.append((rule_metrics_by(counted, m.rules, BATCH, m.table.name), m.table.name))
-        if logged:
-            ws.log_rules_of(logged, None, run_id)
-    finally:
-        for changes in held:
-            changes.unpersist()
-    return merges
+        merge.create()
+        return merge
+    merge.apply(changes.filter(F.col(BATCH).isin(pending)), pending)
+    merge.create()
+    if m.rules:
+        counted = merge.changes() if m.per_change else merge.current()
+        ws.log_rule_totals(rule_metrics(counted, m.rules, m.table.name), m.table.name, max(pending), run_id)
+    return merge
 
 
 def maintain(
@@ -135,18 +118,24 @@ def maintain(
     window: dt.timedelta = DAY, buckets: int = DEFAULT_BUCKETS, until: dt.datetime | None = None,
     reprocess: tuple[int, ...] = (),
 ) -> dict[str, KeyedMerge]:
-    """Apply every arrival window with unfinished files (and any in ``reprocess``) to the
-    keyed tables, then commit the files."""
+    """Apply every arrival window that holds new rows (and any in ``reprocess``) to the keyed tables.
+
+    A window is a batch, and one with late rows is applied again as a whole, which replaces
+    its changes. Each table has a ledger of its own, committed after its merge. ``until``
+    leaves out rows that landed at or after it.
+    """
     wh = Warehouse(spark, root)
-    sources = [wh.landed_rows(m.feed) for m in merged]
-    ledger, pending = pending_windows(ws, flow, sources, window, until)
-    pending = sorted(set(pending) | set(reprocess))
-    merges = apply_batches(
-        ws, merged, lambda feed: wh.landed_rows(feed).withColumn(BATCH, window_of(window)), pending,
-        buckets, flow,
-    )
-    if pending:
-        ledger.commit()
+    merges = {}
+    for m in merged:
+        rows = wh.landed_rows(m.feed)
+        if until is not None:
+            rows = rows.filter(F.col("landed_at") < utc_literal(until))
+        ledger = FileLedger(ws, f"{flow}_{m.table.name}")
+        windows = ledger.take(rows).select(window_of(window)).distinct().collect()  # bounded by the time span, not by the rows
+        pending = sorted({r[0] for r in windows} | set(reprocess))
+        merges[m.table.name] = apply_batches(ws, m, rows.withColumn(BATCH, window_of(window)), pending, buckets, flow)
+        if windows:
+            ledger.commit()
     return merges
 
 

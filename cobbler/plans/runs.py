@@ -3,8 +3,8 @@ transformation, and the gated daily run.
 
 All three keep their tables in one ``Workspace`` and move forward by batch ids:
 
-* ingestion reads the landed files that no earlier ingestion took and that arrived
-  by the run's cut-off, flags their rows with the bronze rules and writes them as
+* ingestion reads the landed rows that no earlier ingestion took and that arrived
+  by the run's cut-off, flags them with the bronze rules and writes them as
   one numbered bronze batch;
 * each silver table keeps its own commit log of the bronze batches it has
   absorbed, so a transformation applies exactly the bronze batches that arrived
@@ -39,7 +39,7 @@ from pyspark.sql.utils import AnalysisException
 
 from cobbler.functions.timeparse import utc_literal
 from cobbler.operators import conform, history, monitoring as mon
-from cobbler.operators.quality import FLAG, flag, rule_metrics
+from cobbler.operators.quality import FLAG, flag
 from cobbler.operators.silver_rules import LINE_TOTAL_MATCHES
 from cobbler.plans import monitor_queries
 from cobbler.plans.incremental_queries import MergedFeed, apply_batches, cdc_feeds, snapshot_feeds
@@ -47,13 +47,13 @@ from cobbler.plans.warehouse import DEFAULT_AS_OF, DEFAULT_RUN_DATE, Warehouse
 from cobbler.session import new_workspace
 from cobbler.sources.feeds import FEEDS, Feed
 from cobbler.sources.landed import Landed
-from cobbler.streaming.flows import SILVER_LOGS, append_silver_log, ingest_flow, pending_batches
-from cobbler.streaming.merge import DEFAULT_BUCKETS, BUCKET, FileLedger, KeyedTable
-from cobbler.streaming.storage import BATCH, Workspace
+from cobbler.streaming.flows import SILVER_LOGS, append_silver_log, pending_batches, write_bronze
+from cobbler.streaming.merge import DEFAULT_BUCKETS, BUCKET, FileLedger, KeyedTable, landed_in
+from cobbler.streaming.storage import BATCH, Workspace, ingest_flow
 
 DAY = dt.timedelta(days=1)
 log = logging.getLogger(__name__)
-ITEMS = "silver_order_items_current"
+ITEMS = "silver_order_items_all"
 
 GOLD = ("gold_daily_revenue", "gold_customer_360", "gold_product_performance",
         "gold_funnel_analysis", "gold_fulfillment_health")
@@ -72,15 +72,12 @@ def ingest_days(
     ws: Workspace, landed: Landed, until: dt.datetime | None = None, feeds: Sequence[Feed] = FEEDS,
     run_id: str | None = None,
 ) -> dict[str, int]:
-    """Landing → bronze for every file that landed before ``until`` and is not ingested yet.
-
-    A feed's ledger names the files of every finished ingestion with the times their
-    rows landed, so rows that land late, even on a day already ingested or under the
-    name of an ingested file, are taken by the next run. One
-    ingestion is one bronze batch with the next number; a retry of an interrupted
-    one gets the same number and replaces its partitions. Rule counts are taken from
-    the written batch, reading only the columns the rules use. Returns the batch id
-    per feed (none when nothing new has landed).
+    """Landing → bronze for every row that landed before ``until`` and is not ingested yet.
+
+    ``FileLedger`` tells which rows are new, from their file names and landing times alone.
+    One ingestion is one bronze batch with a number of its own, which readers see once it is
+    committed, so one that stops half-way leaves nothing behind. Returns the batch id per
+    feed (none when nothing new has landed).
     """
     run_id = run_id or uuid.uuid4().hex
     out = {}
@@ -89,18 +86,11 @@ def ingest_days(
         if until is not None:
             rows = rows.filter(F.col("landed_at") < utc_literal(until))
         ledger = FileLedger(ws, ingest_flow(feed))
-        files = ledger.take(rows.select("source_file", "landed_at"))
-        if files.isEmpty():
-            continue
-        taken = files.withColumnsRenamed({"source_file": "_file", "landed_at": "_landed"})
-        new = rows.join(taken, F.col("source_file").eqNullSafe(F.col("_file")) & F.col("landed_at").eqNullSafe(F.col("_landed")), "left_semi")
-        batch = new.withColumn(BATCH, F.lit(ledger.run).cast("bigint")).withColumn("_ingested_at", F.current_timestamp())
-        flagged = flag(batch, feed.rules).select(*ws.bronze(feed).columns)
-        ws.write_batch(flagged, ws.bronze_path(feed), [BATCH, FLAG])
-        stored = ws.bronze(feed).filter(F.col(BATCH) == ledger.run)
-        ws.log_rules(rule_metrics(stored, feed.rules, feed.bronze), feed.bronze, ledger.run, run_id)
-        ledger.commit()
-        out[feed.bronze] = ledger.run
+        new = landed_in(rows, ledger.take(rows))
+        if new is not None:
+            write_bronze(ws, feed, new, ledger.run, run_id)
+            ledger.commit()
+            out[feed.bronze] = ledger.run
     return out
 
 
@@ -115,7 +105,7 @@ def keyed_feeds(as_of: dt.datetime = DEFAULT_AS_OF) -> list[MergedFeed]:
         KeyedTable(ITEMS, "order_item_id",
                    lambda log: flag(history.scd1_latest(log, "order_item_id", conform.ORDER_ITEM_FIELDS),
                                     (LINE_TOTAL_MATCHES,))),
-        items.rules, items.seq,
+        items.rules,
     )
     return [orders, customers, flagged_items, *snapshot_feeds()]
 
@@ -126,7 +116,7 @@ def merge_keyed(ws: Workspace, as_of: dt.datetime = DEFAULT_AS_OF, buckets: int
     run_id = run_id or uuid.uuid4().hex
     for m in keyed_feeds(as_of):
         done, pending = pending_batches(ws, m.feed, m.table.name)
-        apply_batches(ws, [m], ws.bronze, pending, buckets, run_id)
+        apply_batches(ws, m, ws.bronze(m.feed), pending, buckets, run_id)
         for b in pending:
             done.commit(b)
 

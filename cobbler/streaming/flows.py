@@ -21,8 +21,7 @@ from pyspark.sql.utils import AnalysisException
 from cobbler.operators import conform, monitoring, silver_rules
 from cobbler.operators.quality import FLAG, flag, rule_metrics, rule_metrics_by
 from cobbler.sources.feeds import CLICKSTREAM, CLICKSTREAM_ROW, INVENTORY, INVENTORY_ROW, Feed
-from cobbler.streaming.merge import CommitLog
-from cobbler.streaming.storage import BATCH, Workspace
+from cobbler.streaming.storage import BATCH, CORRUPT, CommitLog, Workspace, ingest_flow
 
 # Append-only silver logs: feed, conformed columns, typed casts, silver rules.
 SILVER_LOGS: dict[str, tuple[Feed, list[str], dict[str, str], tuple]] = {
@@ -32,20 +31,11 @@ SILVER_LOGS: dict[str, tuple[Feed, list[str], dict[str, str], tuple]] = {
 }
 
 
-def commits(ws: Workspace, flow: str) -> CommitLog:
-    """The finished batches of a flow."""
-    return CommitLog(ws.spark, ws.checkpoint(flow) + "/commits")
-
-
-def ingest_flow(feed: Feed) -> str:
-    return f"ingest_{feed.bronze}"
-
-
 def pending_batches(ws: Workspace, feed: Feed, flow: str) -> tuple[CommitLog, list[int]]:
     """Bronze batches of ``feed`` whose ingestion finished and that ``flow`` has not absorbed yet."""
-    done = commits(ws, flow)
+    done = ws.commits(flow)
     absorbed = set(done.ids())
-    return done, [b for b in commits(ws, ingest_flow(feed)).ids() if b not in absorbed]
+    return done, [b for b in ws.commits(ingest_flow(feed)).ids() if b not in absorbed]
 
 
 def _run_available(stream_writer) -> None:
@@ -56,6 +46,16 @@ def _run_available(stream_writer) -> None:
         raise query.exception()
 
 
+def write_bronze(ws: Workspace, feed: Feed, rows: DataFrame, batch_id: int, run_id: str) -> None:
+    """Stamp, flag and store landed rows as a bronze batch, and log its rule counts from the stored rows."""
+    if CORRUPT not in rows.columns:
+        rows = rows.withColumn(CORRUPT, F.lit(None).cast("string"))
+    stamped = rows.withColumn("_ingested_at", F.current_timestamp()).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+    ws.write_batch(flag(stamped, feed.rules).select(*ws.bronze_written(feed).columns), ws.bronze_path(feed), [BATCH, FLAG])
+    stored = ws.bronze_written(feed).filter(F.col(BATCH) == batch_id)
+    ws.log_rules(rule_metrics(stored, feed.rules, feed.bronze), feed.bronze, batch_id, run_id)
+
+
 def ingest_stream(ws: Workspace, feed: Feed, source: DataFrame, run_id: str | None = None) -> None:
     """Landing → bronze for one feed.
 
@@ -68,12 +68,8 @@ def ingest_stream(ws: Workspace, feed: Feed, source: DataFrame, run_id: str | No
     run_id = run_id or uuid.uuid4().hex
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        stamped = batch.withColumn("_ingested_at", F.current_timestamp())
-        flagged = flag(stamped, feed.rules).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-        ws.write_batch(flagged, ws.bronze_path(feed), [BATCH, FLAG])
-        stored = ws.bronze(feed).filter(F.col(BATCH) == batch_id)
-        ws.log_rules(rule_metrics(stored, feed.rules, feed.bronze), feed.bronze, batch_id, run_id)
-        commits(ws, ingest_flow(feed)).commit(batch_id)
+        write_bronze(ws, feed, batch, batch_id, run_id)
+        ws.commits(ingest_flow(feed)).commit(batch_id)
 
     writer = source.writeStream.foreachBatch(process).option(
         "checkpointLocation", ws.checkpoint(feed.bronze)
@@ -92,6 +88,8 @@ def append_silver_log(ws: Workspace, name: str, run_id: str | None = None) -> No
     feed, fields, casts, rules = SILVER_LOGS[name]
     done, pending = pending_batches(ws, feed, name)
     if not pending:
+        if not ws.exists(ws.table_path(name)):
+            ws.create_empty(ws.bronze_valid(feed).select(*conform.typed(fields, casts)), name, BATCH)
         return
     valid = ws.bronze_valid(feed).filter(F.col(BATCH).isin(pending))
     rows = valid.select(*conform.typed(fields, casts), F.col(BATCH))
@@ -121,7 +119,7 @@ def alert_stream(ws: Workspace, events: DataFrame, deliver: Callable[[DataFrame]
     again once it has returned.
     """
     alerts = monitoring.expectation_alerts(events)
-    delivered = commits(ws, "alerts_delivered")
+    delivered = ws.commits("alerts_delivered")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         out = batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
