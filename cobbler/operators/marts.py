@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cobbler.operators.history import END, START
 from cobbler.operators.joins import join_small
 
 SLA_DAYS = 5
@@ -224,3 +225,82 @@ def funnel_analysis(outcomes: DataFrame) -> DataFrame:
         F.col("total_sessions") > 0, F.col("converted_sessions").cast("double") / F.col("total_sessions")
     )
     return out.withColumn("conversion_rate", rate)
+
+
+def _by_group(orders: DataFrame, *groups: Column | str) -> DataFrame:
+    """Number of orders and sum of their values per group."""
+    return orders.groupBy(*groups).agg(F.count(F.lit(1)).alias("order_count"), F.sum("total_amount").alias("order_value"))
+
+
+def tier_when_ordering(current_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each order with the ``loyalty_tier`` of the customer version that was valid at its ``order_date``.
+
+    NULL without a date, a customer or a valid version. Orders and version starts of a
+    customer are put on one time line, and each order takes the last version before it, so
+    no order meets the customer's other versions. Only the columns used are sorted. Months of
+    a customer are separate parts of the time line, so a customer with very many orders is
+    spread over tasks; a part starts from the last version before it.
+    """
+    month = lambda at: F.date_trunc("month", at)
+    order = F.struct(F.lit(1).alias("kind"), "total_amount", "order_date")
+    moments = current_orders.select("customer_id", F.unix_millis("order_date").alias("at"), month(F.col("order_date")).alias("month"), order.alias("order"), F.lit(None).cast("struct<tier:string,until:bigint>").alias("version"))
+    known = moments.filter("customer_id is not null and at is not null")
+    version = F.struct(F.col("loyalty_tier").alias("tier"), F.col(END).alias("until"))
+    versions = customers.filter("customer_id is not null").select("customer_id", F.col(START).alias("at"), month(F.timestamp_millis(START)).alias("month"), version.alias("version"))
+    # The version that each month with orders starts with: the last one of an earlier month.
+    months = known.select("customer_id", "month").distinct()
+    last = versions.groupBy("customer_id", "month").agg(F.max(F.struct("at", "version")).alias("last"))
+    line = Window.partitionBy("customer_id").orderBy("month")
+    carried = months.select("*", F.lit(True).alias("asked")).join(last, ["customer_id", "month"], "full").withColumn(
+        "last", F.last("last", ignorenulls=True).over(line.rowsBetween(Window.unboundedPreceding, -1))
+    ).filter("asked and last is not null").select("customer_id", F.col("last.at").alias("at"), "month", F.col("last.version").alias("version"))
+    nothing = F.lit(None).cast(known.schema["order"].dataType).alias("order")
+    starts = versions.unionByName(carried).select("customer_id", "at", "month", nothing, "version")
+    # A version that starts at the moment of an order is already valid.
+    way = Window.partitionBy("customer_id", "month").orderBy("at", F.col("order").isNotNull())
+    valid = F.last("version", ignorenulls=True).over(way.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = known.unionByName(starts).withColumn("valid", valid).filter("order is not null")
+    open_then = F.col("valid.until").isNull() | (F.col("at") < F.col("valid.until"))
+    rated = placed.select("order.order_date", "order.total_amount", F.when(open_then, F.col("valid.tier")).alias("loyalty_tier"))
+    others = moments.filter("customer_id is null or at is null").select("order.order_date", "order.total_amount", F.lit(None).cast("string").alias("loyalty_tier"))
+    return rated.unionByName(others)
+
+
+def tier_revenue(current_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders and their value per month and the tier that the customer held when ordering."""
+    month = F.trunc(F.to_date("order_date"), "month").alias("order_month")
+    return _by_group(tier_when_ordering(current_orders, customers), month, "loyalty_tier")
+
+
+def order_status_times(orders: DataFrame) -> DataFrame:
+    """How long orders stay in each status, per next status, from their history.
+
+    Neighbouring versions with one status are one stay, which lasts until the next stay
+    begins; an order's last stay is open and has no length. NULL is a status of its own.
+    """
+    way = Window.partitionBy("order_id").orderBy(START)
+    before = F.lag(F.struct("order_status")).over(way)
+    starts = orders.select("order_id", "order_status", START, before.alias("before")).filter(
+        F.col("before").isNull() | ~F.col("order_status").eqNullSafe(F.col("before.order_status"))
+    )
+    stays = starts.select(
+        F.col("order_status").alias("status"), F.lead("order_status").over(way).alias("next_status"),
+        ((F.lead(START).over(way) - F.col(START)) / 3_600_000).alias("hours"),
+    )
+    return stays.groupBy("status", "next_status").agg(
+        F.count(F.lit(1)).alias("stay_count"), F.avg("hours").alias("mean_hours"), F.max("hours").alias("max_hours")
+    )
+
+
+def referrer_revenue(events: DataFrame, current_orders: DataFrame) -> DataFrame:
+    """Orders and their value per referrer of the earliest purchase event of each order.
+
+    The earliest event is an aggregate per order, so repeated events change nothing and a
+    hot order is combined before the shuffle. Events without a time come last; ties go to the
+    smallest event id, then to the smallest referrer, NULL first.
+    """
+    purchases = events.filter((F.col("event_type") == "purchase") & F.col("order_id").isNotNull())
+    late = lambda c: F.col(c).isNull().alias(f"no_{c}")
+    first = F.min(F.struct(late("event_timestamp"), "event_timestamp", late("event_id"), "event_id", "referrer"))
+    credited = purchases.groupBy("order_id").agg(first.alias("first")).select("order_id", F.col("first.referrer").alias("referrer"))
+    return _by_group(credited.join(current_orders.select("order_id", "total_amount"), "order_id"), "referrer")

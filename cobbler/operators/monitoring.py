@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
@@ -196,21 +196,33 @@ def gate_failures(freshness: DataFrame, quarantine: DataFrame) -> DataFrame:
     return f.unionByName(q)
 
 
+def gate_report(failures: DataFrame, run_date: dt.date, feeds: Sequence[str], max_rate: float = GATE_MAX_QUARANTINE_RATE) -> DataFrame:
+    """The gate's failures in report order, numbered and each with its message.
+
+    Freshness comes before quarantine rates, and within each the feeds in the order of
+    ``feeds``. There are at most two failures per feed.
+    """
+    percent = F.bround(F.col("quarantined_rows").cast("decimal(20,0)") * 100 / F.col("total_rows"), 0).cast("bigint")
+    missing = F.format_string(f"%s has zero rows for run_date={run_date} — ingestion may have failed silently.", "feed")
+    rate = F.format_string(
+        f"%s_quarantined quarantine rate for run_date={run_date} is %d%%%% (threshold {max_rate:.0%}%%) — %d of %d rows.".replace("%%%%", "%%"),
+        "feed", percent, "quarantined_rows", "total_rows")
+    order = Window.orderBy("check", F.array_position(F.array(*map(F.lit, feeds)), F.col("feed")))
+    return failures.select(
+        F.row_number().over(order).alias("position"), "check", "feed", "quarantined_rows", "total_rows",
+        F.when(F.col("check") == "freshness", missing).otherwise(rate).alias("message"),
+    )
+
+
 class GateFailed(RuntimeError):
     """Raised once, after every check ran, when the ingestion gate fails."""
 
 
-def enforce_gate(failures: DataFrame) -> None:
-    """Raise ``GateFailed`` listing every failure; the failure list is at most two rows per feed."""
-    rows = failures.collect()
-    if rows:
-        lines = [
-            f"{r['check']} failed for {r['feed']} ({r['quarantined_rows']} of {r['total_rows']} quarantined)"
-            if r["check"] == "quarantine_rate"
-            else f"{r['check']} failed for {r['feed']} (no rows on the run date)"
-            for r in rows
-        ]
-        raise GateFailed("quality gate failed:\n" + "\n".join(lines))
+def enforce_gate(report: DataFrame, run_date: dt.date) -> None:
+    """Raise ``GateFailed`` with every message of the gate's report; there are at most two per feed."""
+    messages = [r["message"] for r in report.orderBy("position").collect()]
+    if messages:
+        raise GateFailed("\n".join([f"DQ gate failed for run_date={run_date}:", *messages]))
 
 
 def key_check(name: str, table: DataFrame, key: str) -> DataFrame:

@@ -546,6 +546,61 @@ TRANSFORMATION_RUN = _q("\nUNION ALL ".join(
 ))
 
 
+GATE_REPORT = _q(f"""
+SELECT CAST(row_number() OVER (ORDER BY g."check", d.ord) AS INTEGER) AS position, g."check", g.feed, g.quarantined_rows, g.total_rows,
+  CASE WHEN g."check" = 'freshness'
+    THEN g.feed || ' has zero rows for run_date=2026-07-01 — ingestion may have failed silently.'
+    ELSE g.feed || '_quarantined quarantine rate for run_date=2026-07-01 is '
+      || CAST(CAST(round_even(g.quarantined_rows * 100.0 / g.total_rows, 0) AS BIGINT) AS VARCHAR) || '% (threshold 50%) — '
+      || g.quarantined_rows || ' of ' || g.total_rows || ' rows.' END AS message
+FROM ({_QUALITY_GATE_BODY}) g JOIN (VALUES {", ".join(f"('{f}', {k})" for k, (f, _) in enumerate(_FEED_TABLES))}) AS d(feed, ord) ON g.feed = d.feed
+""")
+
+# The version of the customer that was valid at the order's date; a tier is joined only where there is one.
+TIER_REVENUE = _q("""
+SELECT CAST(date_trunc('month', o.order_date) AS DATE) AS order_month, c.loyalty_tier,
+  CAST(count(*) AS BIGINT) AS order_count, sum(o.total_amount) AS order_value
+FROM current_orders o LEFT JOIN silver_customers c ON o.customer_id = c.customer_id
+  AND c.__START_AT <= epoch_ms(o.order_date) AND (c.__END_AT IS NULL OR epoch_ms(o.order_date) < c.__END_AT)
+GROUP BY 1, 2
+""")
+
+ORDER_STATUS_TIMES = _q("""
+SELECT status, next_status, CAST(count(*) AS BIGINT) AS stay_count,
+  avg((next_at - __START_AT) / 3600000.0) AS mean_hours, max((next_at - __START_AT) / 3600000.0) AS max_hours
+FROM (
+  SELECT order_status AS status, __START_AT, lead(order_status) OVER w AS next_status, lead(__START_AT) OVER w AS next_at
+  FROM (
+    SELECT *, lag(order_status) OVER v AS before, row_number() OVER v AS version FROM silver_orders
+    WINDOW v AS (PARTITION BY order_id ORDER BY __START_AT))
+  WHERE version = 1 OR order_status IS DISTINCT FROM before
+  WINDOW w AS (PARTITION BY order_id ORDER BY __START_AT))
+GROUP BY 1, 2
+""")
+
+REFERRER_REVENUE = _q("""
+SELECT e.referrer, CAST(count(*) AS BIGINT) AS order_count, sum(o.total_amount) AS order_value
+FROM current_orders o JOIN (
+  SELECT order_id, referrer, row_number() OVER (PARTITION BY order_id
+    ORDER BY event_timestamp NULLS LAST, event_id, referrer NULLS FIRST) AS place
+  FROM silver_clickstream WHERE event_type = 'purchase') e ON o.order_id = e.order_id AND e.place = 1
+GROUP BY 1
+""")
+
+_SILVER_RULES = [
+    ("silver_orders", RULES_SILVER_ORDERS), ("silver_customers", RULES_SILVER_CUSTOMERS),
+    ("silver_order_items_all", RULES_SILVER_ORDER_ITEMS), ("silver_products", RULES_SILVER_PRODUCTS),
+    ("silver_clickstream", RULES_SILVER_CLICKSTREAM), ("silver_inventory", RULES_SILVER_INVENTORY),
+]
+RUN_RULE_HISTORY = _q(
+    "SELECT *, CASE WHEN passed_records + failed_records > 0 THEN failed_records / (passed_records + failed_records) * 100 END"
+    " AS failure_rate_pct, coalesce(failed_records / nullif(passed_records + failed_records, 0) * 100 > 25, false) AS alert FROM (\n"
+    f"SELECT 'ingestion' AS stage, * FROM ({BRONZE_RULE_METRICS.removeprefix(PRELUDE)})\n"
+    + "\n".join(f"UNION ALL SELECT 'transformation', '{name}', * FROM ({sql.removeprefix(PRELUDE)})" for name, sql in _SILVER_RULES)
+    + ")"
+)
+
+
 def expected_sql() -> dict[str, str]:
     """Query name -> SQL text, for the queries whose result SQL can state exactly."""
     out = {
@@ -599,6 +654,11 @@ def expected_sql() -> dict[str, str]:
         "gate_freshness": GATE_FRESHNESS,
         "gate_quarantine_rate": GATE_QUARANTINE_RATE,
         "quality_gate": QUALITY_GATE,
+        "gate_report": GATE_REPORT,
+        "tier_revenue": TIER_REVENUE,
+        "order_status_times": ORDER_STATUS_TIMES,
+        "referrer_revenue": REFERRER_REVENUE,
+        "run_rule_history": RUN_RULE_HISTORY,
         "run_summary": RUN_SUMMARY,
         "quarantine_rates": QUARANTINE_RATES,
         "run_report": RUN_REPORT,

@@ -78,3 +78,18 @@ def session_outcomes(spark: SparkSession, root: str) -> DataFrame:
 def funnel_analysis(spark: SparkSession, root: str) -> DataFrame:
     """Sessions, conversions and conversion rate per referrer."""
     return Warehouse(spark, root).funnel_analysis()
+
+
+def tier_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Order value per month by the loyalty tier held when ordering."""
+    return Warehouse(spark, root).tier_revenue()
+
+
+def order_status_times(spark: SparkSession, root: str) -> DataFrame:
+    """Time that orders spend in each status and the status that follows."""
+    return Warehouse(spark, root).order_status_times()
+
+
+def referrer_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and order value by the referrer of each order's first purchase event."""
+    return Warehouse(spark, root).referrer_revenue()

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import PySparkException
 
 from cobbler.operators import monitoring as mon
 from cobbler.operators.quality import FLAG
@@ -20,6 +22,10 @@ from cobbler.plans.warehouse import DEFAULT_RUN_DATE, Warehouse
 from cobbler.sources.feeds import FEEDS
 
 
+#: What reading a missing table or a broken file raises, when it is planned or when it runs.
+UNREADABLE = (PySparkException, Py4JJavaError)
+
+
 def _events(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse(spark, root).landed.table("flow_events")
 
@@ -111,44 +117,53 @@ def quality_gate(
 ) -> DataFrame:
     """Every failed gate check of the run date; no rows means the gate passes.
 
-    ``cobbler.operators.monitoring.enforce_gate`` turns a non-empty result into one
-    job failure listing all of them.
+    ``gate_report`` words them, and ``cobbler.operators.monitoring.enforce_gate`` fails a
+    job with all of the messages.
     """
     counts = day_counts(Warehouse(spark, root), run_date)
     return mon.gate_failures(mon.gate_freshness(counts, required), mon.gate_quarantine_rate(counts))
 
 
-def _count_rows(
-    name: str, layer: str, build: Callable[[], DataFrame], run_date: dt.date | None
-) -> DataFrame | None:
-    """(layer, table_name, total_rows, run_date_rows) of one table, or None when unreadable."""
+def gate_report(
+    spark: SparkSession, root: str, run_date: dt.date = DEFAULT_RUN_DATE, required: Sequence[str] = ALL_FEEDS,
+) -> DataFrame:
+    """The failed gate checks of the run date as the messages that a stopped run prints."""
+    return mon.gate_report(quality_gate(spark, root, run_date, required), run_date, ALL_FEEDS)
+
+
+def readable_rows(spark: SparkSession, parts: Sequence[tuple[Callable[[], DataFrame], tuple]], schema: str) -> DataFrame:
+    """The rows of all parts, with a part's stand-in row where its table can't be read.
+
+    A part is one row of figures about a table. All are read in one job; only if that
+    fails, as with a missing table or a broken file, each is tried on its own.
+    """
     try:
-        df = build()
-    except PySparkException:
-        return None
-    if run_date is not None:
-        today = mon.lands_on(run_date)
-        aggs = [F.count(F.lit(1)).alias("total_rows"), F.count_if(today).alias("run_date_rows")]
-    else:
-        aggs = [F.count(F.lit(1)).alias("total_rows"), F.lit(None).cast("bigint").alias("run_date_rows")]
-    return df.agg(*aggs).select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "*")
+        rows = mon.union_all([build() for build, _ in parts]).collect()
+    except UNREADABLE:
+        rows = []
+        for build, stand_in in parts:
+            try:
+                rows += build().collect()
+            except UNREADABLE:
+                rows.append(stand_in)
+    return spark.createDataFrame(rows, schema)
 
 
 def summary_rows(
     spark: SparkSession, tables: dict[str, Callable[[], DataFrame]], run_date: dt.date
 ) -> DataFrame:
     """Row counts of the 19 published tables; unreadable ones give -1 in both counts."""
+
+    def counted(name: str, layer: str, build: Callable[[], DataFrame]) -> DataFrame:
+        today = F.count_if(mon.lands_on(run_date)) if layer == "bronze" else F.lit(None).cast("bigint")
+        counts = build().agg(F.count(F.lit(1)).alias("total_rows"), today.alias("run_date_rows"))
+        return counts.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "*")
+
     parts = []
     for name, build in tables.items():
         layer = name.split("_", 1)[0]
-        part = _count_rows(name, layer, build, run_date if layer == "bronze" else None)
-        if part is None:
-            part = spark.range(1).select(
-                F.lit(layer).alias("layer"), F.lit(name).alias("table_name"),
-                F.lit(-1).cast("bigint").alias("total_rows"), F.lit(-1).cast("bigint").alias("run_date_rows"),
-            )
-        parts.append(part)
-    return mon.union_all(parts)
+        parts.append((partial(counted, name, layer, build), (layer, name, -1, -1)))
+    return readable_rows(spark, parts, "layer string, table_name string, total_rows bigint, run_date_rows bigint")
 
 
 def run_summary(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -161,36 +176,15 @@ def rate_rows(
     spark: SparkSession, pairs: Sequence[tuple[str, str, Callable[[], DataFrame]]], run_date: dt.date
 ) -> DataFrame:
     """Quarantined, total and rate for each flagged table; unreadable ones give NULLs."""
-    parts = []
-    for name, scope, build in pairs:
-        try:
-            df = build()
-        except PySparkException:
-            df = None
-        if df is None:
-            parts.append(
-                spark.range(1).select(
-                    F.lit(name).alias("table_name"), F.lit(scope).alias("scope"),
-                    F.lit(None).cast("bigint").alias("quarantined_rows"),
-                    F.lit(None).cast("bigint").alias("total_rows"), F.lit(None).cast("double").alias("rate"),
-                )
-            )
-            continue
-        if scope == "run_date":
-            df = df.filter(mon.lands_on(run_date))
-        counted = df.agg(
-            F.count_if(F.col(FLAG)).alias("quarantined_rows"), F.count(F.lit(1)).alias("total_rows")
-        )
-        rate = F.when(
-            F.col("total_rows") > 0, F.col("quarantined_rows").cast("double") / F.col("total_rows")
-        ).otherwise(F.lit(0.0))
-        parts.append(
-            counted.select(
-                F.lit(name).alias("table_name"), F.lit(scope).alias("scope"), "quarantined_rows",
-                "total_rows", rate.alias("rate"),
-            )
-        )
-    return mon.union_all(parts)
+
+    def rated(name: str, scope: str, build: Callable[[], DataFrame]) -> DataFrame:
+        rows = build().filter(mon.lands_on(run_date)) if scope == "run_date" else build()
+        counts = rows.agg(F.count_if(F.col(FLAG)).alias("quarantined_rows"), F.count(F.lit(1)).alias("total_rows"))
+        rate = F.when(F.col("total_rows") > 0, F.col("quarantined_rows").cast("double") / F.col("total_rows")).otherwise(F.lit(0.0))
+        return counts.select(F.lit(name).alias("table_name"), F.lit(scope).alias("scope"), "*", rate.alias("rate"))
+
+    parts = [(partial(rated, name, scope, build), (name, scope, None, None, None)) for name, scope, build in pairs]
+    return readable_rows(spark, parts, "table_name string, scope string, quarantined_rows bigint, total_rows bigint, rate double")
 
 
 def quarantine_pairs(wh: Warehouse) -> list[tuple[str, str, Callable[[], DataFrame]]]:

@@ -31,11 +31,10 @@ import datetime as dt
 import logging
 import uuid
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from cobbler.functions.timeparse import utc_literal
 from cobbler.operators import conform, history, monitoring as mon
@@ -255,16 +254,14 @@ def transform(ws: Workspace, as_of: dt.datetime = DEFAULT_AS_OF, buckets: int =
 
 
 def published_counts(ws: Workspace, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """(table_name, row_count) of every table a transformation publishes; -1 when missing."""
+    """(table_name, row_count) of every table a transformation publishes; -1 when unreadable."""
     wh = StoredWarehouse(ws, as_of)
-    parts = []
-    for name in PUBLISHED:
-        try:
-            part = wh.published(name).agg(F.count(F.lit(1)).alias("row_count"))
-        except AnalysisException:
-            part = ws.spark.range(1).select(F.lit(-1).cast("bigint").alias("row_count"))
-        parts.append(part.select(F.lit(name).alias("table_name"), "row_count"))
-    return mon.union_all(parts)
+
+    def counted(name: str) -> DataFrame:
+        return wh.published(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+
+    parts = [(partial(counted, name), (name, -1)) for name in PUBLISHED]
+    return monitor_queries.readable_rows(ws.spark, parts, "table_name string, row_count bigint")
 
 
 def report(ws: Workspace, run_date: dt.date = DEFAULT_RUN_DATE, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -276,9 +273,10 @@ def report(ws: Workspace, run_date: dt.date = DEFAULT_RUN_DATE, as_of: dt.dateti
 
 
 def gate(ws: Workspace, run_date: dt.date, required: Sequence[str] = monitor_queries.ALL_FEEDS) -> DataFrame:
-    """Failed gate checks of the run date over the stored bronze tables (none: the gate passes)."""
+    """Report of the failed gate checks of the run date over the stored bronze tables (none: the gate passes)."""
     counts = mon.union_all([mon.bronze_day_counts(f.bronze, ws.bronze(f).filter(mon.lands_on(run_date)), run_date) for f in FEEDS])
-    return mon.gate_failures(mon.gate_freshness(counts, required), mon.gate_quarantine_rate(counts))
+    failures = mon.gate_failures(mon.gate_freshness(counts, required), mon.gate_quarantine_rate(counts))
+    return mon.gate_report(failures, run_date, monitor_queries.ALL_FEEDS)
 
 
 # ---- generations ------------------------------------------------------------------
@@ -373,7 +371,7 @@ def run_day(
         return True
 
     stage("ingest", lambda: ingest_days(ws, Landed(spark, root), end_of(run_date), run_id=run_id) is not None)
-    stage("gate", lambda: mon.enforce_gate(gate(ws, run_date, required)) is None)
+    stage("gate", lambda: mon.enforce_gate(gate(ws, run_date, required), run_date) is None)
     stage("transform", lambda: transform(ws, as_of, buckets, run_id) is None)
     stage("report", write_report)
     if full_refresh and status["report"] == "succeeded":

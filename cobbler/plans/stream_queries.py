@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cobbler.operators.monitoring import union_all
 from cobbler.operators.quality import FLAG
+from cobbler.plans import runs
 from cobbler.sources.feeds import CLICKSTREAM, FEEDS, INVENTORY, Feed
 from cobbler.sources.landed import Landed
 from cobbler.streaming import flows
@@ -69,9 +70,9 @@ def expectation_alert_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_event_log(spark: SparkSession, root: str) -> DataFrame:
-    """Run ingestion and the silver appends, then read the rule counts they logged."""
+    """Run ingestion, the keyed merges and the silver appends, then read the rule counts they logged."""
     ws = Workspace(spark, label="quality-log")
     ingest_feeds(ws, Landed(spark, root))
-    for name in flows.SILVER_LOGS:
-        flows.append_silver_log(ws, name)
+    runs.merge_keyed(ws)
+    runs.append_logs(ws)
     return ws.quality_log()

@@ -179,6 +179,15 @@ class Warehouse:
     def fulfillment_health(self) -> DataFrame:
         return marts.fulfillment_health(self.current_orders())
 
+    def tier_revenue(self) -> DataFrame:
+        return marts.tier_revenue(self.current_orders(), self.silver_customers())
+
+    def order_status_times(self) -> DataFrame:
+        return marts.order_status_times(self.silver_orders())
+
+    def referrer_revenue(self) -> DataFrame:
+        return marts.referrer_revenue(self.silver_clickstream(), self.current_orders())
+
     @cached_property
     def tables(self) -> dict[str, Callable[[], DataFrame]]:
         """Published table name -> builder, in report order."""

@@ -1,6 +1,6 @@
 """Feeds, their schemas and rules, and the readers for landed data."""
 
 from cobbler.sources.feeds import FEEDS, Feed
-from cobbler.sources.landed import Landed, landing_stream
+from cobbler.sources.landed import Landed
 
-__all__ = ["FEEDS", "Feed", "Landed", "landing_stream"]
+__all__ = ["FEEDS", "Feed", "Landed"]

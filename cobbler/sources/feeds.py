@@ -69,6 +69,12 @@ CLICKSTREAM_ROW = _schema(
 LINEAGE = _schema(("source_file", S), ("landed_at", TimestampType()))
 
 
+#: Raw text of a landed record that could not be read whole, in bronze tables.
+CORRUPT = "_corrupt_record"
+#: Number of the line that a record of a raw file came from, in bronze tables.
+LINE_NO = "_line_no"
+
+
 def envelope(row: StructType) -> StructType:
     """Change-data-capture envelope around a row image."""
     return StructType(

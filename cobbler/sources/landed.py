@@ -5,8 +5,7 @@ Landed data reaches the platform in two shapes:
 * landed tables: one Parquet table per feed that already carries ``source_file``
   and ``landed_at`` for every row (the form a landing zone keeps after files are
   collected); read with ``read_landed``;
-* raw landing folders of JSON or CSV files, read incrementally with
-  ``landing_stream``; lineage then comes from the file's metadata.
+* raw JSON and CSV files, read line by line with ``cobbler.sources.raw_files``.
 
 Both are read with the feed's fixed schema.
 """
@@ -15,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from cobbler.session import use_utc
 from cobbler.sources.feeds import Feed
@@ -62,26 +60,3 @@ class Landed:
         """All landed rows of a feed, in the feed's declared column order."""
         df = self.table(feed.landed)
         return df.select(*[F.col(f.name).cast(f.dataType) for f in feed.landed_schema.fields])
-
-
-def landing_stream(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
-    """Stream a raw landing folder of one feed with its fixed schema.
-
-    Each file is read once (the stream's checkpoint remembers it). Lineage is
-    stamped from file metadata: ``source_file`` is the file path and ``landed_at``
-    its modification time. JSON records that do not parse keep their raw text in
-    ``_corrupt_record`` and arrive with NULL fields, so they fail the bronze rules
-    instead of vanishing.
-    """
-    reader = spark.readStream.format(feed.fmt)
-    if feed.fmt == "csv":
-        reader = reader.schema(feed.schema).option("header", "true").option("enforceSchema", "false")
-    else:
-        schema = StructType(feed.schema.fields + [StructField("_corrupt_record", StringType(), True)])
-        reader = reader.schema(schema).option("columnNameOfCorruptRecord", "_corrupt_record")
-    df = reader.load(folder)
-    return df.select(
-        *[F.col(f.name) for f in feed.schema.fields],
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-    )

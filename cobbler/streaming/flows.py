@@ -20,8 +20,9 @@ from pyspark.sql.utils import AnalysisException
 
 from cobbler.operators import conform, monitoring, silver_rules
 from cobbler.operators.quality import FLAG, flag, rule_metrics, rule_metrics_by
-from cobbler.sources.feeds import CLICKSTREAM, CLICKSTREAM_ROW, INVENTORY, INVENTORY_ROW, Feed
-from cobbler.streaming.storage import BATCH, CORRUPT, CommitLog, Workspace, ingest_flow
+from cobbler.sources.feeds import CLICKSTREAM, CLICKSTREAM_ROW, CORRUPT, INVENTORY, INVENTORY_ROW, LINE_NO, Feed
+from cobbler.sources.raw_files import parse_lines
+from cobbler.streaming.storage import BATCH, CommitLog, Workspace, ingest_flow
 
 # Append-only silver logs: feed, conformed columns, typed casts, silver rules.
 SILVER_LOGS: dict[str, tuple[Feed, list[str], dict[str, str], tuple]] = {
@@ -48,8 +49,8 @@ def _run_available(stream_writer) -> None:
 
 def write_bronze(ws: Workspace, feed: Feed, rows: DataFrame, batch_id: int, run_id: str) -> None:
     """Stamp, flag and store landed rows as a bronze batch, and log its rule counts from the stored rows."""
-    if CORRUPT not in rows.columns:
-        rows = rows.withColumn(CORRUPT, F.lit(None).cast("string"))
+    if CORRUPT not in rows.columns:  # rows of landed tables have no text or line of their own
+        rows = rows.withColumns({CORRUPT: F.lit(None).cast("string"), LINE_NO: F.lit(None).cast("bigint")})
     stamped = rows.withColumn("_ingested_at", F.current_timestamp()).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
     ws.write_batch(flag(stamped, feed.rules).select(*ws.bronze_written(feed).columns), ws.bronze_path(feed), [BATCH, FLAG])
     stored = ws.bronze_written(feed).filter(F.col(BATCH) == batch_id)
@@ -59,7 +60,8 @@ def write_bronze(ws: Workspace, feed: Feed, rows: DataFrame, batch_id: int, run_
 def ingest_stream(ws: Workspace, feed: Feed, source: DataFrame, run_id: str | None = None) -> None:
     """Landing → bronze for one feed.
 
-    Each micro-batch is stamped with its processing time, flagged by the feed's
+    ``source`` has landed rows, or the lines of raw files (``raw_files.line_stream``), which
+    are parsed here. Each micro-batch is stamped with its processing time, flagged by the feed's
     structural rules and written once to the bronze table (valid and quarantined
     rows in their own partitions). The batch's rule counts go to the quality log
     under the bronze flow and batch id, taken from the written rows. Only then is the
@@ -68,7 +70,7 @@ def ingest_stream(ws: Workspace, feed: Feed, source: DataFrame, run_id: str | No
     run_id = run_id or uuid.uuid4().hex
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_bronze(ws, feed, batch, batch_id, run_id)
+        write_bronze(ws, feed, parse_lines(batch, feed) if "line" in batch.columns else batch, batch_id, run_id)
         ws.commits(ingest_flow(feed)).commit(batch_id)
 
     writer = source.writeStream.foreachBatch(process).option(

@@ -22,7 +22,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from pyspark.sql.utils import AnalysisException
 
 from cobbler.session import new_workspace
-from cobbler.sources.feeds import FEEDS, Feed
+from cobbler.sources.feeds import CORRUPT, FEEDS, LINE_NO, Feed
 
 BATCH = "batch_id"
 QUALITY_LOG_SCHEMA = StructType(
@@ -38,10 +38,6 @@ QUALITY_LOG_SCHEMA = StructType(
 )
 
 
-#: Raw text of a landed record that could not be read, in bronze tables.
-CORRUPT = "_corrupt_record"
-
-
 def ingest_flow(feed: Feed) -> str:
     """The flow that brings a feed into bronze."""
     return f"ingest_{feed.bronze}"
@@ -121,7 +117,7 @@ class Workspace:
         """All stored bronze rows of a feed, those of unfinished batches too."""
         schema = StructType(
             feed.landed_schema.fields
-            + [StructField("_ingested_at", TimestampType(), True), StructField(CORRUPT, StringType(), True)]
+            + [StructField("_ingested_at", TimestampType(), True), StructField(CORRUPT, StringType(), True), StructField(LINE_NO, LongType(), True)]
             + [StructField(BATCH, LongType(), True), StructField("is_quarantined", BooleanType(), True)]
         )
         return self.stored(self.bronze_path(feed), schema)

@@ -11,6 +11,7 @@ from cobbler.plans import (
     gold_queries,
     incremental_queries,
     monitor_queries,
+    repeated_runs,
     runs,
     silver_queries,
     stream_queries,
@@ -18,7 +19,7 @@ from cobbler.plans import (
 from cobbler.plans.expected_sql import expected_sql
 from frames import compare
 
-MODULES = (bronze_queries, silver_queries, gold_queries, monitor_queries, stream_queries, incremental_queries, runs)
+MODULES = (bronze_queries, silver_queries, gold_queries, monitor_queries, stream_queries, incremental_queries, repeated_runs, runs)
 STATEMENTS = expected_sql()
 
 

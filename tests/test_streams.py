@@ -10,7 +10,8 @@ from cobbler.operators import monitoring
 from cobbler.plans import incremental_queries, silver_queries
 from cobbler.plans.stream_queries import bronze_counts, ingest_feeds
 from cobbler.sources.feeds import CLICKSTREAM, INVENTORY
-from cobbler.sources.landed import Landed, landing_stream
+from cobbler.sources.landed import Landed
+from cobbler.sources.raw_files import line_stream
 from cobbler.streaming import flows
 from cobbler.streaming.storage import Workspace
 from frames import bag
@@ -65,7 +66,7 @@ def test_raw_files_keep_broken_records(spark, tmp_path):
     )
     ws = Workspace(spark, label="test-raw-files")
     for _ in range(2):
-        flows.ingest_stream(ws, CLICKSTREAM, landing_stream(spark, CLICKSTREAM, str(tmp_path)))
+        flows.ingest_stream(ws, CLICKSTREAM, line_stream(spark, CLICKSTREAM, str(tmp_path)))
     rows = ws.bronze(CLICKSTREAM).select("event_id", "is_quarantined").collect()
     assert bag(rows) == bag([("e1", False), (None, True)])
 
