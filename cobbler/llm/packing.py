@@ -13,15 +13,17 @@ import base64
 import os
 import re
 import zlib
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructType
 
 from cobbler.llm.scratch import Scratch
+from cobbler.llm.texts import slices
 
 #: The split pattern that belongs to the byte-level vocabularies.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,24 +32,21 @@ END_ID = 0
 LONG = 1 << 16
 LONG_SPACE = re.compile(rf"[^\S\x1c-\x1f]{{{LONG},}}")
 
-_PIECE = StructType().add("piece", IntegerType()).add("start", LongType()).add("length", LongType()).add("ids_crc32", LongType())
-
-
 @cache
 def _encoder(ranks: bytes):
     """A function from a text to its token ids; texts that look like special tokens are ordinary."""
     import tiktoken
 
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    split, space = (tiktoken.Encoding("bytes", pat_str=p, mergeable_ranks=table, special_tokens={}).encode_ordinary for p in (SPLIT, r"\s+"))
+    split, space = (tiktoken.Encoding("bytes", pat_str=p, mergeable_ranks=table, special_tokens={}).encode_to_numpy for p in (SPLIT, r"\s+"))
 
-    def encode(text: str) -> list[int]:
-        ids, at = [], 0
+    def encode(text: str) -> np.ndarray:
+        parts, at = [], 0
         for run in LONG_SPACE.finditer(text) if len(text) >= LONG else ():
             end = run.end() - (run.end() < len(text))  # the pattern leaves the last blank to the next word
-            ids += split(text[at : run.start()]) + space(text[run.start() : end])
+            parts += [split(text[at : run.start()]), space(text[run.start() : end])]
             at = end
-        return ids + split(text[at:])
+        return np.concatenate([*parts, split(text[at:]), [END_ID]]).astype("<u4")
 
     return encode
 
@@ -63,19 +62,25 @@ def tokenised(docs: DataFrame, ranks_path: str, capacity: int, with_ids: bool =
     """One row for each piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` (and ``ids``, little-endian)."""
     with open(ranks_path, "rb") as f:
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())  # the vocabulary file, of fixed size
-    kind = StructType([*_PIECE]).add("ids", BinaryType()) if with_ids else _PIECE
 
-    @F.arrow_udf(ArrayType(kind))
-    def pieces(texts: pa.Array) -> pa.Array:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(ranks.value)
-        rows = []
-        for text in texts:
-            ids = np.array([*encode(text.as_py() or ""), END_ID], "<u4")
-            parts = [(k, a, n, ids[a : a + n].tobytes()) for k, (a, n) in enumerate(cut(ids, capacity))]
-            rows.append([{"piece": k, "start": a, "length": n, "ids_crc32": zlib.crc32(part)} | ({"ids": part} if with_ids else {}) for k, a, n, part in parts])
-        return pa.array(rows, pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())] + [("ids", pa.binary())] * with_ids)))
-
-    return docs.select("doc_id", F.inline(pieces("text")))
+        for batch in batches:
+            for first, texts in slices(batch.column("text")):  # a few megabytes of text at a time
+                pieces = []
+                for row, text in enumerate(texts, start=first):
+                    ids = encode(text.as_py() or "")
+                    for k, (a, n) in enumerate(cut(ids, capacity)):
+                        part = ids[a : a + n].tobytes()
+                        pieces.append((row, k, a, n, zlib.crc32(part), part if with_ids else None))
+                rows, *columns = zip(*pieces)
+                kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())[: 4 + with_ids]
+                yield pa.record_batch([batch.column("doc_id").take(pa.array(rows)), *map(pa.array, columns, kinds)], names)
+
+    shape = StructType([docs.schema["doc_id"]]).add("piece", IntegerType()).add("start", LongType()).add("length", LongType()).add("ids_crc32", LongType())
+    shape = shape.add("ids", BinaryType()) if with_ids else shape
+    names = shape.fieldNames()
+    return docs.select("doc_id", "text").mapInArrow(run, shape)
 
 
 class Tightest:
