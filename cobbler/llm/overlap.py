@@ -11,10 +11,14 @@ avoids comparing all pairs by using how sets relate:
   sizes and positions rule out a link are skipped as a whole. Lists with the same
   members, such as those of a passage's shingles, are one list.
 * Each set is first compared with one leader, the set that shares most of its
-  lists. Answers for the followers are derived from the leader's: followers of
-  one leader are already in its group, and where the distance between two leaders
-  exceeds what the followers' own distances can make up, the followers' pairs are
-  settled without a comparison (Jaccard distance is a metric).
+  lists, and follows it if they are at least half alike. Answers for the followers
+  are derived from the leader's.
+* Followers that link with their leader are in its group. One that doesn't can only
+  link with another follower that differs from the leader in the same shingles, so
+  followers of one leader are matched by an index of these differences.
+* Leaders of different followers in a list are compared before the followers. Where
+  the distance between them exceeds what the followers' own distances can make up,
+  no pair of followers is formed (Jaccard distance is a metric).
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import ArrayType, IntegerType, LongType
 
 from cobbler.llm.graph import components
 from cobbler.llm.scratch import Scratch
@@ -41,6 +45,8 @@ FEW = 1 << 20
 SKETCH = 1024
 #: Members of an index list for each block and position band, on average.
 BLOCK = 256
+#: Similarity in percent from which a set follows its leader.
+FOLLOWS = 50
 
 
 def _key(shingles: np.ndarray) -> int:
@@ -137,6 +143,16 @@ def _shared(a: pa.Array, b: pa.Array) -> pa.Array:
     ], pa.int32())
 
 
+@F.arrow_udf(ArrayType(LongType()))
+def _differences(a: pa.Array, b: pa.Array) -> pa.Array:
+    """The shingles that only one of two sets has: first those of ``a``, then those of ``b``, each sorted."""
+    out = []
+    for x, y in zip(a, b):
+        x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+        out.append(np.concatenate([np.setdiff1d(x, y, assume_unique=True), np.setdiff1d(y, x, assume_unique=True)]).view(np.int64))
+    return pa.array(out, pa.list_(pa.int64()))
+
+
 def _differing(a: str, b: str) -> Column:
     """In how many buckets two sketches differ; null if one is over twice as long."""
     xor = lambda x, y: x.bitwiseXOR(y)
@@ -155,21 +171,29 @@ class _Comparer:
     def __init__(self, docs: DataFrame, first: DataFrame, percent: int, scratch: Scratch):
         self.docs, self.first, self.percent, self.scratch = docs, first, percent, scratch
 
-    def __call__(self, pairs: DataFrame) -> DataFrame:
-        """The distinct pairs of keys ``a`` and ``b`` with ``linked`` and ``distance`` (at least this much if not linked)."""
-        side = lambda k: self.first.select(F.col("key").alias(k), F.col("n").alias(f"n_{k}"), F.col("sketch").alias(f"sketch_{k}"), F.col("first_id").alias(f"id_{k}"))
-        differ = F.greatest(F.abs(F.col("n_a") - F.col("n_b")), F.coalesce(_differing("sketch_a", "sketch_b"), F.lit(0)))
-        pairs = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("both", F.col("n_a") + F.col("n_b")).withColumn("differ", differ)
-        pairs = self.scratch.keep(pairs.select("a", "b", "id_a", "id_b", "both", "differ"))
-        may_link = F.col("differ") * (100 + self.percent) <= F.col("both") * (100 - self.percent)
-        far = pairs.where(~may_link).select("a", "b", F.lit(False).alias("linked"), (1 - (F.col("both") - F.col("differ")) / (F.col("both") + F.col("differ"))).alias("distance"))
-        near = pairs.where(may_link)
-        ids = self.scratch.keep(near.select(F.explode(F.array("id_a", "id_b")).alias("doc_id")).distinct())
+    def shingles(self, pairs: DataFrame) -> DataFrame:
+        """``pairs`` of ``a`` and ``b`` with the shingles of both; ``id_a`` and ``id_b`` name a document of each."""
+        ids = self.scratch.keep(pairs.select(F.explode(F.array("id_a", "id_b")).alias("doc_id")).distinct())
         if ids.count() <= FEW:
             ids = F.broadcast(ids)
         sets = self.scratch.keep(self.docs.join(ids, "doc_id", "left_semi").select("text").mapInArrow(_sets, "key long, shingles binary"))
         side = lambda k: sets.select(F.col("key").alias(k), F.col("shingles").alias(f"shingles_{k}"))
-        near = near.select("a", "b", "both").join(side("a"), "a").join(side("b"), "b").withColumn("shared", _shared("shingles_a", "shingles_b"))
+        return pairs.join(side("a"), "a").join(side("b"), "b")
+
+    def __call__(self, pairs: DataFrame, exact: int | None = None) -> DataFrame:
+        """The distinct pairs of keys ``a`` and ``b`` with ``linked`` and ``distance``.
+
+        The distance is exact for pairs that are at least ``exact`` percent alike (the
+        linked ones by default), and a lower bound for others.
+        """
+        exact = self.percent if exact is None else exact
+        side = lambda k: self.first.select(F.col("key").alias(k), F.col("n").alias(f"n_{k}"), F.col("sketch").alias(f"sketch_{k}"), F.col("first_id").alias(f"id_{k}"))
+        differ = F.greatest(F.abs(F.col("n_a") - F.col("n_b")), F.coalesce(_differing("sketch_a", "sketch_b"), F.lit(0)))
+        pairs = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("both", F.col("n_a") + F.col("n_b")).withColumn("differ", differ)
+        pairs = self.scratch.keep(pairs.select("a", "b", "id_a", "id_b", "both", "differ"))
+        near_enough = F.col("differ") * (100 + exact) <= F.col("both") * (100 - exact)
+        far = pairs.where(~near_enough).select("a", "b", F.lit(False).alias("linked"), (1 - (F.col("both") - F.col("differ")) / (F.col("both") + F.col("differ"))).alias("distance"))
+        near = self.shingles(pairs.where(near_enough)).withColumn("shared", _shared("shingles_a", "shingles_b"))
         union = F.col("both") - F.col("shared")
         near = near.select("a", "b", (F.col("shared") * 100 >= union * self.percent).alias("linked"), (1 - F.col("shared") / union).alias("distance"))
         return self.scratch.keep(near.unionByName(far))
@@ -191,11 +215,37 @@ def _index(described: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.keep(lists.where("first != last").select("shingle", "key", "n", "pos", F.col("first.key").alias("pivot")))
 
 
-def _leaders(index: DataFrame, percent: int) -> DataFrame:
-    """For each set the pivot that shares most of its lists, if it shares a good part."""
-    ties = index.where("key != pivot").groupBy("key", "n", "pivot").agg(F.count("*").alias("lists"))
-    best = ties.groupBy("key", "n").agg(F.max(F.struct("lists", "pivot")).alias("best"))
-    return best.where(F.col("best.lists") * 400 >= F.col("n") * (100 - percent)).select(F.col("key").alias("a"), F.col("best.pivot").alias("b"))
+def _leaders(index: DataFrame) -> DataFrame:
+    """For each set ``a`` the pivot ``b`` that shares most of its lists."""
+    ties = index.where("key != pivot").groupBy("key", "pivot").agg(F.count("*").alias("lists"))
+    best = ties.groupBy("key").agg(F.max(F.struct("lists", "pivot")).alias("best"))
+    return best.select(F.col("key").alias("a"), F.col("best.pivot").alias("b"))
+
+
+def _fellows(followers: DataFrame, first: DataFrame, percent: int, compare: _Comparer, scratch: Scratch) -> DataFrame:
+    """Pairs of followers of one leader, not both linked with it, that may link.
+
+    Let X and Y be what two sets have different from their leader. The sets differ in
+    the shingles that only one of X and Y has. If the first set is too far from the
+    leader to link, X and Y must share over half of Y, but for the sets' sizes. So
+    only the first part of each difference enters the index, with the shingles that
+    the leader lacks in front: chance changes are in no other set.
+    """
+    apart = followers.where("key != leader").groupBy("leader").agg(F.count("*").alias("size"), F.min("linked").alias("all_linked"))
+    apart = apart.where("size > 1 and not all_linked").select("leader")
+    side = lambda k: first.select(F.col("key").alias(k), F.col("n").alias(f"n_{k}"), F.col("first_id").alias(f"id_{k}"))
+    found = followers.where("key != leader").join(apart, "leader").selectExpr("key a", "leader b", "linked", "label")
+    found = compare.shingles(scratch.keep(found.join(side("a"), "a").join(side("b"), "b")))
+    found = found.withColumn("differences", _differences("shingles_a", "shingles_b")).withColumn("d", F.size("differences"))
+    scale, loss = 100 + percent, 100 - percent
+    shared = F.when(F.col("linked"), F.floor((F.col("d") * scale - loss * (F.col("n_a") - F.col("n_b"))) / (2 * scale)) + 1).otherwise(
+        F.greatest(F.lit(1), F.ceil((F.col("d") * scale - loss * (F.col("n_a") + F.col("n_b"))) / (2 * scale))))
+    entries = found.withColumn("part", F.slice("differences", F.lit(1), F.greatest(F.lit(0), F.col("d") - shared + 1).cast("int")))
+    entries = scratch.keep(entries.select("b", "a", "linked", "label", "d", F.col("n_a").alias("n"), F.posexplode("part").alias("pos", "shingle")))
+    return entries.where("not linked").alias("x").join(entries.alias("y"), F.expr(f"""
+        x.b = y.b and x.shingle = y.shingle and x.label != y.label and (y.linked or x.a < y.a)
+        and 2 * {scale} * least(x.d - x.pos, y.d - y.pos) >= {scale} * (x.d + y.d) - {loss} * (x.n + y.n)""")).selectExpr(
+        "least(x.a, y.a) a", "greatest(x.a, y.a) b").distinct()
 
 
 def _may_link(percent: int, a: str, b: str, most: str = "", least: str = "") -> Column:
@@ -209,8 +259,8 @@ def _may_link(percent: int, a: str, b: str, most: str = "", least: str = "") ->
     return size & (reach * (100 + percent) >= percent * (col(a, least + "n") + col(b, least + "n")))
 
 
-def _candidates(index: DataFrame, followers: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """Pairs of sets from different groups that share a list and may link.
+def _blocks(index: DataFrame, followers: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Index lists whose members follow several leaders, cut into blocks of one leader.
 
     From here on an entry's position counts only the earlier shingles that some
     other set has too, as no others can be shared. Of the lists with the same
@@ -218,27 +268,38 @@ def _candidates(index: DataFrame, followers: DataFrame, percent: int, scratch: S
     """
     members = index.drop("pivot").join(followers, "key", "left").selectExpr(
         "shingle", "key", "n", "dense_rank() over (partition by key order by pos) - 1 pos", "n - pos - 1 rest", "lag(pos) over (partition by key order by pos) <=> pos again",
-        "coalesce(label, key) label", "coalesce(leader, key) leader", "coalesce(distance, 0D) distance")
+        "coalesce(label, key) label", "coalesce(leader, key) leader", "coalesce(distance, 0D) distance", "coalesce(linked, true) linked")
     members = scratch.keep(members.where("not again").drop("again"))  # copies read by several tasks have an entry from each
     lists = members.groupBy("shingle").agg(
-        F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("size"), F.bit_xor(F.xxhash64("key")).alias("keys"), F.min(F.struct("key", "pos")).alias("first"))
-    lists = lists.where("low != high").groupBy("size", "keys", "first.key").agg(F.min(F.struct("first.pos", "shingle")).alias("list"))
+        *(f(c).alias(f"{f.__name__}_{c}") for c in ("label", "leader") for f in (F.min, F.max)),
+        F.count("*").alias("size"), F.bit_xor(F.xxhash64("key")).alias("keys"), F.min(F.struct("key", "pos")).alias("first"))
+    lists = lists.where("min_label != max_label and min_leader != max_leader").groupBy("size", "keys", "first.key").agg(F.min(F.struct("first.pos", "shingle")).alias("list"))
     mixed = scratch.keep(lists.select("list.shingle", "size"))
     blocks = members.join(mixed, "shingle").groupBy(
-        "shingle", F.floor(F.log("n") / np.log(100 / percent)).alias("band"), F.floor(64 * F.col("pos") / F.col("n")).alias("place"),
+        "shingle", "leader", F.floor(F.log("n") / np.log(100 / percent)).alias("band"), F.floor(64 * F.col("pos") / F.col("n")).alias("place"),
         F.expr(f"pmod(key, 1 + size div {BLOCK})").alias("part"),
     ).agg(
-        F.collect_list(F.struct("key", "n", "pos", "rest", "label", "leader", "distance")).alias("sets"),
+        F.collect_list(F.struct("key", "n", "pos", "rest", "label", "distance")).alias("sets"), F.min("linked").alias("linked"), F.max("distance").alias("distance"),
         *(f(c).alias(f"{f.__name__}_{c}") for c in ("n", "pos", "rest", "label") for f in (F.min, F.max)),
     )
-    blocks = scratch.keep(blocks.withColumn("block", F.struct("band", "place", "part")))
+    return scratch.keep(blocks.withColumn("block", F.struct("leader", "band", "place", "part")))
+
+
+def _between(blocks: DataFrame, percent: int, compare: _Comparer, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The compared pairs of leaders, and the pairs of their followers that these leave open."""
     pairs = blocks.alias("a").join(blocks.alias("b"), F.expr(
-        "a.shingle = b.shingle and a.block <= b.block and (a.min_label != b.max_label or a.max_label != b.min_label)") & _may_link(percent, "a", "b", "max_", "min_"))
-    x, y = F.col("x"), F.col("y")
-    pairs = pairs.select(F.explode("a.sets").alias("x"), F.col("b.sets").alias("ys")).select("x", F.explode("ys").alias("y"))
-    pairs = pairs.where((x["label"] != y["label"]) & _may_link(percent, "x", "y"))
-    pairs = pairs.select(F.when(x["key"] < y["key"], F.struct("x", "y")).otherwise(F.struct(y.alias("x"), x.alias("y"))).alias("p")).select("p.*")
-    return pairs.selectExpr("x.key a", "y.key b", "x.leader p", "y.leader q", "x.distance + y.distance slack").distinct()
+        "a.shingle = b.shingle and a.leader < b.leader and (a.min_label != b.max_label or a.max_label != b.min_label)") & _may_link(percent, "a", "b", "max_", "min_"))
+    pairs = scratch.keep(pairs.selectExpr(
+        "a.shingle", "a.leader p", "b.leader q", "a.block block_a", "b.block block_b", "a.linked and b.linked linked", "a.distance + b.distance slack"))
+    leaders = compare(pairs.selectExpr("p a", "q b").distinct())
+    limit = 1 - percent / 100 + 1e-9
+    known = leaders.selectExpr("a p", "b q", "distance apart", "linked joined")
+    left = pairs.where("slack > 0").join(known, ["p", "q"]).where(f"not (joined and linked) and apart - slack <= {limit}")
+    side = lambda k: blocks.select("shingle", F.col("block").alias(f"block_{k}"), F.col("sets").alias(f"sets_{k}"))
+    left = left.join(side("a"), ["shingle", "block_a"]).join(side("b"), ["shingle", "block_b"])
+    left = left.select("apart", F.explode("sets_a").alias("x"), "sets_b").select("apart", "x", F.explode("sets_b").alias("y"))
+    left = left.where(F.expr(f"x.label != y.label and x.distance + y.distance > 0 and apart - x.distance - y.distance <= {limit}") & _may_link(percent, "x", "y"))
+    return leaders, left.selectExpr("least(x.key, y.key) a", "greatest(x.key, y.key) b").distinct()
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -263,16 +324,15 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     index = _index(described, scratch)
     compare = _Comparer(docs.where("doc_id is not null"), first, percent, scratch)
 
-    led = compare(_leaders(index, percent)).where("linked")
-    groups = components(led, "a", "b", scratch).withColumnsRenamed({"node": "key", "component_id": "label"})
-    followers = scratch.keep(groups.join(led.selectExpr("a key", "b leader", "distance"), "key", "left"))
-    pairs = scratch.keep(_candidates(index, followers, percent, scratch))
-    between = compare(pairs.selectExpr("p a", "q b").distinct())
-    open_pairs = pairs.join(between.select(F.col("a").alias("p"), F.col("b").alias("q"), "distance", F.col("linked").alias("joined")), ["p", "q"])
-    open_pairs = open_pairs.where(~F.col("joined") & (F.col("distance") - F.col("slack") <= 1 - percent / 100 + 1e-9) & ((F.col("a") != F.col("p")) | (F.col("b") != F.col("q"))))
-    direct = compare(open_pairs.select("a", "b").distinct())
-
-    links = led.select("a", "b").unionByName(between.where("linked").select("a", "b")).unionByName(direct.where("linked").select("a", "b"))
+    follows = min(FOLLOWS, percent)
+    led = scratch.keep(compare(_leaders(index), follows).where(F.col("distance") <= 1 - follows / 100))
+    groups = components(led.where("linked"), "a", "b", scratch).withColumnsRenamed({"node": "key", "component_id": "label"})
+    followers = led.selectExpr("a key", "b leader", "distance", "linked").join(groups, "key", "full")
+    followers = scratch.keep(followers.selectExpr("key", "coalesce(leader, key) leader", "coalesce(distance, 0D) distance", "coalesce(linked, true) linked", "coalesce(label, key) label"))
+    fellows = _fellows(followers, first, percent, compare, scratch)
+    leaders, others = _between(_blocks(index, followers, percent, scratch), percent, compare, scratch)
+    links = compare(fellows.unionByName(others).distinct())
+    links = led.select("a", "b", "linked").unionByName(leaders.select("a", "b", "linked")).unionByName(links.select("a", "b", "linked")).where("linked")
     named = lambda k: first.select(F.col("key").alias(k), F.col("first_id").alias(f"{k}_id"))
     links = links.join(named("a"), "a").join(named("b"), "b").select("a_id", "b_id")
     same = known.join(first.select("key", "first_id"), "key").where("doc_id != first_id")
