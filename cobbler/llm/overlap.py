@@ -33,7 +33,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType
 
 from cobbler.llm.graph import components
 from cobbler.llm.scratch import Scratch
-from cobbler.llm.texts import mix, shingle_sets
+from cobbler.llm.texts import mix, shingle_sets, slices
 
 #: Common shingles that are ordered last, at most; half a megabyte for each task.
 COMMON = 1 << 16
@@ -66,6 +66,14 @@ def _sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(counts.astype(np.uint8) & 1).view(np.int64)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in runs of a few megabytes of text, so that little is held of what is made from them."""
+    for batch in batches:
+        for first, part in slices(batch.column("text")):
+            yield batch.slice(first, len(part))
+        pa.default_memory_pool().release_unused()
+
+
 def _common_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingles that at least four different sets of the task have, with the number of sets."""
     seen: set[int] = set()
@@ -77,7 +85,7 @@ def _common_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         many = sets >= 4
         return pa.record_batch({"shingle": shingle[many].view(np.int64), "sets": sets[many]})
 
-    for batch in batches:
+    for batch in _parts(batches):
         for shingles in shingle_sets(batch.column("text")):
             if (key := _key(shingles)) not in seen:
                 seen.add(key)
@@ -99,7 +107,7 @@ def _described(percent: int, common):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, seen = common.value, set()
-        for batch in batches:
+        for batch in _parts(batches):
             sizes, keys, rare, prefixes, sketches = [], [], [], [], []
             for shingles in shingle_sets(batch.column("text")):
                 n, key = len(shingles), _key(shingles)
@@ -128,7 +136,7 @@ def _described(percent: int, common):
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _parts(batches):
         sets = list(shingle_sets(batch.column("text")))
         yield pa.record_batch({"key": pa.array(map(_key, sets), pa.int64()), "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
 
@@ -146,11 +154,12 @@ def _shared(a: pa.Array, b: pa.Array) -> pa.Array:
 @F.arrow_udf(ArrayType(LongType()))
 def _differences(a: pa.Array, b: pa.Array) -> pa.Array:
     """The shingles that only one of two sets has: first those of ``a``, then those of ``b``, each sorted."""
-    out = []
+    out, ends = [np.zeros(0, np.uint64)], [0]
     for x, y in zip(a, b):
         x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-        out.append(np.concatenate([np.setdiff1d(x, y, assume_unique=True), np.setdiff1d(y, x, assume_unique=True)]).view(np.int64))
-    return pa.array(out, pa.list_(pa.int64()))
+        out += [np.setdiff1d(x, y, assume_unique=True), np.setdiff1d(y, x, assume_unique=True)]
+        ends.append(ends[-1] + len(out[-2]) + len(out[-1]))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate(out).view(np.int64))
 
 
 def _differing(a: str, b: str) -> Column:
