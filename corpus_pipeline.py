@@ -21,8 +21,9 @@ def _with_text(docs: DataFrame, text) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are in none of the languages learnt from the labelled ones; label the rest."""
-    found = docs.withColumn("found", language.identify(docs, language.train(docs)))
-    return found.where("found.accepted").withColumn("lang", F.coalesce("lang", "found.lang")).drop("found")
+    found = F.array(language.identify(docs, language.train(docs)))
+    accepted = F.explode(F.filter(found, lambda x: x["accepted"]))  # a filter after the column would predict every text twice
+    return docs.withColumn("__found", accepted).withColumn("lang", F.coalesce("lang", "__found.lang")).drop("__found")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
