@@ -22,10 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructType
 
-from cobbler.llm.texts import CHUNK, LOWER, utf8
+from cobbler.llm.texts import LOWER, utf8
 
 UNKNOWN = "und"
 ORDERS = (2, 3, 4)
+#: Bytes whose n-grams are held at once; each takes about fifty bytes of memory.
+RUN = 1 << 18
 #: Share of labels taken to be wrong when probabilities are calibrated.
 DOUBT = 0.01
 #: Bytes of words as they are, with A-Z in lower case; ASCII signs and digits are word ends.
@@ -60,8 +62,8 @@ def ngrams(column: pa.Array, buckets: int) -> Iterator[tuple[np.ndarray, np.ndar
     A word's n-grams include the blank before and after it; none crosses a word or a row.
     """
     raw, offsets = utf8(column)
-    for low in range(0, len(raw), CHUNK):
-        high = min(low + CHUNK, len(raw))
+    for low in range(0, len(raw), RUN):
+        high = min(low + RUN, len(raw))
         own = _LETTERS[raw[low : high + max(ORDERS)]].astype(np.uint32)
         row = np.searchsorted(offsets, np.arange(low, high, dtype=np.int64), side="right") - 1 if len(offsets) < 3 else np.repeat(
             np.arange(len(offsets) - 1), np.diff(np.clip(offsets, low, high)))

@@ -80,10 +80,12 @@ def _common_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     held: list[np.ndarray] = []
 
     def counted() -> pa.RecordBatch:
-        shingle, sets = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
+        every = np.concatenate([np.zeros(0, np.uint64), *held])
         held.clear()
-        many = sets >= 4
-        return pa.record_batch({"shingle": shingle[many].view(np.int64), "sets": sets[many]})
+        every.sort()
+        many = np.unique(every[3:][every[3:] == every[:-3]])  # sorted, so the fourth of a kind equals the first
+        sets = np.searchsorted(every, many, side="right") - np.searchsorted(every, many)
+        return pa.record_batch({"shingle": many.view(np.int64), "sets": sets})
 
     for batch in _parts(batches):
         for shingles in shingle_sets(batch.column("text")):
