@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cobbler.operators.history import END, START
-from cobbler.operators.joins import join_small
+from cobbler.operators.joins import HOT_ROWS, join_small, join_spread, join_valid_at
 
 SLA_DAYS = 5
 STOCKOUT_THRESHOLD = 20
@@ -27,7 +27,7 @@ def items_with_current_order(items: DataFrame, current_orders: DataFrame) -> Dat
         "discount_amount", "total_amount",
     )
     lines = items.select("order_item_id", "order_id", "product_id", "quantity", "line_total")
-    return lines.join(orders, "order_id", "inner").select(
+    return join_spread(lines, orders, "order_id").select(
         "order_item_id", "order_id", "product_id", "quantity", "line_total", "customer_id",
         "order_status", "order_date", "shipping_state", "discount_amount", "total_amount",
     )
@@ -53,7 +53,7 @@ def with_order_subtotal(items: DataFrame) -> DataFrame:
     ``order_id``, so the lines of an order are never sorted or buffered together.
     """
     lines = items.filter(F.col("order_id").isNotNull())
-    return join_small(lines, subtotals_by_order(items), "order_id", "inner")
+    return join_spread(lines, subtotals_by_order(items), "order_id")
 
 
 def order_subtotals(items: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def allocated_lines(items: DataFrame, current_orders: DataFrame) -> DataFrame:
         "discount_amount", "total_amount",
     )
     per_order = subtotals_by_order(items).join(orders, "order_id", "inner")
-    return allocate_discount(join_small(lines, per_order, "order_id", "inner"))
+    return allocate_discount(join_spread(lines, per_order, "order_id"))
 
 
 def discount_allocation(items: DataFrame, current_orders: DataFrame) -> DataFrame:
@@ -235,35 +235,13 @@ def _by_group(orders: DataFrame, *groups: Column | str) -> DataFrame:
 def tier_when_ordering(current_orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each order with the ``loyalty_tier`` of the customer version that was valid at its ``order_date``.
 
-    NULL without a date, a customer or a valid version. Orders and version starts of a
-    customer are put on one time line, and each order takes the last version before it, so
-    no order meets the customer's other versions. Only the columns used are sorted. Months of
-    a customer are separate parts of the time line, so a customer with very many orders is
-    spread over tasks; a part starts from the last version before it.
+    NULL without a date, a customer or a valid version.
     """
-    month = lambda at: F.date_trunc("month", at)
-    order = F.struct(F.lit(1).alias("kind"), "total_amount", "order_date")
-    moments = current_orders.select("customer_id", F.unix_millis("order_date").alias("at"), month(F.col("order_date")).alias("month"), order.alias("order"), F.lit(None).cast("struct<tier:string,until:bigint>").alias("version"))
-    known = moments.filter("customer_id is not null and at is not null")
-    version = F.struct(F.col("loyalty_tier").alias("tier"), F.col(END).alias("until"))
-    versions = customers.filter("customer_id is not null").select("customer_id", F.col(START).alias("at"), month(F.timestamp_millis(START)).alias("month"), version.alias("version"))
-    # The version that each month with orders starts with: the last one of an earlier month.
-    months = known.select("customer_id", "month").distinct()
-    last = versions.groupBy("customer_id", "month").agg(F.max(F.struct("at", "version")).alias("last"))
-    line = Window.partitionBy("customer_id").orderBy("month")
-    carried = months.select("*", F.lit(True).alias("asked")).join(last, ["customer_id", "month"], "full").withColumn(
-        "last", F.last("last", ignorenulls=True).over(line.rowsBetween(Window.unboundedPreceding, -1))
-    ).filter("asked and last is not null").select("customer_id", F.col("last.at").alias("at"), "month", F.col("last.version").alias("version"))
-    nothing = F.lit(None).cast(known.schema["order"].dataType).alias("order")
-    starts = versions.unionByName(carried).select("customer_id", "at", "month", nothing, "version")
-    # A version that starts at the moment of an order is already valid.
-    way = Window.partitionBy("customer_id", "month").orderBy("at", F.col("order").isNotNull())
-    valid = F.last("version", ignorenulls=True).over(way.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    placed = known.unionByName(starts).withColumn("valid", valid).filter("order is not null")
-    open_then = F.col("valid.until").isNull() | (F.col("at") < F.col("valid.until"))
-    rated = placed.select("order.order_date", "order.total_amount", F.when(open_then, F.col("valid.tier")).alias("loyalty_tier"))
-    others = moments.filter("customer_id is null or at is null").select("order.order_date", "order.total_amount", F.lit(None).cast("string").alias("loyalty_tier"))
-    return rated.unionByName(others)
+    orders = current_orders.select("customer_id", "order_date", "total_amount")
+    versions = customers.select("customer_id", F.timestamp_millis(START).alias("since"), F.timestamp_millis(END).alias("until"), "loyalty_tier")
+    placed = join_valid_at(orders, "order_date", versions, "since", "customer_id")
+    open_then = F.col("state.until").isNull() | (F.col("order_date") < F.col("state.until"))
+    return placed.select("order_date", "total_amount", F.when(open_then, F.col("state.loyalty_tier")).alias("loyalty_tier"))
 
 
 def tier_revenue(current_orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -304,3 +282,61 @@ def referrer_revenue(events: DataFrame, current_orders: DataFrame) -> DataFrame:
     first = F.min(F.struct(late("event_timestamp"), "event_timestamp", late("event_id"), "event_id", "referrer"))
     credited = purchases.groupBy("order_id").agg(first.alias("first")).select("order_id", F.col("first.referrer").alias("referrer"))
     return _by_group(credited.join(current_orders.select("order_id", "total_amount"), "order_id"), "referrer")
+
+
+def markdown_report(lines: DataFrame, prices: DataFrame) -> DataFrame:
+    """What customers paid and the list price in force when they ordered, per month and category.
+
+    ``lines`` are items with their order; ``prices`` has the ``category_id`` and ``retail_price``
+    of each product from every ``landed_at`` on. Lines ordered before their product's first
+    export, or without a price then, count as unpriced and add no value. Lines are placed on
+    the catalogue's time line day by day, so a product that is in many orders is spread over tasks.
+    """
+    sold = join_valid_at(lines.select("product_id", "order_date", "quantity", "line_total"), "order_date", prices, "landed_at", "product_id", "day")
+    price = F.col("state.retail_price")
+    out = sold.groupBy(F.trunc(F.to_date("order_date"), "month").alias("order_month"), F.col("state.category_id").alias("category_id")).agg(
+        F.count(F.lit(1)).alias("line_count"), F.count_if(price.isNull()).alias("unpriced_lines"),
+        F.sum(F.col("quantity") * price).alias("list_value"), F.sum(F.when(price.isNotNull(), F.col("line_total"))).alias("paid_value"),
+    )
+    return out.withColumn("paid_share", F.col("paid_value") / F.col("list_value"))
+
+
+def abandoned_carts(events: DataFrame, products: DataFrame) -> DataFrame:
+    """Sessions without a purchase that left products in the cart, with the products and their value.
+
+    A product is left if the session's last cart event for it adds it; of events at the same
+    time an addition counts, and events without a time come first. Products without a price
+    add nothing to the value. All steps are aggregates that ignore repeated events.
+    """
+    events = events.filter(F.col("session_id").isNotNull())
+    sessions = events.groupBy("session_id").agg(
+        F.min("customer_id").alias("customer_id"), F.max("event_timestamp").alias("last_event_at"),
+        F.max(F.coalesce(F.col("event_type") == "purchase", F.lit(False))).alias("bought"),
+    )
+    moves = events.filter(F.col("event_type").isin("add_to_cart", "remove_from_cart") & F.col("product_id").isNotNull())
+    added = F.max(F.struct("event_timestamp", (F.col("event_type") == "add_to_cart").alias("added")))["added"]
+    left = moves.groupBy("session_id", "product_id").agg(added.alias("added")).filter("added").select("session_id", "product_id")
+    # Products without a row in the catalogue come in by the union, so the join can spread a hot product.
+    priced = join_spread(left, products.filter("retail_price is not null").select("product_id", "retail_price"), "product_id")
+    carts = left.withColumn("retail_price", F.lit(None).cast("double")).unionByName(priced).groupBy("session_id").agg(
+        F.array_sort(F.collect_set("product_id")).alias("product_ids"), F.sum("retail_price").alias("cart_value"))
+    return sessions.filter("not bought").join(carts, "session_id").select("session_id", "customer_id", "last_event_at", "product_ids", "cart_value")
+
+
+def bought_together(lines: DataFrame, basket_rows: int = HOT_ROWS // 1000) -> DataFrame:
+    """Every pair of products that share an order, and how much more often than by chance they do.
+
+    ``lines`` are items with their order. A product counts once per order. The products of an
+    order are matched with each other in parts of ``basket_rows``, so the pairs of a very large
+    order are made by several tasks, and pairs are counted before they are shuffled.
+    """
+    baskets = lines.filter("order_id is not null and product_id is not null").select("order_id", "product_id").distinct()
+    orders = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    all_orders = lines.agg(F.count_distinct("order_id")).scalar()
+    side = lambda k: baskets.select("order_id", F.col("product_id").alias(f"product_id_{k}"))
+    pairs = join_spread(side("a"), side("b"), "order_id", basket_rows).filter("product_id_a < product_id_b")
+    pairs = pairs.groupBy("product_id_a", "product_id_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    for k in "ab":
+        pairs = join_spread(pairs, orders.select(F.col("product_id").alias(f"product_id_{k}"), F.col("orders").alias(f"orders_{k}")), f"product_id_{k}")
+    lift = F.col("orders_together").cast("double") * all_orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("product_id_a", "product_id_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))

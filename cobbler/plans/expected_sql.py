@@ -587,6 +587,44 @@ FROM current_orders o JOIN (
 GROUP BY 1
 """)
 
+# The last export row of the product at the order's date; an item has at most one.
+MARKDOWN_REPORT = _q(f"""
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, category_id, CAST(count(*) AS BIGINT) AS line_count,
+  CAST(count(*) FILTER (WHERE retail_price IS NULL) AS BIGINT) AS unpriced_lines, sum(quantity * retail_price) AS list_value,
+  sum(line_total) FILTER (WHERE retail_price IS NOT NULL) AS paid_value,
+  sum(line_total) FILTER (WHERE retail_price IS NOT NULL) / sum(quantity * retail_price) AS paid_share
+FROM (
+  SELECT i.*, p.category_id, p.retail_price, row_number() OVER (PARTITION BY i.order_item_id
+    ORDER BY {desc(["p.landed_at", "p.source_file", *(f"p.{f}" for f in PRODUCT_FIELDS)])}) AS place
+  FROM items_with_order i LEFT JOIN products_in p ON i.product_id = p.product_id AND timezone('UTC', p.landed_at) <= i.order_date)
+WHERE place = 1 GROUP BY 1, 2
+""")
+
+ABANDONED_CARTS = _q("""
+, moves AS (
+  SELECT session_id, product_id, event_type, row_number() OVER (PARTITION BY session_id, product_id
+    ORDER BY event_timestamp DESC NULLS LAST, event_type) AS place
+  FROM silver_clickstream WHERE event_type IN ('add_to_cart', 'remove_from_cart') AND product_id IS NOT NULL AND session_id IS NOT NULL)
+SELECT s.session_id, min(s.customer_id) AS customer_id, max(s.event_timestamp) AS last_event_at,
+  any_value(c.product_ids) AS product_ids, any_value(c.cart_value) AS cart_value
+FROM silver_clickstream s JOIN (
+  SELECT m.session_id, list(m.product_id ORDER BY m.product_id) AS product_ids, sum(p.retail_price) AS cart_value
+  FROM moves m LEFT JOIN silver_products p ON m.product_id = p.product_id
+  WHERE m.place = 1 AND m.event_type = 'add_to_cart' GROUP BY 1) c ON s.session_id = c.session_id
+GROUP BY 1 HAVING count(*) FILTER (WHERE s.event_type = 'purchase') = 0
+""")
+
+BOUGHT_TOGETHER = _q("""
+, baskets AS (SELECT DISTINCT order_id, product_id FROM items_with_order),
+orders_with AS (SELECT product_id, count(*) AS orders FROM baskets GROUP BY 1),
+pairs AS (
+  SELECT a.product_id AS product_id_a, b.product_id AS product_id_b, count(*) AS orders_together
+  FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2)
+SELECT product_id_a, product_id_b, orders_together, a.orders AS orders_a, b.orders AS orders_b,
+  CAST(orders_together AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM items_with_order) / (a.orders * b.orders) AS lift
+FROM pairs JOIN orders_with a ON product_id_a = a.product_id JOIN orders_with b ON product_id_b = b.product_id
+""")
+
 _SILVER_RULES = [
     ("silver_orders", RULES_SILVER_ORDERS), ("silver_customers", RULES_SILVER_CUSTOMERS),
     ("silver_order_items_all", RULES_SILVER_ORDER_ITEMS), ("silver_products", RULES_SILVER_PRODUCTS),
@@ -658,6 +696,9 @@ def expected_sql() -> dict[str, str]:
         "tier_revenue": TIER_REVENUE,
         "order_status_times": ORDER_STATUS_TIMES,
         "referrer_revenue": REFERRER_REVENUE,
+        "markdown_report": MARKDOWN_REPORT,
+        "abandoned_carts": ABANDONED_CARTS,
+        "bought_together": BOUGHT_TOGETHER,
         "run_rule_history": RUN_RULE_HISTORY,
         "run_summary": RUN_SUMMARY,
         "quarantine_rates": QUARANTINE_RATES,

@@ -12,8 +12,7 @@ from cobbler.plans.warehouse import DEFAULT_AS_OF, Warehouse
 
 def items_with_current_order(spark: SparkSession, root: str) -> DataFrame:
     """Clean items with the current version of their order; orphans drop out."""
-    wh = Warehouse(spark, root)
-    return marts.items_with_current_order(wh.silver_order_items(), wh.current_orders())
+    return Warehouse(spark, root).items_with_current_order()
 
 
 def order_subtotals(spark: SparkSession, root: str) -> DataFrame:
@@ -93,3 +92,18 @@ def order_status_times(spark: SparkSession, root: str) -> DataFrame:
 def referrer_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Orders and order value by the referrer of each order's first purchase event."""
     return Warehouse(spark, root).referrer_revenue()
+
+
+def markdown_report(spark: SparkSession, root: str) -> DataFrame:
+    """What customers paid against the list price when they ordered, per month and category."""
+    return Warehouse(spark, root).markdown_report()
+
+
+def abandoned_carts(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions that left products in the cart without buying, for reminders."""
+    return Warehouse(spark, root).abandoned_carts()
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products ordered together and their lift over chance, for recommendations."""
+    return Warehouse(spark, root).bought_together()

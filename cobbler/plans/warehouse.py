@@ -20,6 +20,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cobbler.functions.ordering import latest_by
 from cobbler.operators import conform, history, marts
 from cobbler.operators.quality import FLAG, flag
 from cobbler.operators.silver_rules import LINE_TOTAL_MATCHES
@@ -188,6 +189,24 @@ class Warehouse:
     def referrer_revenue(self) -> DataFrame:
         return marts.referrer_revenue(self.silver_clickstream(), self.current_orders())
 
+    def items_with_current_order(self) -> DataFrame:
+        return marts.items_with_current_order(self.silver_order_items(), self.current_orders())
+
+    def price_history(self) -> DataFrame:
+        """The catalogue row of each product from every export that has it (``landed_at``) on."""
+        payload = [f for f in conform.PRODUCT_FIELDS if f != "product_id"]
+        rows = latest_by(self.products_entering_silver(), ["product_id", "landed_at"], ["source_file"], payload)
+        return rows.select("product_id", "landed_at", "category_id", "retail_price")
+
+    def markdown_report(self) -> DataFrame:
+        return marts.markdown_report(self.items_with_current_order(), self.price_history())
+
+    def abandoned_carts(self) -> DataFrame:
+        return marts.abandoned_carts(self.silver_clickstream(), self.silver_products())
+
+    def bought_together(self) -> DataFrame:
+        return marts.bought_together(self.items_with_current_order())
+
     @cached_property
     def tables(self) -> dict[str, Callable[[], DataFrame]]:
         """Published table name -> builder, in report order."""

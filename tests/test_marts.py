@@ -74,6 +74,35 @@ def test_discount_is_spread_by_line_value(spark):
     assert bag(marts.daily_revenue(items, orders, products, categories).collect()) == bag([(dt.date(2026, 1, 1), "Boots", "NY", 37.0, 6.0, 31.0)])
 
 
+def test_list_price_is_that_of_the_order_time(spark):
+    prices = spark.createDataFrame([("p1", at(0), "k1", 10.0), ("p1", at(31), "k2", 20.0), ("p2", at(40), "k1", None)], "product_id string, landed_at timestamp, category_id string, retail_price double")
+    lines = [("p1", at(0), 2, 15.0), ("p1", at(30, 23), 1, 10.0), ("p1", at(31), 1, 15.0), ("p1", at(-1), 1, 9.0), ("p2", at(41), 1, 5.0), ("p3", at(41), 1, 5.0), ("p1", None, 1, 5.0)]
+    lines = spark.createDataFrame(lines, "product_id string, order_date timestamp, quantity long, line_total double")
+    month = lambda m, y=2026: dt.date(y, m, 1)
+    assert bag(marts.markdown_report(lines, prices).collect()) == bag([
+        (month(1), "k1", 2, 0, 30.0, 25.0, 25 / 30), (month(2), "k2", 1, 0, 20.0, 15.0, 0.75), (month(12, 2025), None, 1, 1, None, None, None),
+        (month(2), "k1", 1, 1, None, None, None), (month(2), None, 1, 1, None, None, None), (None, None, 1, 1, None, None, None)])
+
+
+def test_carts_left_without_a_purchase(spark):
+    rows = [
+        ("s1", None, "page_view", at(9), None), ("s1", "c2", "add_to_cart", at(1), "p2"), ("s1", "c1", "add_to_cart", at(1), "p1"), ("s1", None, "remove_from_cart", None, "p1"),
+        ("s1", None, "add_to_cart", at(2), "p3"), ("s1", None, "remove_from_cart", at(3), "p3"), ("s1", None, "add_to_cart", at(4), None),
+        ("s2", None, "add_to_cart", at(1), "p1"), ("s2", None, "purchase", at(2), None), (None, None, "add_to_cart", at(1), "p1"),
+        ("s3", None, "remove_from_cart", at(1), "p9"), ("s3", None, "add_to_cart", at(1), "p9"), ("s4", None, "page_view", at(1), "p1")]
+    events = spark.createDataFrame(rows * 2, "session_id string, customer_id string, event_type string, event_timestamp timestamp, product_id string")
+    products = spark.createDataFrame([("p1", 5.0), ("p2", 2.5), ("p3", 1.0), ("p9", None)], "product_id string, retail_price double")
+    assert bag(marts.abandoned_carts(events, products).collect()) == bag([("s1", "c1", at(9), ["p1", "p2"], 7.5), ("s3", None, at(1), ["p9"], None)])
+
+
+def test_products_ordered_together(spark, monkeypatch):
+    monkeypatch.setattr("cobbler.operators.joins.estimated_bytes", lambda df: None)  # as for sides too large to broadcast
+    lines = spark.createDataFrame([("o1", "a"), ("o1", "b"), ("o1", "b"), ("o1", "c"), ("o2", "b"), ("o2", "a"), ("o3", "b"), ("o4", "d")], "order_id string, product_id string")
+    expected = bag([("a", "b", 2, 2, 3, 4 * 2 / 6), ("a", "c", 1, 2, 1, 2.0), ("b", "c", 1, 3, 1, 4 / 3)])
+    for basket_rows in (1, 1000):
+        assert bag(marts.bought_together(lines, basket_rows).collect()) == expected
+
+
 def test_changed_rows_compares_bags(spark):
     shape = "k string, x double, y double"
     table = lambda *rows: spark.createDataFrame(rows, shape)
