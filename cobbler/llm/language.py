@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructType
 
-from cobbler.llm.texts import LOWER, utf8
+from cobbler.llm.texts import LOWER, release, utf8
 
 UNKNOWN = "und"
 ORDERS = (2, 3, 4)
@@ -193,6 +193,7 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> Column:
         else:
             score, names = np.zeros(len(texts)), np.full(len(texts), UNKNOWN, object)
         accepted = letters & (score >= known.least) & (names != UNKNOWN)
+        release()
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score), pa.array(accepted)], ["lang", "score", "accepted"])
 
     return verdicts(F.col(text), F.col(text).rlike(r"\p{L}"))

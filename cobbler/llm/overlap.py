@@ -33,7 +33,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType
 
 from cobbler.llm.graph import components
 from cobbler.llm.scratch import Scratch
-from cobbler.llm.texts import mix, shingle_sets, slices
+from cobbler.llm.texts import mix, release, shingle_sets, slices
 
 #: Common shingles that are ordered last, at most; half a megabyte for each task.
 COMMON = 1 << 16
@@ -71,7 +71,7 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, part in slices(batch.column("text")):
             yield batch.slice(first, len(part))
-        pa.default_memory_pool().release_unused()
+        release()
 
 
 def _common_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,6 +146,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 @F.arrow_udf(IntegerType())
 def _shared(a: pa.Array, b: pa.Array) -> pa.Array:
     """How many shingles two sets have in common."""
+    release()
     pairs = zip(a, b)
     return pa.array([
         len(np.intersect1d(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), assume_unique=True))
@@ -156,6 +157,7 @@ def _shared(a: pa.Array, b: pa.Array) -> pa.Array:
 @F.arrow_udf(ArrayType(LongType()))
 def _differences(a: pa.Array, b: pa.Array) -> pa.Array:
     """The shingles that only one of two sets has: first those of ``a``, then those of ``b``, each sorted."""
+    release()
     out, ends = [np.zeros(0, np.uint64)], [0]
     for x, y in zip(a, b):
         x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,17 @@ IS_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 _ROLES = np.array([pow(0xD1342543DE82EF95, k + 1, 1 << 64) for k in range(SHINGLE_WORDS + 1)], dtype=np.uint64)
 
 
+def release() -> None:
+    """Give freed memory back to the system.
+
+    Python workers live on from stage to stage, and the allocators would keep the most that
+    any of them needed. Does nothing for C libraries that have no such call.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijective scrambling of 64-bit numbers (the splitmix64 finaliser)."""
     x = x ^ (x >> np.uint64(30))
