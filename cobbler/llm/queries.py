@@ -84,10 +84,11 @@ def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Two different segmentations of every document, checked by decoding them again.
 
     Returns a row for each sample: its rank, number of pieces, a hash of its piece
-    ids, log-probability, inclusion probability and whether it restores the text.
+    ids, log-probability, inclusion probability, whether it restores the text, and
+    the piece ids.
     """
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    ways = docs.select("doc_id", F.posexplode(segments.segment(docs, with_ids=False)).alias("rank", "way"))
+    ways = docs.select("doc_id", F.posexplode(segments.segment(docs)).alias("rank", "way"))
     return ways.select("doc_id", (F.col("rank") + 1).alias("rank"), "way.*")
 
 

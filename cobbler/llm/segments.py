@@ -28,8 +28,7 @@ from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, L
 from cobbler.llm.texts import _UP, BASE, mix, segment_hashes, slices, utf8
 
 _BLANK = "▁"
-_SAMPLE = StructType().add("n_pieces", LongType()).add("ids_crc32", LongType()).add("log_probability", DoubleType()).add("inclusion", DoubleType()).add("restored", BooleanType())
-_IDS = StructType().add("ids", ArrayType(IntegerType()))
+_SAMPLE = StructType().add("n_pieces", LongType()).add("ids_crc32", LongType()).add("log_probability", DoubleType()).add("inclusion", DoubleType()).add("restored", BooleanType()).add("ids", ArrayType(IntegerType()))
 
 
 class Pieces:
@@ -83,6 +82,13 @@ def _member(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return at, table[at] == values if len(table) else np.zeros(len(values), bool)
 
 
+def _log_sums(logs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The logarithm of the summed probabilities of each group of ``logs``."""
+    top = np.maximum.reduceat(logs, starts)
+    shares = np.exp(logs - np.repeat(top, np.diff(np.r_[starts, len(logs)])))
+    return top + np.log(np.add.reduceat(shares, starts))
+
+
 class Lattice:
     """All segmentations of some words, as choices of a next piece at each byte.
 
@@ -122,13 +128,13 @@ class Lattice:
         self.stops = np.zeros(n + 1, bool)
         self.stops[ends] = True
         far = left[froms]
-        by_distance = np.argsort(far, kind="stable")
+        by_distance = np.argsort(far.astype(np.uint16) if far.max(initial=0) < 1 << 16 else far, kind="stable")  # short numbers sort faster
         cuts = np.flatnonzero(np.r_[True, np.diff(far[by_distance]) > 0, True]) if len(far) else [0]
         for a, b in zip(cuts, cuts[1:]):  # from the words' ends to their starts
             rows = by_distance[a:b]
             after = np.where(far[rows] == self.ends[rows] - froms[rows], 0.0, total[np.minimum(self.ends[rows], n)])
             groups = np.flatnonzero(np.r_[True, np.diff(froms[rows]) > 0])
-            total[froms[rows[groups]]] = np.logaddexp.reduceat(weight[rows] + after, groups)
+            total[froms[rows[groups]]] = _log_sums(weight[rows] + after, groups)
         after = np.where(left[froms] == self.ends - froms, 0.0, total[self.ends])
         with np.errstate(invalid="ignore"):
             self.log_chance = np.where(np.isfinite(after), weight + after - total[froms], -np.inf)
@@ -167,6 +173,11 @@ def _capped(value: np.ndarray, cap: float) -> np.ndarray:
     return -np.logaddexp(-cap, -value)
 
 
+def _largest(values: np.ndarray, n: int) -> np.ndarray:
+    """Where the ``n`` largest values are (all, if fewer)."""
+    return np.argpartition(-values, n - 1)[:n] if n < len(values) else np.arange(len(values))
+
+
 def sampled(text: pa.Array, keys: np.ndarray, k: int, pieces: Pieces) -> list[list[tuple[np.ndarray, float, float]]]:
     """For each text up to ``k`` different (ids, log-probability, inclusion probability), best first."""
     raw, offsets = utf8(text)
@@ -192,7 +203,7 @@ def sampled(text: pa.Array, keys: np.ndarray, k: int, pieces: Pieces) -> list[li
     keys = mix(keys.view(np.uint64))
 
     found: list[list] = [[] for _ in range(texts)]
-    open_: list[list] = [[] for _ in range(texts)]  # (highest value, log-mass, earlier edges, words before, refused edges)
+    open_: list[list] = [[] for _ in range(texts)]  # (highest value, log-mass, earlier edges, whole words in them, refused edges)
     gumbel = -np.log(-np.log(_uniform(keys + np.uint64(BASE & 0xFFFFFFFF))))
     todo = [(t, float(gumbel[t]), np.zeros(0, np.int64), 0) for t in range(texts)]
     for turn in range(k):
@@ -213,30 +224,39 @@ def sampled(text: pa.Array, keys: np.ndarray, k: int, pieces: Pieces) -> list[li
 
         whose, edges = lattice.draw(begin, noise)
         cuts = np.searchsorted(whose, np.cumsum([0, *lengths]))
-        following = []
-        for (t, value, kept, _), a, b in zip(todo, cuts, cuts[1:]):
-            way = np.r_[kept, edges[a:b]]
-            logs = lattice.log_chance[way]
-            before = np.r_[0.0, np.cumsum(logs)]
-            found[t].append([way, float(before[-1]), value])
-            refused = open_[t].pop()[4] if turn and open_[t] else set()
-            depth = max(len(kept) - 1, 0)
-            left = 1.0 - np.exp(logs[depth:])
+        parts = [part for (_, _, kept, _), a, b in zip(todo, cuts, cuts[1:]) for part in (kept, edges[a:b])]
+        ways = np.concatenate(parts)  # the texts' segmentations end to end
+        sizes = np.array([len(kept) for _, _, kept, _ in todo]) + np.diff(cuts)
+        at = np.r_[0, np.cumsum(sizes)]
+        logs, left = lattice.log_chance[ways], 1.0 - lattice.chance[ways]
+        sums = np.zeros(len(ways) + 1)
+        for a, b in zip(at, at[1:]):
+            np.cumsum(logs[a:b], out=sums[a + 1 : b + 1])
+        totals, before = sums[at[1:]], sums[:-1]
+        before[at[:-1]] = 0.0
+        closed = np.r_[0, np.cumsum(lattice.stops[lattice.ends[ways]])]
+        refusals = [open_[t].pop()[4] if turn and open_[t] else set() for t in rows]
+        depths = [max(len(kept) - 1, 0) for _, _, kept, _ in todo]
+        for a, depth, refused in zip(at, depths, refusals):
             if refused:
-                left[0] -= lattice.chance[list(refused)].sum()
-            with np.errstate(divide="ignore"):
-                mass = before[depth:-1] + np.log(np.where(left > 1e-12, left, 0.0))
-            dice = -np.log(-np.log(_uniform(keys[t] + (np.arange(depth, len(way)).astype(np.uint64) + np.uint64(1)) * np.uint64(2654435761) + np.uint64(turn + 1))))
-            highest = _capped(mass + dice, value)
-            best = np.argsort(-highest, kind="stable")[: k - turn]  # no more sets can be opened
-            for j in best[np.isfinite(mass[best])]:
-                open_[t].append((float(highest[j]), float(mass[j]), way[: depth + j], None, ({int(way[depth + j])} | (refused if j == 0 else set()))))
+                left[a + depth] -= lattice.chance[list(refused)].sum()
+        with np.errstate(divide="ignore"):
+            mass = before + np.log(np.where(left > 1e-12, left, 0.0))
+        place = (np.arange(len(ways)) - np.repeat(at[:-1], sizes)).astype(np.uint64)
+        dice = -np.log(-np.log(_uniform(np.repeat(keys[rows], sizes) + (place + np.uint64(1)) * np.uint64(2654435761) + np.uint64(turn + 1))))
+        highest = _capped(mass + dice, np.repeat([value for _, value, _, _ in todo], sizes))
+        following = []
+        for row, (t, value, _, _) in enumerate(todo):
+            a, b, depth, refused = int(at[row]), int(at[row + 1]), depths[row], refusals[row]
+            way = ways[a:b]
+            found[t].append([way, float(totals[row]), value])
+            best = a + depth + _largest(highest[a + depth : b], k - turn)  # no more sets can be opened
+            for j in best[np.isfinite(mass[best])].tolist():
+                open_[t].append((float(highest[j]), float(mass[j]), ways[a:j], int(closed[j] - closed[a]), ({int(ways[j])} | (refused if j == a + depth else set()))))
             open_[t].sort(key=lambda s: s[0])
             if turn + 1 < k and open_[t]:
-                value, _, head, _, refused = open_[t][-1]
-                spot = int(lattice.ends[head[-1]]) if len(head) and not lattice.stops[lattice.ends[head[-1]]] else None
-                done = int(lattice.stops[lattice.ends[head]].sum())
-                spot = int(words[first_word[t] + done]) if spot is None else spot
+                value, _, head, done, refused = open_[t][-1]
+                spot = int(lattice.ends[head[-1]]) if len(head) and not lattice.stops[lattice.ends[head[-1]]] else int(words[first_word[t] + done])
                 choices = np.array([e for e in range(lattice.first[spot], lattice.first[spot + 1]) if e not in refused])
                 chances = np.cumsum(lattice.chance[choices])
                 pick = _uniform(keys[t : t + 1] ^ np.uint64((turn + 1) * 0xA24BAED4963EE407 % (1 << 64)))[0] * chances[-1]
@@ -257,11 +277,10 @@ def _model(docs: DataFrame, path: str | None):
         return docs.sparkSession.sparkContext.broadcast(f.read())  # the vocabulary file, of fixed size
 
 
-def segment(docs: DataFrame, text: str = "text", key: str = "doc_id", k: int = 2, with_ids: bool = True, model_path: str | None = None, temperature: float = 1.0) -> Column:
+def segment(docs: DataFrame, text: str = "text", key: str = "doc_id", k: int = 2, model_path: str | None = None, temperature: float = 1.0) -> Column:
     """A column with up to ``k`` different segmentations of each text, sampled without replacement.
 
-    Each has its piece ``ids`` (left out without ``with_ids``), their number
-    ``n_pieces`` and checksum ``ids_crc32``, its ``log_probability``, its
+    Each has its piece ``ids``, their number ``n_pieces`` and checksum ``ids_crc32``, its ``log_probability``, its
     ``inclusion`` probability given the first value left out, by which samples are
     weighted, and ``restored``, whether decoding gives the text again. A text with
     fewer than ``k`` segmentations has them all, with inclusion 1. A null or empty
@@ -271,20 +290,22 @@ def segment(docs: DataFrame, text: str = "text", key: str = "doc_id", k: int = 2
     """
     model = _model(docs, model_path)
 
-    @F.arrow_udf(ArrayType(StructType([*_SAMPLE, *_IDS] if with_ids else [*_SAMPLE])))
+    @F.arrow_udf(ArrayType(_SAMPLE))
     def ways(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        pieces, counts, rows = _pieces(model.value, temperature), [], []
+        pieces, parts = _pieces(model.value, temperature), []
         keys = keys.to_numpy(zero_copy_only=False).astype(np.int64)
         for first, part in slices(texts, 1 << 22):
             raw, ends = utf8(part)
+            counts, rows = [0], []
             for a, b, found in zip(ends, ends[1:], sampled(part, keys[first : first + len(part)], k, pieces)):
                 counts.append(len(found))
                 for ids, log, inclusion in found:
-                    rows.append((len(ids), zlib.crc32(ids.astype("<u4").tobytes()), log, inclusion, pieces.decode(ids) == raw[a:b].tobytes(), *[ids.astype(np.int32)] * with_ids))
-        kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.bool_(), pa.list_(pa.int32())]
-        names = ["n_pieces", "ids_crc32", "log_probability", "inclusion", "restored", "ids"]
-        columns = [pa.array([r[i] for r in rows], kinds[i]) for i in range(5 + with_ids)]
-        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()), pa.StructArray.from_arrays(columns, names[: 5 + with_ids]))
+                    rows.append((len(ids), zlib.crc32(ids.astype("<u4").tobytes()), log, inclusion, pieces.decode(ids) == raw[a:b].tobytes(), ids.astype(np.int32)))
+            *columns, ids = zip(*rows)
+            columns = [*map(pa.array, columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.bool_()))]
+            columns.append(pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), np.concatenate(ids)))
+            parts.append(pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), pa.StructArray.from_arrays(columns, _SAMPLE.fieldNames())))
+        return pa.concat_arrays(parts) if parts else pa.nulls(0)
 
     return ways(F.col(text), F.xxhash64(key))
 

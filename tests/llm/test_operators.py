@@ -8,13 +8,14 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cobbler.llm import bundles, language, likelihood, lines, nearest, overlap, packing, personal, segments, vectors
+from cobbler.llm import bundles, language, likelihood, lines, nearest, overlap, packing, personal, queries, segments, vectors
 
 DOCS = "doc_id long, text string, source string, removed_lines int, key int"
 
@@ -198,6 +199,17 @@ def test_segmentations_are_distinct_and_restore_the_text(spark):
     assert [len(set(w)) for w in ways] == [4, 2, 1, 1, 4] and ways[4][:4] == ways[4][4:]
 
 
+def test_sampled_segmentations_come_with_their_pieces(spark, tmp_path):
+    texts = [(1, "Some  words\n\nhere"), (2, ""), (3, None), (4, "some more words")]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.sampled_segmentations(spark, str(tmp_path))
+    rows = found.withColumn("again", segments.restore(found, "ids")).collect()
+    assert {r.doc_id for r in rows} == {1, 2, 3, 4}
+    for r in rows:
+        assert r.again == (dict(texts)[r.doc_id] or "") and r.restored
+        assert (len(r.ids), zlib.crc32(np.array(r.ids, "<u4").tobytes())) == (r.n_pieces, r.ids_crc32)
+
+
 def test_sampled_segmentations_follow_their_probabilities():
     import os
 
