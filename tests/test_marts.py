@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from cobbler.operators import marts
-from cobbler.operators.compare import changed_rows
+from cobbler.operators.compare import changed_rows, in_changed_groups
 from frames import bag
 
 UTC = dt.timezone.utc
@@ -112,3 +112,16 @@ def test_changed_rows_compares_bags(spark):
     other = table(("a", 1.0, None), ("b", 0.3001, 2.0), (None, None, None), ("c", 5.0, None))
     assert changed_rows(first, other).first()[0] == 5
     assert changed_rows(first.select("k"), other.select("k")).first()[0] == 1
+
+
+def test_equal_tables_are_compared_without_shuffling_their_rows(spark):
+    """Rows of equal groups are dropped before the aggregate over whole rows; NULLs count by column."""
+    shape = "k string, l string, n long"
+    rows = [(f"k{i % 50}", None, i) for i in range(3000)]
+    first, same = spark.createDataFrame(rows, shape), spark.createDataFrame(rows[::-1], shape)
+    both = first.selectExpr("*", "1 _side").unionByName(same.selectExpr("*", "-1 _side"))
+    assert in_changed_groups(both, first.columns, first.columns).isEmpty()
+    assert changed_rows(first, same).first()[0] == 0
+    swapped = spark.createDataFrame([(None, k, n) for k, _, n in rows[:2]] + rows[2:], shape)
+    assert changed_rows(first, swapped).first()[0] == 4
+    assert changed_rows(first, spark.createDataFrame(rows[:-1] + rows[:1], shape)).first()[0] == 2
