@@ -16,7 +16,7 @@ from cobbler.plans.stream_queries import bronze_counts
 from cobbler.plans.warehouse import DEFAULT_AS_OF
 from cobbler.sources.feeds import FEEDS_BY_BRONZE
 from cobbler.sources.landed import Landed
-from cobbler.streaming.storage import Workspace
+from cobbler.streaming.storage import CODEC, Workspace
 
 log = logging.getLogger(__name__)
 #: Within a day, at its end, and after all input.
@@ -52,7 +52,7 @@ def transformation_run_replay(spark: SparkSession, root: str, as_of: dt.datetime
     runs.transform(ws, as_of)
     wh, parts = runs.StoredWarehouse(ws, as_of), []
     for name in runs.PUBLISHED:  # the second run overwrites the marts, so the first contents are kept aside
-        wh.published(name).write.parquet(f"{ws.path}/_first/{name}")
+        wh.published(name).write.option("compression", CODEC).parquet(f"{ws.path}/_first/{name}")
     runs.transform(ws, as_of)
     for name in runs.PUBLISHED:
         first, second = spark.read.parquet(f"{ws.path}/_first/{name}"), runs.StoredWarehouse(ws, as_of).published(name)
