@@ -7,8 +7,9 @@ import datetime as dt
 import pytest
 
 from cobbler.plans import monitor_queries, repeated_runs, runs
-from cobbler.sources.feeds import CATEGORIES, ORDERS
+from cobbler.sources.feeds import CATEGORIES, CLICKSTREAM, ORDERS
 from cobbler.sources.landed import Landed
+from cobbler.streaming.merge import landed_in
 from cobbler.streaming.storage import Workspace
 from frames import bag
 
@@ -32,6 +33,33 @@ def test_a_stopped_run_leaves_its_rows_to_the_next(spark, data_dir, monkeypatch)
     assert ws.quality_log().selectExpr("sum(passed_records + failed_records)").first()[0] == len(ORDERS.rules) * landed.feed(ORDERS).count()
 
 
+def test_rows_are_looked_up_only_among_files_taken_before(spark):
+    at = lambda hour: dt.datetime(2026, 7, 1, hour)
+    shape = "source_file string, landed_at timestamp"
+    rows = spark.createDataFrame([("a", at(1)), ("b", at(2)), ("b", at(2)), ("c", at(3)), ("d", at(4))], shape)
+    files = spark.createDataFrame([("b", at(2)), ("d", at(4))], shape)
+    joins = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("Join")
+    in_order = landed_in(rows.filter("source_file != 'c'"), files, spark.createDataFrame([("a", at(1))], shape))
+    assert [r["source_file"] for r in in_order.collect()] == ["b", "b", "d"] and joins(in_order) == 0
+    late = landed_in(rows, files, spark.createDataFrame([("a", at(1)), ("c", at(3))], shape))
+    assert bag(late.select("source_file").collect()) == bag([("b",), ("b",), ("d",)]) and joins(late) == 1
+    assert landed_in(rows, files.limit(0), files) is None
+
+
+def test_one_batch_is_stored_without_a_shuffle(spark, data_dir, monkeypatch):
+    written, ws, write = {}, Workspace(spark, label="test-in-place"), Workspace.write_batch
+
+    def watch(self, df, path, partition_by, in_place=False):
+        written[path.removeprefix(ws.path)] = in_place
+        write(self, df, path, partition_by, in_place)
+
+    monkeypatch.setattr(Workspace, "write_batch", watch)
+    runs.ingest_days(ws, Landed(spark, f"{data_dir}/odd"), feeds=[ORDERS, CLICKSTREAM])
+    runs.merge_keyed(ws)
+    runs.append_logs(ws)
+    assert all(written[path] for path in ("/bronze/bronze_orders", "/bronze/bronze_clickstream", "/_changes/silver_orders", "/silver/silver_clickstream"))
+
+
 def test_each_start_equals_one_first_run(spark, data_dir):
     root, ws = f"{data_dir}/odd", Workspace(spark, label="test-starts")
     got = repeated_runs.resumed_runs(spark, root, DAYS[1:], ws=ws).collect()
