@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
 from cobbler.llm.scratch import Scratch
+from cobbler.session import use_small_batches
 
 #: Words of a run that one earlier document must be first with to be aligned.
 EVIDENCE = 8
@@ -177,7 +178,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 30) -> DataFrame:
     Rows with one ``doc_id`` don't delete from each other, and equal rows get equal
     results. Null texts and rows without an id are returned as they are.
     """
-    scratch = Scratch(docs.sparkSession, "repeated-lines")
+    scratch = Scratch(use_small_batches(docs.sparkSession), "repeated-lines")
     key = F.xxhash64("text")
     filled = F.filter(F.transform(_lines(F.col("text")), lambda x, at: F.struct(F.trim(x).alias("line"), at.alias("at"))), lambda x: x["line"] != "")
     coded = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("id"), key.alias("key"), filled.alias("lines"))

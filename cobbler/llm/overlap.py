@@ -34,6 +34,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType
 from cobbler.llm.graph import components
 from cobbler.llm.scratch import Scratch
 from cobbler.llm.texts import mix, release, shingle_sets, slices
+from cobbler.session import use_small_batches
 
 #: Common shingles that are ordered last, at most; half a megabyte for each task.
 COMMON = 1 << 16
@@ -77,12 +78,10 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _common_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingles that at least four different sets of the task have, with the number of sets."""
     seen: set[int] = set()
-    held: list[np.ndarray] = []
+    held, n = np.empty(RUN, np.uint64), 0
 
-    def counted() -> pa.RecordBatch:
-        every = np.concatenate([np.zeros(0, np.uint64), *held])
-        held.clear()
-        every.sort()
+    def counted(every: np.ndarray) -> pa.RecordBatch:
+        every.sort()  # in place, as a copy would double what the task holds
         many = np.unique(every[3:][every[3:] == every[:-3]])  # sorted, so the fourth of a kind equals the first
         sets = np.searchsorted(every, many, side="right") - np.searchsorted(every, many)
         return pa.record_batch({"shingle": many.view(np.int64), "sets": sets})
@@ -91,10 +90,12 @@ def _common_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for shingles in shingle_sets(batch.column("text")):
             if (key := _key(shingles)) not in seen:
                 seen.add(key)
-                held.append(shingles)
-            if len(held) % 256 == 0 and sum(map(len, held)) > RUN:
-                yield counted()
-    yield counted()
+                if n + len(shingles) > len(held):
+                    yield counted(held[:n])
+                    held, n = held if len(shingles) <= len(held) else np.empty(len(shingles), np.uint64), 0
+                held[n : n + len(shingles)] = shingles
+                n += len(shingles)
+    yield counted(held[:n])
 
 
 def common_shingles(docs: DataFrame) -> np.ndarray:
@@ -327,7 +328,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     * Rows with one ``doc_id`` are one document: their groups are joined.
     * A null ``doc_id`` links with nothing and has a null ``component_id``.
     """
-    spark = docs.sparkSession
+    spark = use_small_batches(docs.sparkSession)
     scratch = Scratch(spark, "near-duplicates")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     common = spark.sparkContext.broadcast(common_shingles(docs))

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructType
 
 from cobbler.llm.scratch import Scratch
-from cobbler.llm.texts import slices
+from cobbler.llm.texts import release, slices
+from cobbler.session import use_small_batches
 
 #: The split pattern that belongs to the byte-level vocabularies.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,19 +33,23 @@ END_ID = 0
 LONG = 1 << 16
 LONG_SPACE = re.compile(rf"[^\S\x1c-\x1f]{{{LONG},}}")
 
-@cache
+
 def _encoder(ranks: bytes):
-    """A function from a text to its token ids; texts that look like special tokens are ordinary."""
+    """A function from a text to its token ids; texts that look like special tokens are ordinary.
+
+    It takes a tenth of a second to make and tens of megabytes, so a task makes its own and drops it.
+    """
     import tiktoken
 
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    split, space = (tiktoken.Encoding("bytes", pat_str=p, mergeable_ranks=table, special_tokens={}).encode_to_numpy for p in (SPLIT, r"\s+"))
+    by = cache(lambda pattern: tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=table, special_tokens={}).encode_to_numpy)
+    split = by(SPLIT)
 
     def encode(text: str) -> np.ndarray:
         parts, at = [], 0
         for run in LONG_SPACE.finditer(text) if len(text) >= LONG else ():
             end = run.end() - (run.end() < len(text))  # the pattern leaves the last blank to the next word
-            parts += [split(text[at : run.start()]), space(text[run.start() : end])]
+            parts += [split(text[at : run.start()]), by(r"\s+")(text[run.start() : end])]
             at = end
         return np.concatenate([*parts, split(text[at:]), [END_ID]]).astype("<u4")
 
@@ -76,6 +81,7 @@ def tokenised(docs: DataFrame, ranks_path: str, capacity: int, with_ids: bool =
                 rows, *columns = zip(*pieces)
                 kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())[: 4 + with_ids]
                 yield pa.record_batch([batch.column("doc_id").take(pa.array(rows)), *map(pa.array, columns, kinds)], names)
+            release()
 
     shape = StructType([docs.schema["doc_id"]]).add("piece", IntegerType()).add("start", LongType()).add("length", LongType()).add("ids_crc32", LongType())
     shape = shape.add("ids", BinaryType()) if with_ids else shape
@@ -163,7 +169,7 @@ def pack(docs: DataFrame, capacity: int = 2048, ranks_path: str | None = None, w
     ``ranks_path`` is a byte-level vocabulary as ranks, by default the one in
     ``TOKENIZER_DIR``.
     """
-    spark = docs.sparkSession
+    spark = use_small_batches(docs.sparkSession)
     scratch = Scratch(spark, "packing")
     ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     deals = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -116,6 +116,23 @@ def test_long_white_space_is_encoded_like_any_other(spark):
     assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in got} == {k: [*read.encode(t, add_special_tokens=False).ids, 0] for k, t in enumerate(texts)}
 
 
+def test_workers_get_long_texts_in_small_batches(spark):
+    packing.pack(spark.createDataFrame([(1, "some words")], "doc_id long, text string"))
+    long = spark.range(400, numPartitions=1).select(F.repeat(F.lit("word "), 10_000).alias("text"))  # made up for the test
+    sizes = long.mapInArrow(lambda batches: (pa.record_batch({"size": [b.nbytes]}) for b in batches), "size long").collect()
+    assert sum(r.size for r in sizes) >= 20_000_000 and max(r.size for r in sizes) < 8_000_000
+
+
+def test_shingles_are_counted_in_runs_of_bounded_size(monkeypatch):
+    words = lambda k: " ".join(f"w{k}x{i}" for i in range(20)) + " the same five words again"
+    texts = [words(k) for k in range(40)] + [" ".join(f"long{i}" for i in range(500))]  # one text is longer than a run
+    batch = pa.record_batch({"text": pa.array(texts)})
+    monkeypatch.setattr(overlap, "RUN", 200)
+    runs = list(overlap._common_in_task(iter([batch])))
+    assert len(runs) > 4 and sum(sum(r.column("sets").to_pylist()) for r in runs) == 40
+    assert len({s for r in runs for s in r.column("shingle").to_pylist()}) == 1
+
+
 def test_best_fit_takes_the_tightest_sequence():
     dice = random.Random(5)
     sizes = sorted((dice.randint(1, 40) for _ in range(400)), reverse=True)
