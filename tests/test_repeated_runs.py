@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 import pytest
 
 from cobbler.plans import monitor_queries, repeated_runs, runs
-from cobbler.sources.feeds import CATEGORIES, CLICKSTREAM, ORDERS
+from cobbler.sources.feeds import CATEGORIES, CLICKSTREAM, FEEDS, ORDERS
 from cobbler.sources.landed import Landed
 from cobbler.streaming.merge import landed_in
 from cobbler.streaming.storage import Workspace
@@ -89,3 +90,23 @@ def test_reports_show_unreadable_tables(spark, data_dir, tmp_path):
     summary = {r["table_name"]: r["total_rows"] for r in monitor_queries.run_summary(spark, str(tmp_path)).collect()}
     assert len(summary) == 19 and summary["bronze_categories"] == summary["gold_daily_revenue"] == -1
     assert summary["silver_products"] > 0
+
+
+def test_feeds_and_marts_are_written_at_the_same_time(spark, data_dir, monkeypatch):
+    ws, write, publish = Workspace(spark, label="test-together"), runs.write_bronze, Workspace.publish
+    feeds, marts = threading.Barrier(len(FEEDS), timeout=60), threading.Barrier(len(runs.GOLD), timeout=60)
+
+    def write_with_others(*args):
+        feeds.wait()  # breaks unless every other feed gets here too
+        write(*args)
+
+    def publish_with_others(self, df, name):
+        if name in runs.GOLD:
+            marts.wait()
+        publish(self, df, name)
+
+    monkeypatch.setattr(runs, "write_bronze", write_with_others)
+    monkeypatch.setattr(Workspace, "publish", publish_with_others)
+    assert runs.ingest_days(ws, Landed(spark, f"{data_dir}/odd")) == {feed.bronze: 0 for feed in FEEDS}
+    runs.transform(ws)
+    assert min(r["row_count"] for r in runs.published_counts(ws).collect()) >= 0
