@@ -81,6 +81,15 @@ def test_ranges_follow_sequence_order(spark):
     assert tagged.filter(F.col("order_id") != "hot").filter(F.col("_range") != 0).count() == 0
 
 
+def test_keys_are_counted_only_if_one_may_be_hot(spark, monkeypatch):
+    df = spark.range(90).selectExpr("cast(id % 9 as string) order_id", "id ts_ms")
+    counted = []
+    monkeypatch.setattr(history, "shared_root", counted.append)  # asked for before keys are counted one by one
+    assert history.seq_ranges(df, "order_id", hot_rows=90) is None and not counted
+    monkeypatch.setattr(history, "KEY_GROUPS", 1)
+    assert history.seq_ranges(df, "order_id", hot_rows=50) is None and counted  # 90 rows together, 10 for each key
+
+
 def test_current_state_is_the_open_version(spark):
     rows = _changes()
     df = spark.createDataFrame(rows, SCHEMA)
