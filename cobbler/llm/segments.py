@@ -25,16 +25,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, LongType, StringType, StructType
 
-from cobbler.llm.texts import _UP, BASE, mix, segment_hashes, slices, utf8
+from cobbler.llm.texts import BASE, mix, segment_hashes, slices, utf8
+from cobbler.session import use_small_batches
 
 _BLANK = "▁"
 _SAMPLE = StructType().add("n_pieces", LongType()).add("ids_crc32", LongType()).add("log_probability", DoubleType()).add("inclusion", DoubleType()).add("restored", BooleanType()).add("ids", ArrayType(IntegerType()))
 
 
 class Pieces:
-    """A vocabulary with byte fallback: pieces by the hash of their bytes, and log-weights.
+    """A vocabulary with byte fallback: a table of the pieces' beginnings, and log-weights.
 
     A merge vocabulary stores ranks as scores; rank ``r`` weighs ``1 / (r + 10)``.
+    Beginning ``i`` followed by byte ``b`` is the one in ``following[at]``, with
+    ``at = base[i] + b``, if ``before[at]`` is ``i``; otherwise no piece begins so.
+    ``whole[i]`` is the piece that a beginning is, or -1. The empty one is 0.
     """
 
     def __init__(self, model: bytes, temperature: float):
@@ -53,23 +57,52 @@ class Pieces:
             elif not (read.is_control(i) or read.is_unknown(i) or read.is_unused(i)):
                 self.bytes[i] = read.id_to_piece(i).replace(_BLANK, " ").encode()
                 self.weights[i] = -np.log(10.0 - read.get_score(i)) * temperature
-        whole = [i for i in range(n) if self.bytes[i] and not read.is_byte(i)]
-        self.longest = max(len(self.bytes[i]) for i in whole)
-        self.by_length = []
-        for size in range(1, self.longest + 1):
-            ids = np.array([i for i in whole if len(self.bytes[i]) == size], np.int64)
-            begins = {self.bytes[i][:size] for i in whole if len(self.bytes[i]) > size}
-            found = self.hashes([self.bytes[i] for i in ids])
-            order = np.argsort(found, kind="stable")
-            self.by_length.append((found[order], ids[order], np.sort(self.hashes(sorted(begins)))))
-
-    @staticmethod
-    def hashes(strings: list[bytes]) -> np.ndarray:
-        return np.array([sum((b + 1) * int(_UP[k]) for k, b in enumerate(s)) % (1 << 64) for s in strings], np.uint64)
+        self.sizes = np.array([len(b) for b in self.bytes])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.pool = np.frombuffer(b"".join(self.bytes), np.uint8)
+        names, known = {b"": 0}, {}
+        for i in range(n):
+            if self.bytes[i] and not read.is_byte(i):
+                known.setdefault(self.bytes[i], i)
+                for size in range(1, len(self.bytes[i]) + 1):
+                    names.setdefault(self.bytes[i][:size], len(names))
+        self.whole = np.array([known.get(name, -1) for name in names])
+        self._lay_out(names)
+
+    def _lay_out(self, names: dict[bytes, int]) -> None:
+        """Place the beginnings so that the ones that continue another share no place with others."""
+        longer: list[list[int]] = [[] for _ in names]
+        for name, i in names.items():
+            if name:
+                longer[names[name[:-1]]].append(i)
+        last = np.array([name[-1] if name else 0 for name in names])
+        self.base, window, low = np.zeros(len(names), np.int64), 1024, 0
+        self.before = np.full(2 * len(names) + 2 * window, -1)
+        self.following = np.zeros_like(self.before)
+        for i in sorted(range(len(names)), key=lambda i: -len(longer[i])):
+            if len(longer[i]) < 2:
+                break
+            while True:
+                if low + 2 * window > len(self.before):
+                    self.before = np.r_[self.before, np.full(len(self.before), -1)]
+                    self.following = np.r_[self.following, np.zeros_like(self.following)]
+                fits = np.logical_and.reduce([self.before[low + b : low + b + window] < 0 for b in last[longer[i]]])
+                if fits.any():
+                    break
+                low += window
+            self.base[i] = low + fits.argmax()
+            self.before[self.base[i] + last[longer[i]]], self.following[self.base[i] + last[longer[i]]] = i, longer[i]
+        single = np.array([i for i in range(len(names)) if len(longer[i]) == 1], np.int64)
+        next_ = np.array([longer[i][0] for i in single], np.int64)
+        self.before, self.following = np.r_[self.before, np.full(len(single) + 256, -1)], np.r_[self.following, np.zeros(len(single) + 256, np.int64)]
+        free = np.flatnonzero(self.before[256:] < 0)[: len(single)] + 256  # a base is never negative
+        self.before[free], self.following[free], self.base[single] = single, next_, free - last[next_]
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The text of a segmentation, without the blank that starts every text."""
-        return b"".join(map(self.bytes.__getitem__, ids.tolist()))[1:]
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        return self.pool[np.repeat(self.starts[ids] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)][1:].tobytes()
 
 
 @cache
@@ -77,11 +110,6 @@ def _pieces(model: bytes, temperature: float) -> Pieces:
     return Pieces(model, temperature)
 
 
-def _member(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(table, values), max(len(table) - 1, 0))
-    return at, table[at] == values if len(table) else np.zeros(len(values), bool)
-
-
 def _log_sums(logs: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The logarithm of the summed probabilities of each group of ``logs``."""
     top = np.maximum.reduceat(logs, starts)
@@ -100,47 +128,48 @@ class Lattice:
     def __init__(self, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, pieces: Pieces):
         n = len(raw)
         left = np.repeat(ends, ends - starts) - np.arange(n)
-        text = raw.astype(np.uint64) + np.uint64(1)
-        begin, value, froms, tos, names = np.arange(n), np.zeros(n, np.uint64), [], [], []
+        froms, tos, names = [], [], []
         covered = np.zeros(n, bool)
         heads = (raw & 0xC0) != 0x80
         widths = np.where(raw < 0x80, 1, np.where(raw < 0xE0, 2, np.where(raw < 0xF0, 3, 4)))
-        begin = begin[heads]
-        value = value[heads]
-        for size, (found, ids, begins) in enumerate(pieces.by_length, 1):
-            inside = left[begin] >= size
-            begin, value = begin[inside], value[inside]
-            if not len(begin):
-                break
-            value = value + text[begin + size - 1] * _UP[size - 1]
-            at, hit = _member(found, value)
-            froms.append(begin[hit]), tos.append(begin[hit] + size), names.append(ids[at[hit]])
-            covered[begin[hit][widths[begin[hit]] == size]] = True
-            _, alive = _member(begins, value)
-            begin, value = begin[alive], value[alive]
+        begin, size = np.flatnonzero(heads), 0
+        known = np.zeros(len(begin), np.int64)  # the beginning of a piece that the text has there
+        while len(begin):
+            inside = left[begin] > size
+            begin, known = begin[inside], known[inside]
+            at = pieces.base[known] + raw[begin + size]
+            alive = pieces.before[at] == known
+            begin, known, size = begin[alive], pieces.following[at[alive]], size + 1
+            ids = pieces.whole[known]
+            hit = ids >= 0
+            found = begin[hit]
+            froms.append(found), tos.append(found + size), names.append(ids[hit])
+            covered[found[widths[found] == size]] = True
         plain = np.flatnonzero(~np.repeat(covered[heads], np.diff(np.r_[np.flatnonzero(heads), n])) if n else covered)
         froms.append(plain), tos.append(plain + 1), names.append(pieces.byte_ids[raw[plain]])
         froms, tos, names = map(np.concatenate, (froms, tos, names))
         order = np.argsort(froms, kind="stable")
         froms, self.ends, self.edges = froms[order], tos[order], names[order]
-        self.first = np.searchsorted(froms, np.arange(n + 1))
-        total, weight = np.full(n + 1, -np.inf), pieces.weights[self.edges]
+        self.first = np.r_[0, np.cumsum(np.bincount(froms, minlength=n))]
+        total, weight = np.full(n + 2, -np.inf), pieces.weights[self.edges]
+        total[n + 1] = 0.0  # where pieces lead that end their word
         self.stops = np.zeros(n + 1, bool)
         self.stops[ends] = True
         far = left[froms]
         by_distance = np.argsort(far.astype(np.uint16) if far.max(initial=0) < 1 << 16 else far, kind="stable")  # short numbers sort faster
         cuts = np.flatnonzero(np.r_[True, np.diff(far[by_distance]) > 0, True]) if len(far) else [0]
+        leads = np.where(far == self.ends - froms, n + 1, self.ends)
+        sorted_froms, sorted_leads, sorted_weight = froms[by_distance], leads[by_distance], weight[by_distance]
         for a, b in zip(cuts, cuts[1:]):  # from the words' ends to their starts
-            rows = by_distance[a:b]
-            after = np.where(far[rows] == self.ends[rows] - froms[rows], 0.0, total[np.minimum(self.ends[rows], n)])
-            groups = np.flatnonzero(np.r_[True, np.diff(froms[rows]) > 0])
-            total[froms[rows[groups]]] = _log_sums(weight[rows] + after, groups)
-        after = np.where(left[froms] == self.ends - froms, 0.0, total[self.ends])
+            here = sorted_froms[a:b]
+            groups = np.flatnonzero(np.r_[True, here[1:] > here[:-1]])
+            total[here[groups]] = _log_sums(sorted_weight[a:b] + total[sorted_leads[a:b]], groups)
+        after = total[leads]
         with np.errstate(invalid="ignore"):
             self.log_chance = np.where(np.isfinite(after), weight + after - total[froms], -np.inf)
-        likely = np.argsort(froms - 0.9 * np.exp(self.log_chance), kind="stable")  # a draw mostly ends at the first edge it looks at
-        self.ends, self.edges, self.log_chance = self.ends[likely], self.edges[likely], self.log_chance[likely]
         self.chance = np.exp(self.log_chance)
+        likely = np.argsort(froms - 0.9 * self.chance, kind="stable")  # a draw mostly ends at the first edge it looks at
+        self.ends, self.edges, self.log_chance, self.chance = self.ends[likely], self.edges[likely], self.log_chance[likely], self.chance[likely]
         running = np.r_[0.0, np.cumsum(self.chance)]
         share = running[1:] - running[self.first[froms]]
         self.steps = share
@@ -168,8 +197,8 @@ def _uniform(seed: np.ndarray) -> np.ndarray:
     return ((mix(seed) >> np.uint64(12)).astype(np.float64) + 0.5) * 2.0**-52
 
 
-def _capped(value: np.ndarray, cap: float) -> np.ndarray:
-    """Gumbel values of sets of segmentations, given that their highest is at most ``cap``."""
+def _capped(value: float, cap: float) -> float:
+    """The Gumbel value of a set of segmentations, given that the highest of all is ``cap``."""
     return -np.logaddexp(-cap, -value)
 
 
@@ -234,7 +263,6 @@ def sampled(text: pa.Array, keys: np.ndarray, k: int, pieces: Pieces) -> list[li
             np.cumsum(logs[a:b], out=sums[a + 1 : b + 1])
         totals, before = sums[at[1:]], sums[:-1]
         before[at[:-1]] = 0.0
-        closed = np.r_[0, np.cumsum(lattice.stops[lattice.ends[ways]])]
         refusals = [open_[t].pop()[4] if turn and open_[t] else set() for t in rows]
         depths = [max(len(kept) - 1, 0) for _, _, kept, _ in todo]
         for a, depth, refused in zip(at, depths, refusals):
@@ -244,15 +272,17 @@ def sampled(text: pa.Array, keys: np.ndarray, k: int, pieces: Pieces) -> list[li
             mass = before + np.log(np.where(left > 1e-12, left, 0.0))
         place = (np.arange(len(ways)) - np.repeat(at[:-1], sizes)).astype(np.uint64)
         dice = -np.log(-np.log(_uniform(np.repeat(keys[rows], sizes) + (place + np.uint64(1)) * np.uint64(2654435761) + np.uint64(turn + 1))))
-        highest = _capped(mass + dice, np.repeat([value for _, value, _, _ in todo], sizes))
+        values = mass + dice  # before they are capped, which keeps their order
         following = []
         for row, (t, value, _, _) in enumerate(todo):
             a, b, depth, refused = int(at[row]), int(at[row + 1]), depths[row], refusals[row]
             way = ways[a:b]
             found[t].append([way, float(totals[row]), value])
-            best = a + depth + _largest(highest[a + depth : b], k - turn)  # no more sets can be opened
+            best = a + depth + _largest(values[a + depth : b], k - turn)  # no more sets can be opened
             for j in best[np.isfinite(mass[best])].tolist():
-                open_[t].append((float(highest[j]), float(mass[j]), ways[a:j], int(closed[j] - closed[a]), ({int(ways[j])} | (refused if j == a + depth else set()))))
+                head = ways[a:j]
+                done = int(np.count_nonzero(lattice.stops[lattice.ends[head]]))
+                open_[t].append((float(_capped(values[j], value)), float(mass[j]), head, done, ({int(ways[j])} | (refused if j == a + depth else set()))))
             open_[t].sort(key=lambda s: s[0])
             if turn + 1 < k and open_[t]:
                 value, _, head, done, refused = open_[t][-1]
@@ -288,13 +318,14 @@ def segment(docs: DataFrame, text: str = "text", key: str = "doc_id", k: int = 2
     keys count as equal. A higher ``temperature`` favours likely pieces more. The
     vocabulary is by default the one in ``TOKENIZER_DIR``.
     """
+    use_small_batches(docs.sparkSession)
     model = _model(docs, model_path)
 
     @F.arrow_udf(ArrayType(_SAMPLE))
     def ways(texts: pa.Array, keys: pa.Array) -> pa.Array:
         pieces, parts = _pieces(model.value, temperature), []
         keys = keys.to_numpy(zero_copy_only=False).astype(np.int64)
-        for first, part in slices(texts, 1 << 22):
+        for first, part in slices(texts):  # a few megabytes at a time
             raw, ends = utf8(part)
             counts, rows = [0], []
             for a, b, found in zip(ends, ends[1:], sampled(part, keys[first : first + len(part)], k, pieces)):

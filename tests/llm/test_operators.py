@@ -227,6 +227,28 @@ def test_sampled_segmentations_come_with_their_pieces(spark, tmp_path):
         assert (len(r.ids), zlib.crc32(np.array(r.ids, "<u4").tobytes())) == (r.n_pieces, r.ids_crc32)
 
 
+def test_table_of_beginnings_leads_to_every_piece_and_nowhere_else():
+    import os
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        pieces = segments.Pieces(f.read(), 1.0)
+    ids = {name: i for i, name in reversed([*enumerate(pieces.bytes)]) if name and i not in pieces.byte_ids}
+    begins = {name[:size] for name in ids for size in range(len(name) + 1)}
+
+    def follow(name: bytes) -> int | None:
+        at = 0
+        for b in name:
+            if pieces.before[pieces.base[at] + b] != at:
+                return None
+            at = pieces.following[pieces.base[at] + b]
+        return int(pieces.whole[at])
+
+    for name in [*ids, *(name + b"\xc3" for name in ids), *(name + b"e" for name in ids)]:
+        assert follow(name) == (ids.get(name, -1) if name in begins else None)
+    some = np.array([*ids.values()][:500])
+    assert pieces.decode(some) == b"".join(pieces.bytes[i] for i in some)[1:]
+
+
 def test_sampled_segmentations_follow_their_probabilities():
     import os
 
