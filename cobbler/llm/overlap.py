@@ -200,7 +200,7 @@ class _Comparer:
         The distance is exact for pairs that are at least ``exact`` percent alike (the
         linked ones by default), and a lower bound for others.
         """
-        exact = self.percent if exact is None else exact
+        exact, before = self.percent if exact is None else exact, self.scratch.count
         side = lambda k: self.first.select(F.col("key").alias(k), F.col("n").alias(f"n_{k}"), F.col("sketch").alias(f"sketch_{k}"), F.col("first_id").alias(f"id_{k}"))
         differ = F.greatest(F.abs(F.col("n_a") - F.col("n_b")), F.coalesce(_differing("sketch_a", "sketch_b"), F.lit(0)))
         pairs = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("both", F.col("n_a") + F.col("n_b")).withColumn("differ", differ)
@@ -210,7 +210,9 @@ class _Comparer:
         near = self.shingles(pairs.where(near_enough)).withColumn("shared", _shared("shingles_a", "shingles_b"))
         union = F.col("both") - F.col("shared")
         near = near.select("a", "b", (F.col("shared") * 100 >= union * self.percent).alias("linked"), (1 - F.col("shared") / union).alias("distance"))
-        return self.scratch.keep(near.unionByName(far))
+        compared = self.scratch.keep(near.unionByName(far))
+        self.scratch.drop(before + 1, self.scratch.count - 1)  # the pairs and their shingles
+        return compared
 
 
 def _index(described: DataFrame, scratch: Scratch) -> DataFrame:
@@ -262,12 +264,12 @@ def _fellows(followers: DataFrame, first: DataFrame, percent: int, compare: _Com
         "least(x.a, y.a) a", "greatest(x.a, y.a) b").distinct()
 
 
-def _may_link(percent: int, a: str, b: str, most: str = "", least: str = "") -> Column:
+def _may_link(percent: int, a: str | Column, b: str | Column, most: str = "", least: str = "") -> Column:
     """Whether sizes ``n`` and positions ``pos`` of a shared shingle allow a link.
 
     For blocks, ``most`` and ``least`` prefix the extremes of their members.
     """
-    col = lambda side, name: F.col(f"{side}.{name}")
+    col = lambda side, name: side[name] if isinstance(side, Column) else F.col(f"{side}.{name}")
     size = (col(a, most + "n") * 100 >= col(b, least + "n") * percent) & (col(b, most + "n") * 100 >= col(a, least + "n") * percent)
     reach = 1 + F.least(col(a, most + "pos"), col(b, most + "pos")) + F.least(col(a, most + "rest"), col(b, most + "rest"))
     return size & (reach * (100 + percent) >= percent * (col(a, least + "n") + col(b, least + "n")))
@@ -311,9 +313,28 @@ def _between(blocks: DataFrame, percent: int, compare: _Comparer, scratch: Scrat
     left = pairs.where("slack > 0").join(known, ["p", "q"]).where(f"not (joined and linked) and apart - slack <= {limit}")
     side = lambda k: blocks.select("shingle", F.col("block").alias(f"block_{k}"), F.col("sets").alias(f"sets_{k}"))
     left = left.join(side("a"), ["shingle", "block_a"]).join(side("b"), ["shingle", "block_b"])
-    left = left.select("apart", F.explode("sets_a").alias("x"), "sets_b").select("apart", "x", F.explode("sets_b").alias("y"))
-    left = left.where(F.expr(f"x.label != y.label and x.distance + y.distance > 0 and apart - x.distance - y.distance <= {limit}") & _may_link(percent, "x", "y"))
-    return leaders, left.selectExpr("least(x.key, y.key) a", "greatest(x.key, y.key) b").distinct()
+    return leaders, _open_pairs(left, percent, limit)
+
+
+def _open_pairs(blocks: DataFrame, percent: int, limit: float) -> DataFrame:
+    """The distinct pairs of a set in ``sets_a`` and one in ``sets_b`` that their leaders leave open.
+
+    Two sets often meet in many lists. So the sets that one may link with are gathered
+    from all lists before a row is made for each of them. Such a group is of one leader
+    and one part of its followers, so it stays as small as a block in each list.
+    """
+    fewer = F.size("sets_a") <= F.size("sets_b")
+    either = lambda yes, no: F.when(fewer, F.col(yes)).otherwise(F.col(no))
+    found = blocks.select("apart", F.explode(either("sets_a", "sets_b")).alias("x"), either("sets_b", "sets_a").alias("sets"), either("block_b", "block_a").alias("block"))
+    x, apart = F.col("x"), F.col("apart")
+
+    def is_open(y: Column) -> Column:
+        slack = x["distance"] + y["distance"]
+        return (x["label"] != y["label"]) & (slack > 0) & (apart - x["distance"] - y["distance"] <= limit) & _may_link(percent, x, y)
+
+    found = found.select("x.key", "block.leader", "block.part", F.transform(F.filter("sets", is_open), lambda y: y["key"]).alias("others")).where("size(others) > 0")
+    found = found.groupBy("key", "leader", "part").agg(F.array_distinct(F.flatten(F.collect_list("others"))).alias("others"))
+    return found.select("key", F.explode("others").alias("other")).selectExpr("least(key, other) a", "greatest(key, other) b").distinct()
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:

@@ -63,10 +63,22 @@ def cut(ids: np.ndarray, capacity: int) -> list[tuple[int, int]]:
     return [(a, b - a) for a, b in zip(starts, [*starts[1:], len(ids)])]
 
 
+@F.arrow_udf(BinaryType())
+def _widened(lists: pa.Array, lengths: pa.Array) -> pa.Array:
+    """Lists of ids of any width as 32-bit numbers."""
+    widen = lambda ids, n: np.frombuffer(ids, f"<u{len(ids) // n}").astype("<u4").tobytes()
+    return pa.array([widen(ids.as_buffer(), n) for ids, n in zip(lists, lengths.to_pylist())], pa.binary())
+
+
 def tokenised(docs: DataFrame, ranks_path: str, capacity: int, with_ids: bool = False) -> DataFrame:
-    """One row for each piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` (and ``ids``, little-endian)."""
+    """One row for each piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` (and ``ids``, little-endian).
+
+    The ids take 16 bits each if the vocabulary allows it, as they are most of what is stored and shuffled.
+    """
     with open(ranks_path, "rb") as f:
-        ranks = docs.sparkSession.sparkContext.broadcast(f.read())  # the vocabulary file, of fixed size
+        vocabulary = f.read()
+    ranks = docs.sparkSession.sparkContext.broadcast(vocabulary)  # the vocabulary file, of fixed size
+    narrow = max(int(line.split()[1]) for line in vocabulary.splitlines()) < 1 << 16
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(ranks.value)
@@ -76,12 +88,14 @@ def tokenised(docs: DataFrame, ranks_path: str, capacity: int, with_ids: bool =
                 for row, text in enumerate(texts, start=first):
                     ids = encode(text.as_py() or "")
                     for k, (a, n) in enumerate(cut(ids, capacity)):
-                        part = ids[a : a + n].tobytes()
-                        pieces.append((row, k, a, n, zlib.crc32(part), part if with_ids else None))
+                        part = ids[a : a + n]
+                        pieces.append((row, k, a, n, zlib.crc32(part), part.astype("<u2" if narrow else "<u4").tobytes() if with_ids else None))
                 rows, *columns = zip(*pieces)
                 kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())[: 4 + with_ids]
                 yield pa.record_batch([batch.column("doc_id").take(pa.array(rows)), *map(pa.array, columns, kinds)], names)
             release()
+        del encode
+        release()  # else the worker would hold the encoder's memory in later stages
 
     shape = StructType([docs.schema["doc_id"]]).add("piece", IntegerType()).add("start", LongType()).add("length", LongType()).add("ids_crc32", LongType())
     shape = shape.add("ids", BinaryType()) if with_ids else shape
@@ -182,6 +196,5 @@ def pack(docs: DataFrame, capacity: int = 2048, ranks_path: str | None = None, w
     ranked = pieces.withColumn("rank", F.row_number().over(Window.partitionBy("length", "deal").orderBy("doc_id", "piece")) - 1)
     ranked = ranked.join(dealt, ["length", "deal"]).withColumn("rank", F.col("rank") + F.col("before"))
     placed = ranked.join(F.broadcast(runs), "length").where("rank >= first and rank < first + pieces")  # runs: bounded by the capacity
-    return placed.selectExpr(
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence + (rank - first) div each sequence_id",
-        "at + (rank - first) % each * length offset", *["ids"] * with_ids)
+    places = [F.expr("sequence + (rank - first) div each").alias("sequence_id"), F.expr("at + (rank - first) % each * length").alias("offset")]
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", *places, *[_widened("ids", "length").alias("ids")] * with_ids)

@@ -25,3 +25,9 @@ class Scratch:
         path = f"{self.root}/{self.count:03d}"
         df.write.partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, first: int, last: int) -> None:
+        """Delete the tables from number ``first`` to ``last``, which nothing reads any more."""
+        for number in range(first, last + 1):
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{number:03d}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
